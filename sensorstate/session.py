@@ -47,6 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the session's shared checkpoint folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    path = f"{shared_dir(spark)}/sensorstate/rdd-checkpoints"
+    spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{shared_dir(spark)}/sensorstate/{name}-{uuid.uuid4().hex[:12]}"

@@ -5,6 +5,12 @@ The log has a fixed number of partitions.  A reading goes to partition
 partition whatever the write, and offsets number the records of each partition
 0, 1, 2, ... in place order, continuing from the partition's high-water mark.
 The log is written partitioned by ``_partition`` and streams like any other log.
+
+Numbering does not put a log partition in one task.  Records are range-partitioned
+by ``(_partition, place)``, so each task holds a contiguous run of places (a hot
+log partition spreads over many tasks); each task numbers its run locally, and
+a small table of run lengths per (task, log partition) gives every run its
+starting offset.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from pyspark.sql import functions as F
 from sensorstate import fs
 from sensorstate.functions.avro import RESERVED_NAMES
 from sensorstate.functions.names import find_column, qcol
+from sensorstate.session import ensure_checkpoint_dir
 
 
 def log_partition(key_col, partitions: int):
@@ -64,10 +71,7 @@ def append_readings(
         qcol(key_name),
         *[qcol(c) for c in payload],
     )
-    order = [F.col(f"__o{i}") for i in range(len(order_by))]
-    numbered = staged.withColumn(
-        "__rank", F.row_number().over(Window.partitionBy("_partition").orderBy(*order)) - 1
-    )
+    numbered = number_in_place_order(staged, [f"__o{i}" for i in range(len(order_by))])
     marks = high_water_marks(spark, log_path)
     out = (numbered.join(marks, "_partition", "left")
            .select("_partition",
@@ -76,6 +80,28 @@ def append_readings(
     out.write.mode("append").partitionBy("_partition").parquet(log_path)
 
 
+def number_in_place_order(staged: DataFrame, order: Sequence[str], partition: str = "_partition") -> DataFrame:
+    """Add ``__rank``: 0, 1, 2, ... within each log partition, in ``order``.
+
+    The range-partitioned, sorted rows are checkpointed once so that the task
+    ids and row ids used by the two passes below are fixed, even if executors
+    are lost and tasks re-run.
+    """
+    ensure_checkpoint_dir(staged.sparkSession)
+    indexed = (staged.repartitionByRange(F.col(partition), *[F.col(c) for c in order])
+               .sortWithinPartitions(F.col(partition), *[F.col(c) for c in order])
+               .withColumn("__task", F.spark_partition_id())
+               .withColumn("__row", F.monotonically_increasing_id())
+               .checkpoint(eager=True))
+    before = Window.partitionBy(partition).orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (indexed.groupBy("__task", partition)
+            .agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+            .withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0))))
+    return (indexed.join(runs, ["__task", partition])
+            .withColumn("__rank", F.col("__start") + F.col("__row") - F.col("__first"))
+            .drop("__task", "__row", "__first", "__n", "__start"))
+
+
 def read_appended_log(spark, log_path: str) -> DataFrame:
     """The log as a table: partition, offset, then the record's columns."""
     df = spark.read.parquet(log_path)

@@ -37,17 +37,22 @@ def maintain(
     ignore_nulls: bool = True,
     trigger: dict | None = None,
     query_name: str | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the query that keeps ``table`` equal to ``latest_by_offset(readings)``.
 
     ``readings`` is a streaming DataFrame.  ``trigger`` takes the keyword of
     ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "10 seconds"}``;
-    the default drains what is there (``availableNow``) and stops.
+    the default drains what is there (``availableNow``) and stops.  With
+    ``compact_every=N`` the table is compacted after every N-th batch, which
+    bounds how many change folders a read has to merge.
     """
     latest = latest_by_offset(readings, key, order_by, ignore_nulls=ignore_nulls, payload=payload)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
         table.write_changes(changes, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
     return start_query(writer, trigger, query_name, checkpoint)

@@ -126,3 +126,24 @@ def test_raw_records_are_decoded_and_bad_ones_quarantined(spark, workdir):
     assert reasons == [(0, "null_value"), (1, "bad_magic"), (2, "bad_magic"), (3, "unknown_schema"),
                        (4, "bad_body"), (5, "bad_body")]
     assert manager.quarantine("probes").where(F.col("offset") == 5).first().value is not None
+
+
+def test_avro_file_log_with_four_partitions(spark, workdir):
+    from sensorstate.sources.logs import read_avro, write_avro
+
+    rows = [(0, 0, "drone321", 37.83, 122.29, 98.2), (3, 0, "drone814", 47.61, 122.33, 18.1),
+            (0, 1, "drone321", 37.90, None, 99.0)]
+    df = spark.createDataFrame(rows, "_partition int, _offset bigint, sensorID string, latitude double, "
+                                     "longitude double, altitude double")
+    log = f"{workdir}/avro_log"
+    write_avro(df, log, partition_by=("_partition",))
+    assert sorted(tuple(r) for r in read_avro(spark, log).select("sensorID", "_offset").collect()) == [
+        ("drone321", 0), ("drone321", 1), ("drone814", 0)]
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    manager.add_sensor_type("drone_locations", LogSource(log, topic="drone_locations", fmt="avro",
+                                                         order_by=("_partition", "_offset")),
+                            compact_every=1)
+    manager.await_all()
+    (row,) = manager.latest_readings("drone_locations", "drone321").collect()
+    assert tuple(row) == ("drone321", 37.90, 122.29, 99.0)
+    assert manager.table("drone_locations").current_base() == 0
