@@ -18,14 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorstate.functions.avro import (
-    BodyError,
-    compile_reader,
-    decode_body,
-    parse_schema,
-    project_value,
-    record_struct,
-)
+from sensorstate.functions.avro import BodyError, compile_row_reader, parse_schema, record_struct
 from sensorstate.sources.registry import SchemaRegistry
 
 # Order in which a value's problems are reported.
@@ -45,8 +38,8 @@ def _compiled(writer_schemas: Mapping[int, str], reader_json: str):
     token = json.dumps([sorted(writer_schemas.items()), reader_json])
     hit = _READERS.get(token)
     if hit is None:
-        readers = {int(i): compile_reader(parse_schema(s)) for i, s in writer_schemas.items()}
-        hit = (readers, parse_schema(reader_json))
+        reader = parse_schema(reader_json)
+        hit = {int(i): compile_row_reader(parse_schema(s), reader) for i, s in writer_schemas.items()}
         _READERS[token] = hit
     return hit
 
@@ -64,27 +57,28 @@ def body_decoder(writer_schemas: Mapping[int, str], reader_json: str) -> tuple:
 
     @F.pandas_udf(out_type)
     def decode(schema_id: pd.Series, body: pd.Series) -> pd.DataFrame:
-        readers, reader_node = _compiled(writers, reader_json)
+        readers = _compiled(writers, reader_json)
+        width = len(names)
+        empty = [None] * width
         ok = []
-        cols = {n: [] for n in names}
+        rows = []
         for sid, raw in zip(schema_id, body):
-            rec = None
-            flag = None
-            if raw is not None and not pd.isna(sid):
-                reader = readers.get(int(sid))
-                flag = False
-                if reader is not None:
-                    try:
-                        rec = project_value(decode_body(reader, bytes(raw)), reader_node)
-                        flag = True
-                    except (BodyError, KeyError, TypeError, ValueError, OverflowError):
-                        rec = None
-            ok.append(flag)
-            for n in names:
-                cols[n].append(None if rec is None else rec.get(n))
+            if raw is None or pd.isna(sid):
+                ok.append(None)
+                rows.append(empty)
+                continue
+            reader = readers.get(int(sid))
+            try:
+                if reader is None:
+                    raise BodyError("no writer schema for this id")
+                rows.append(reader(bytes(raw)))
+                ok.append(True)
+            except (BodyError, ValueError, OverflowError):
+                rows.append(empty)
+                ok.append(False)
         frame = {_OK: pd.Series(ok, dtype=object)}
-        for n in names:
-            frame[n] = pd.Series(cols[n], dtype=object)
+        for i, n in enumerate(names):
+            frame[n] = pd.Series([r[i] for r in rows], dtype=object)
         return pd.DataFrame(frame)
 
     return decode, names
@@ -113,8 +107,13 @@ def decode_records(
     """Every record with ``schema_id``, ``reason`` and the reader schema's fields.
 
     ``records`` has the raw record columns (value as binary).  Works on batch
-    and streaming DataFrames alike.
+    and streaming DataFrames alike.  Decoding is CPU-bound, so a batch input
+    read in fewer splits than the cluster has cores is spread out first.
     """
+    if not records.isStreaming:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        if records.rdd.getNumPartitions() < cores:
+            records = records.repartition(cores)
     decode, names = body_decoder(writer_schemas, reader_json)
     schema_id, problem, body = framing(F.col("value"), writer_schemas.keys())
     staged = records.select(
