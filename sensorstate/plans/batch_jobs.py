@@ -22,7 +22,7 @@ from sensorstate.plans.fleet import (
     readings,
     registry,
 )
-from sensorstate.session import new_work_dir
+from sensorstate.session import ensure_checkpoint_dir, new_work_dir
 from sensorstate.sources.append import append_readings, read_appended_log
 from sensorstate.sources.registry import describe_type_columns as registry_columns
 from sensorstate.sources.registry import validate_schemas
@@ -168,7 +168,9 @@ def append_readings_to_log(spark: SparkSession, data_dir: str, split: str = "202
                            partitions: int = 4) -> DataFrame:
     """Decoded air-quality readings appended in two writes to a new four-partition log."""
     decoded = decode_air_quality_records(spark, data_dir)
-    once = decoded.dropDuplicates(["partition", "offset"]).drop("schema_id")
+    # Decoded once and kept in the shared checkpoint folder for both writes.
+    ensure_checkpoint_dir(spark)
+    once = decoded.dropDuplicates(["partition", "offset"]).drop("schema_id").checkpoint(eager=True)
     cut = F.lit(split).cast(once.schema["timestamp"].dataType)
     log = new_work_dir(spark, "air_quality_log")
     place = ("timestamp", "partition", "offset")

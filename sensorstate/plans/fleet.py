@@ -43,16 +43,20 @@ def registry(spark: SparkSession, data_dir: str) -> SchemaRegistry:
     return SchemaRegistry(read_table(spark, data_dir, "schema_subjects"))
 
 
-def source_for_topic(data_dir: str, topic: str) -> LogSource | TopicSource:
-    """Where a topic's readings are: its own decoded log, else the raw record table."""
+def source_for_topic(data_dir: str, topic: str, decode_partitions: int | None = None) -> LogSource | TopicSource:
+    """Where a topic's readings are: its own decoded log, else the raw record table.
+
+    The raw record table holds every topic in one dump, so its micro-batches
+    can be spread over ``decode_partitions`` tasks before decoding.
+    """
     if topic in LOG_TOPICS:
         return LogSource(table_path(data_dir, topic), topic=topic)
-    return TopicSource(table_path(data_dir, "topic_records"), topic=topic)
+    return TopicSource(table_path(data_dir, "topic_records"), topic=topic, decode_partitions=decode_partitions)
 
 
-def fleet_sources(data_dir: str) -> dict[str, LogSource | TopicSource]:
+def fleet_sources(data_dir: str, decode_partitions: int | None = None) -> dict[str, LogSource | TopicSource]:
     """Sensor type -> source for the four types of the fleet."""
-    return {name: source_for_topic(data_dir, topic) for topic, name in FLEET_TYPES.items()}
+    return {name: source_for_topic(data_dir, topic, decode_partitions) for topic, name in FLEET_TYPES.items()}
 
 
 def readings(spark: SparkSession, data_dir: str, topic: str) -> tuple[DataFrame, tuple[str, ...]]:
