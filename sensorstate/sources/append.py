@@ -11,10 +11,17 @@ by ``(_partition, place)``, so each task holds a contiguous run of places (a hot
 log partition spreads over many tasks); each task numbers its run locally, and
 a small table of run lengths per (task, log partition) gives every run its
 starting offset.
+
+The next free offset of each partition is kept in ``_offsets.json`` beside the
+data, so an append does not scan the log.  A ``_offsets.pending`` file is
+written before the data and renamed over ``_offsets.json`` after it; when a
+pending file is found (an append stopped half-way), the marks are recomputed
+from the log itself.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -31,13 +38,26 @@ def log_partition(key_col, partitions: int):
     return F.pmod(F.xxhash64(key_col), F.lit(partitions)).cast("int")
 
 
-def high_water_marks(spark, log_path: str) -> DataFrame:
-    """Next free offset per partition of an existing log (empty when there is none)."""
+MARKS = "_offsets.json"
+PENDING = "_offsets.pending"
+
+
+def scan_high_water_marks(spark, log_path: str) -> dict[int, int]:
+    """Next free offset per partition, computed from the log's data (one small row per partition)."""
     if not fs.exists(spark, log_path):
-        return spark.createDataFrame([], "_partition int, _next bigint")
-    return (spark.read.parquet(log_path)
+        return {}
+    rows = (spark.read.parquet(log_path)
             .groupBy("_partition")
-            .agg((F.max("_offset") + 1).alias("_next")))
+            .agg((F.max("_offset") + 1).alias("_next"))
+            .collect())
+    return {int(r["_partition"]): int(r["_next"]) for r in rows}
+
+
+def high_water_marks(spark, log_path: str) -> dict[int, int]:
+    """Next free offset per partition: from the marks file, or from the data after a broken append."""
+    if fs.exists(spark, f"{log_path}/{PENDING}") or not fs.exists(spark, f"{log_path}/{MARKS}"):
+        return scan_high_water_marks(spark, log_path)
+    return {int(k): int(v) for k, v in json.loads(fs.read_text(spark, f"{log_path}/{MARKS}")).items()}
 
 
 def append_readings(
@@ -71,17 +91,26 @@ def append_readings(
         qcol(key_name),
         *[qcol(c) for c in payload],
     )
-    numbered = number_in_place_order(staged, [f"__o{i}" for i in range(len(order_by))])
+    numbered, counts = number_in_place_order(staged, [f"__o{i}" for i in range(len(order_by))])
     marks = high_water_marks(spark, log_path)
-    out = (numbered.join(marks, "_partition", "left")
+    start = spark.createDataFrame([(p, n) for p, n in marks.items()], "_partition int, _next bigint")
+    out = (numbered.join(start, "_partition", "left")
            .select("_partition",
                    (F.coalesce(F.col("_next"), F.lit(0)) + F.col("__rank")).cast("long").alias("_offset"),
                    qcol(key_name), *[qcol(c) for c in payload]))
+    after = dict(marks)
+    for p, n in counts.items():
+        after[p] = after.get(p, 0) + n
+    fs.write_text(spark, f"{log_path}/{PENDING}", json.dumps(after))
     out.write.mode("append").partitionBy("_partition").parquet(log_path)
+    fs.write_text(spark, f"{log_path}/{MARKS}", json.dumps(after))
+    fs.delete_file(spark, f"{log_path}/{PENDING}")
 
 
-def number_in_place_order(staged: DataFrame, order: Sequence[str], partition: str = "_partition") -> DataFrame:
-    """Add ``__rank``: 0, 1, 2, ... within each log partition, in ``order``.
+def number_in_place_order(
+    staged: DataFrame, order: Sequence[str], partition: str = "_partition"
+) -> tuple[DataFrame, dict[int, int]]:
+    """Add ``__rank``: 0, 1, 2, ... within each log partition, in ``order``; also count rows per partition.
 
     The range-partitioned, sorted rows are checkpointed once so that the task
     ids and row ids used by the two passes below are fixed, even if executors
@@ -97,9 +126,13 @@ def number_in_place_order(staged: DataFrame, order: Sequence[str], partition: st
     runs = (indexed.groupBy("__task", partition)
             .agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
             .withColumn("__start", F.coalesce(F.sum("__n").over(before), F.lit(0))))
-    return (indexed.join(runs, ["__task", partition])
-            .withColumn("__rank", F.col("__start") + F.col("__row") - F.col("__first"))
-            .drop("__task", "__row", "__first", "__n", "__start"))
+    # One row per log partition.
+    counts = {int(r[partition]): int(r["n"]) for r in
+              runs.groupBy(partition).agg(F.sum("__n").alias("n")).collect()}
+    numbered = (indexed.join(runs, ["__task", partition])
+                .withColumn("__rank", F.col("__start") + F.col("__row") - F.col("__first"))
+                .drop("__task", "__row", "__first", "__n", "__start"))
+    return numbered, counts
 
 
 def read_appended_log(spark, log_path: str) -> DataFrame:

@@ -164,3 +164,26 @@ def test_fleet_summaries(spark, data_root):
         if r.sensor_type is not None and r.sensor_type.lower() == "drone_locations" and r.sensor_id is not None:
             assert (r.request_id in found) == (r.sensor_id in drone_ids)
     json.dumps([tuple(r) for r in summary.collect()])
+
+
+def test_append_after_a_broken_append_recounts_from_the_log(spark, workdir):
+    from sensorstate import fs as files
+    from sensorstate.sources.append import MARKS, PENDING, high_water_marks
+
+    t0 = datetime(2026, 3, 1)
+    df = spark.createDataFrame([(f"s{i % 3}", t0 + timedelta(seconds=i), 0, i, float(i)) for i in range(12)],
+                               "sensorID string, timestamp timestamp_ntz, partition int, offset bigint, v double")
+    log = f"{workdir}/log"
+    append_readings(df.where("offset < 6"), log, partitions=2)
+    assert files.exists(spark, f"{log}/{MARKS}") and not files.exists(spark, f"{log}/{PENDING}")
+    stored = high_water_marks(spark, log)
+    assert sum(stored.values()) == 6
+    # A pending marker left behind means the marks file cannot be trusted.
+    files.write_text(spark, f"{log}/{PENDING}", "{}")
+    assert high_water_marks(spark, log) == stored
+    append_readings(df.where("offset >= 6"), log, partitions=2)
+    per = defaultdict(list)
+    for r in read_appended_log(spark, log).collect():
+        per[r._partition].append(r._offset)
+    assert all(sorted(v) == list(range(len(v))) for v in per.values())
+    assert sum(len(v) for v in per.values()) == 12
