@@ -12,8 +12,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a deployment should give the session: UTC times, adaptive execution
-# (runtime broadcast decisions, skew splitting, partition coalescing) and the
-# RocksDB state store, whose state lives off the JVM heap and spills to disk.
+# (runtime broadcast decisions, skew splitting, partition coalescing), the
+# RocksDB state store, whose state lives off the JVM heap and spills to disk,
+# and no web UI.  A streaming query keeps the shuffle partition count it first
+# started with, so set spark.sql.shuffle.partitions for the sensor count first.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.ui.enabled": "false",
 }
 
 
@@ -31,7 +34,7 @@ def build_session(master: str | None = None, app_name: str = "sensorstate", **co
     if master:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(k.replace("__", "."), v)
+        builder = builder.config(k, v)
     return builder.getOrCreate()
 
 

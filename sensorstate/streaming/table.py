@@ -155,6 +155,20 @@ class ChangeTable:
         df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
         return df.select(F.col("batch_id").cast("long").alias("batch_id"), *[qcol(f.name) for f in self.schema.fields])
 
+    def change_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The change rows as an unbounded stream, for consumers that follow the table.
+
+        Each change file is delivered once, in commit order; rows carry their
+        ``batch_id``, and ``(batch_id, key)`` identifies a change, so a batch
+        written again after a failure can be told apart by consumers.
+        Compacted bases are not part of the feed.
+        """
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        reader = self.spark.readStream.schema(schema).option("basePath", self.path)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        return reader.parquet(f"{self.path}/{BATCH_PREFIX}*")
+
     def _read_upto(self, upto: int | None = None) -> DataFrame:
         base = self.current_base()
         if base is not None and upto is not None and base > upto:

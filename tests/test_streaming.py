@@ -64,6 +64,20 @@ def test_micro_batches_restart_late_data_and_replays(spark, workdir):
     assert table.lookup("x' OR '1'='1").count() == 0
 
 
+def test_change_stream_delivers_each_committed_batch(spark, workdir):
+    schema = spark.createDataFrame([], "sensorID string, v double").schema
+    table = ChangeTable(spark, f"{workdir}/t", "sensorID", schema).create()
+    table.write_changes(spark.createDataFrame([("a", 1.0), ("b", 2.0)], schema), 0)
+    table.write_changes(spark.createDataFrame([("a", 3.0)], schema), 1)
+    table.compact()
+    out = f"{workdir}/feed"
+    q = (table.change_stream().writeStream.format("parquet").option("path", out)
+         .option("checkpointLocation", f"{workdir}/feed_ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    rows = sorted((r.batch_id, r.sensorID, r.v) for r in spark.read.parquet(out).collect())
+    assert rows == [(0, "a", 1.0), (0, "b", 2.0), (1, "a", 3.0)]
+
+
 def test_lookup_filter_reaches_the_table_scan(spark, workdir):
     table = ChangeTable(spark, f"{workdir}/t", "sensorID",
                         spark.createDataFrame([], "sensorID string, v double").schema).create()
