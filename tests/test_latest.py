@@ -6,6 +6,8 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sensorstate.operators.latest import latest_by_offset, project_readings
@@ -113,3 +115,48 @@ def test_key_filter_reaches_the_scan(spark, data_root):
     out = latest_by_offset(df, "sensorID", ["appended_at", "_partition", "_offset"]).where(F.col("sensorID") == "drn-00000000")
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(sensorID,drn-00000000)" in plan
+
+
+def test_time_cut_reaches_the_scan_and_columns_are_pruned(spark, data_root):
+    from sensorstate.operators.timeline import latest_as_of
+
+    df = spark.read.parquet(f"{data_root}/sf0.001/drone_locations.parquet")
+    plan = latest_as_of(df, "2026-03-15 00:00:00", payload=["latitude"])._jdf.queryExecution().executedPlan().toString()
+    assert "LessThan(appended_at,2026-03-15T00:00)" in plan
+    assert "battery_pct" not in plan
+
+
+def brute_latest(rows, ignore_nulls):
+    out = {}
+    for seq, key, a, b in sorted(rows, key=lambda r: r[0]):
+        if key is None:
+            continue
+        if ignore_nulls:
+            cur = out.setdefault(key, [None, None])
+            for i, v in enumerate((a, b)):
+                if v is not None:
+                    cur[i] = v
+        else:
+            out[key] = [a, b]
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def _same(x, y):
+    return all((u is None and v is None) or (u == v) or (u != u and v != v) for u, v in zip(x, y))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "A", "a ", "", None]),
+                          st.one_of(st.none(), st.floats(allow_infinity=False)),
+                          st.one_of(st.none(), st.sampled_from(["x", "y", "ok "]))), max_size=30),
+       st.booleans())
+def test_matches_brute_force(spark, rows, ignore_nulls):
+    data = [(i // 2, k, a, b) for i, (k, a, b) in enumerate(rows)]
+    # Rows sharing a seq must be copies, as redelivered records are.
+    by_seq = {}
+    data = [by_seq.setdefault(seq, (seq, k, a, b)) for seq, k, a, b in data]
+    df = spark.createDataFrame(data, "seq bigint, sensorID string, a double, b string")
+    got = {r.sensorID: (r.a, r.b) for r in latest_by_offset(df, "sensorID", ["seq"], ignore_nulls=ignore_nulls).collect()}
+    want = brute_latest(data, ignore_nulls)
+    assert set(got) == set(want)
+    assert all(_same(got[k], want[k]) for k in want)
