@@ -236,6 +236,34 @@ def lookup_drone_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", *DRONE_COLUMNS)
 
 
+def lookup_cold_chain_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cold_chain lookup request with that container's current row, nested values whole."""
+    requests = read_table(spark, data_dir, "lookup_requests")
+    mine = requests.where(F.lower("sensor_type") == "cold_chain").select("request_id", "sensor_id")
+    table = latest_table(spark, data_dir, "cold_chain")
+    out = mine.join(table, mine["sensor_id"] == table["SENSORID"], "inner")
+    return out.select("request_id", *table.columns)
+
+
+def silent_drones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per drone: records, last append time, and how long it has been silent at the log's end.
+
+    The log's end is its newest append time over all drones; a drone whose
+    silence is long has stopped reporting and its latest row is going stale.
+    """
+    log = _drones(spark, data_dir)
+    per = (log.where(F.col("sensorID").isNotNull())
+           .groupBy("sensorID", "_partition", "_offset").agg(F.max("appended_at").alias("t"))
+           .groupBy("sensorID").agg(F.count(F.lit(1)).cast("long").alias("records"),
+                                    F.max("t").alias("last_seen")))
+    # The log's end: one value, from a partial-then-final aggregate.
+    log_end = log.agg(F.max("appended_at")).first()[0]
+    end = F.lit(log_end).cast(log.schema["appended_at"].dataType)
+    silence = (F.unix_micros(end.cast("timestamp")) -
+               F.unix_micros(F.col("last_seen").cast("timestamp"))) / F.lit(1_000_000)
+    return per.select("sensorID", "records", "last_seen", silence.cast("double").alias("silent_seconds"))
+
+
 # ---------------------------------------------------------------- stored tables
 
 

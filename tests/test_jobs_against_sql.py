@@ -25,6 +25,8 @@ CASES = [
     (batch_jobs.active_sensor_types, "active_type_list"),
     (batch_jobs.compact_drone_table, "drone_latest_table"),
     (batch_jobs.merge_new_readings_drone, "drone_latest_table"),
+    (batch_jobs.lookup_cold_chain_requests, "cold_chain_lookup_answers"),
+    (batch_jobs.silent_drones, "silent_drones"),
 ]
 
 STREAM_CASES = [
