@@ -147,3 +147,39 @@ def test_avro_file_log_with_four_partitions(spark, workdir):
     (row,) = manager.latest_readings("drone_locations", "drone321").collect()
     assert tuple(row) == ("drone321", 37.90, 122.29, 99.0)
     assert manager.table("drone_locations").current_base() == 0
+
+
+def test_failed_start_rolls_back(spark, workdir, monkeypatch):
+    import sensorstate.plans.manager as manager_module
+
+    log = f"{workdir}/drone_log"
+    drone_log(spark, log)
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("could not start")
+
+    monkeypatch.setattr(manager_module, "maintain", broken)
+    with pytest.raises(RuntimeError):
+        manager.add_sensor_type("drone_locations", LogSource(log, topic="drone_locations",
+                                                             order_by=("_partition", "_offset")))
+    assert fs.list_dirs(spark, f"{workdir}/types") == []
+    assert manager.active_types() == []
+
+
+def test_manager_runs_requests_as_planned(spark, data_root, workdir):
+    from sensorstate.plans.commands import plan_type_commands
+    from sensorstate.plans.fleet import registry as fleet_registry
+    from sensorstate.plans.fleet import source_for_topic
+
+    data_dir = f"{data_root}/sf0.001"
+    commands = spark.read.parquet(f"{data_dir}/type_commands.parquet")
+    planned = {r.cmd_id: r.outcome for r in
+               plan_type_commands(commands, spark.read.parquet(f"{data_dir}/schema_subjects.parquet")).collect()}
+    manager = SensorTypeManager(spark, f"{workdir}/types", fleet_registry(spark, data_dir))
+    # Requests are a short control list, applied one by one in id order.
+    for r in commands.orderBy("cmd_id").toLocalIterator():
+        outcome = manager.apply(r.action, r.sensor_type, lambda t: source_for_topic(data_dir, t), r.topic)
+        assert outcome == planned[r.cmd_id], (r.cmd_id, r.sensor_type, outcome)
+    manager.await_all()
+    assert sorted(manager.active_types()) == ["air_quality", "cold_chain", "drone_locations", "soil_probes"]
