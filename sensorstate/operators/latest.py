@@ -25,6 +25,9 @@ LOG_PLACE = ("appended_at", "_partition", "_offset")
 # The place of a raw broker record.
 TOPIC_PLACE = ("timestamp", "partition", "offset")
 
+# Column holding a row's place while it is aggregated.
+PLACE = "__place"
+
 
 def order_value(order_by: Sequence[str]) -> Column:
     """One orderable value for the place columns; a struct only when there are several."""
@@ -101,16 +104,18 @@ def latest_by_offset(
     same place are copies of one record and may repeat.
 
     Plans as a partial aggregate before the shuffle on the key, so a hot key is
-    reduced to one row per input partition before it moves.
+    reduced to one row per input partition before it moves.  Each column keeps
+    the max of its ``(place, value)`` pairs, which needs one buffer per column.
     """
     key_name, cols = resolve_columns(df.schema, key, order_by, payload)
-    order = order_value(order_by)
-    base = df.where(qcol(key_name).isNotNull())
+    base = df.where(qcol(key_name).isNotNull()).withColumn(PLACE, order_value(order_by))
+    place = F.col(PLACE)
     if ignore_nulls:
-        aggs = [F.max_by(qcol(c), F.when(qcol(c).isNotNull(), order)).alias(c) for c in cols]
+        aggs = [_newest(qcol(c), place, df.schema[c].dataType, skip_nulls=True).alias(c) for c in cols]
         out = base.groupBy(qcol(key_name)).agg(*aggs, *extra_aggs)
     else:
-        newest = F.max_by(F.struct(*[qcol(c) for c in cols]), order).alias("__newest")
+        row_type = T.StructType([df.schema[c] for c in cols])
+        newest = _newest(F.struct(*[qcol(c) for c in cols]), place, row_type, skip_nulls=False).alias("__newest")
         out = base.groupBy(qcol(key_name)).agg(newest, *extra_aggs)
         extra = [a for a in out.columns if a not in (key_name, "__newest")]
         out = out.select(
@@ -121,6 +126,30 @@ def latest_by_offset(
     return out
 
 
+def _orderable(t: T.DataType) -> bool:
+    if isinstance(t, T.MapType):
+        return False
+    if isinstance(t, T.StructType):
+        return all(_orderable(f.dataType) for f in t.fields)
+    if isinstance(t, T.ArrayType):
+        return _orderable(t.elementType)
+    return True
+
+
+def _newest(value: Column, place: Column, value_type: T.DataType, skip_nulls: bool) -> Column:
+    """The value at the highest place (among non-NULL values when ``skip_nulls``).
+
+    For orderable values this is the max of ``(place, value)`` pairs, which
+    aggregates faster than ``max_by``; values holding maps use ``max_by``.
+    """
+    if _orderable(value_type):
+        pair = F.struct(place.alias("p"), value.alias("v"))
+        if skip_nulls:
+            pair = F.when(value.isNotNull(), pair)
+        return F.max(pair).getField("v")
+    return F.max_by(value, F.when(value.isNotNull(), place) if skip_nulls else place)
+
+
 def filled_columns(df: DataFrame, key: str = DEFAULT_KEY) -> Column:
     """Count of payload columns that are not NULL in a latest-table row."""
     key_name = find_column(df.schema, key)

@@ -106,7 +106,7 @@ def test_unusable_schemas_are_rejected(spark, schema, error):
 def test_plan_aggregates_before_the_shuffle_and_stays_in_the_jvm(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.001/drone_locations.parquet")
     plan = latest_by_offset(df, "sensorID", ["appended_at", "_partition", "_offset"])._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max_by" in plan
+    assert "partial_max" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
