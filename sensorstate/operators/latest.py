@@ -110,12 +110,16 @@ def latest_by_offset(
     key_name, cols = resolve_columns(df.schema, key, order_by, payload)
     base = df.where(qcol(key_name).isNotNull()).withColumn(PLACE, order_value(order_by))
     place = F.col(PLACE)
+    # With one fixed-width order column and fixed-width values, max_by keeps
+    # fixed-width buffers and Spark can hash-aggregate; otherwise it sorts.
+    hashable = (len(order_by) == 1 and _fixed_width(df.schema[order_by[0]].dataType)
+                and all(_fixed_width(df.schema[c].dataType) for c in cols))
     if ignore_nulls:
-        aggs = [_newest(qcol(c), place, df.schema[c].dataType, skip_nulls=True).alias(c) for c in cols]
+        aggs = [_newest(qcol(c), place, df.schema[c].dataType, True, hashable).alias(c) for c in cols]
         out = base.groupBy(qcol(key_name)).agg(*aggs, *extra_aggs)
     else:
         row_type = T.StructType([df.schema[c] for c in cols])
-        newest = _newest(F.struct(*[qcol(c) for c in cols]), place, row_type, skip_nulls=False).alias("__newest")
+        newest = _newest(F.struct(*[qcol(c) for c in cols]), place, row_type, False, False).alias("__newest")
         out = base.groupBy(qcol(key_name)).agg(newest, *extra_aggs)
         extra = [a for a in out.columns if a not in (key_name, "__newest")]
         out = out.select(
@@ -136,13 +140,22 @@ def _orderable(t: T.DataType) -> bool:
     return True
 
 
-def _newest(value: Column, place: Column, value_type: T.DataType, skip_nulls: bool) -> Column:
+_FIXED = (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
+          T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def _fixed_width(t: T.DataType) -> bool:
+    return isinstance(t, _FIXED) or (isinstance(t, T.DecimalType) and t.precision <= 18)
+
+
+def _newest(value: Column, place: Column, value_type: T.DataType, skip_nulls: bool, hashable: bool) -> Column:
     """The value at the highest place (among non-NULL values when ``skip_nulls``).
 
-    For orderable values this is the max of ``(place, value)`` pairs, which
-    aggregates faster than ``max_by``; values holding maps use ``max_by``.
+    ``max_by`` when the whole aggregate can hash; otherwise the max of
+    ``(place, value)`` pairs, which sorts faster than ``max_by`` with a struct
+    order; values holding maps always use ``max_by``.
     """
-    if _orderable(value_type):
+    if not hashable and _orderable(value_type):
         pair = F.struct(place.alias("p"), value.alias("v"))
         if skip_nulls:
             pair = F.when(value.isNotNull(), pair)
