@@ -19,12 +19,28 @@ from sensorstate.operators.latest import latest_by_offset
 from sensorstate.streaming.table import ChangeTable
 
 
-def start_query(writer, trigger: dict | None, query_name: str | None, checkpoint: str) -> StreamingQuery:
+def start_query(writer, trigger: dict | None, query_name: str | None, checkpoint: str,
+                state_partitions: int | None = None, spark=None) -> StreamingQuery:
+    """Start a query with a checkpoint; ``availableNow`` unless another trigger is given.
+
+    ``state_partitions`` sets how many partitions a new query's state (and its
+    shuffle) gets; a query restarted from its checkpoint keeps the count it was
+    first started with.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        # The query keeps a copy of the session settings it starts with.
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def maintain(
@@ -38,6 +54,7 @@ def maintain(
     trigger: dict | None = None,
     query_name: str | None = None,
     compact_every: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the query that keeps ``table`` equal to ``latest_by_offset(readings)``.
 
@@ -45,7 +62,8 @@ def maintain(
     ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "10 seconds"}``;
     the default drains what is there (``availableNow``) and stops.  With
     ``compact_every=N`` the table is compacted after every N-th batch, which
-    bounds how many change folders a read has to merge.
+    bounds how many change folders a read has to merge.  ``state_partitions``
+    sizes the per-sensor state of a new query (see ``start_query``).
     """
     latest = latest_by_offset(readings, key, order_by, ignore_nulls=ignore_nulls, payload=payload)
 
@@ -55,4 +73,4 @@ def maintain(
             table.compact()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
-    return start_query(writer, trigger, query_name, checkpoint)
+    return start_query(writer, trigger, query_name, checkpoint, state_partitions, readings.sparkSession)

@@ -120,3 +120,18 @@ def test_any_batching_ends_in_the_batch_result(spark, rows, n_batches, rnd):
         run_once(spark, f"{workdir}/log", table, f"{workdir}/ckpt", schema)
     want = latest_by_offset(spark.createDataFrame(data, SCHEMA), "sensorID", ["seq"])
     assert table_rows(table.read()) == table_rows(want)
+
+
+def test_state_partitions_are_set_for_a_new_query_only(spark, workdir):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    spark.createDataFrame([(0, "a", 1.0), (1, "b", 2.0)], SCHEMA).write.parquet(f"{workdir}/log")
+    table = ChangeTable(spark, f"{workdir}/table", "sensorID",
+                        latest_by_offset(spark.createDataFrame([], SCHEMA), "sensorID", ["seq"]).schema).create()
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = read_log(spark, f"{workdir}/log", schema=schema, streaming=True)
+    q = maintain(stream, table, f"{workdir}/ckpt", key="sensorID", order_by=["seq"], state_partitions=3)
+    q.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    state = [d for d in fs.list_dirs(spark, f"{workdir}/ckpt/state/0") if not d.startswith("_")]
+    assert sorted(state) == ["0", "1", "2"]
+    assert table_rows(table.read()) == [("a", 1.0), ("b", 2.0)]
