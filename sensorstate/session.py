@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 
 # Settings a deployment should give the session: UTC times, adaptive execution
 # (runtime broadcast decisions, skew splitting, partition coalescing), the
-# RocksDB state store, whose state lives off the JVM heap and spills to disk,
-# and no web UI.  A streaming query keeps the shuffle partition count it first
+# RocksDB state store, whose state lives off the JVM heap and spills to disk
+# (committing only each batch's changes), and no web UI.  A streaming query keeps the shuffle partition count it first
 # started with, so set spark.sql.shuffle.partitions for the sensor count first.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
