@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorstate.operators.latest import latest_by_offset, project_readings
 
+# Made-up readings: replacement, NULLs, a NULL key, case and a quote in keys, a redelivery.
 F2 = [
     (0, "a", 1.0, 10.0, "ok"),
     (1, "b", 5.0, None, None),
