@@ -62,7 +62,8 @@ def maintain(
     ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "10 seconds"}``;
     the default drains what is there (``availableNow``) and stops.  With
     ``compact_every=N`` the table is compacted after every N-th batch, which
-    bounds how many change folders a read has to merge.  ``state_partitions``
+    bounds how many change folders a read has to merge, and folders two
+    compactions old are then removed.  ``state_partitions``
     sizes the per-sensor state of a new query (see ``start_query``).
     """
     latest = latest_by_offset(readings, key, order_by, ignore_nulls=ignore_nulls, payload=payload)
@@ -71,6 +72,7 @@ def maintain(
         table.write_changes(changes, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
+            table.vacuum()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
     return start_query(writer, trigger, query_name, checkpoint, state_partitions, readings.sparkSession)

@@ -10,6 +10,10 @@ Parquet has no upsert, so the table is a folder of change batches:
 A folder is visible only once it holds ``_SUCCESS``, which Spark's committer
 writes last; readers never see a partly written batch.  The current table is the
 newest base plus later batches, taking for each key the row of its highest batch.
+
+``vacuum()`` removes generations two compactions old, and only folders this
+table object wrote itself; the generation before the current base stays for
+readers that were planned before the last compaction.
 """
 
 from __future__ import annotations
@@ -43,6 +47,7 @@ class ChangeTable:
         self.key = key
         if schema is not None:
             self.key = find_column(schema, key)
+        self._written: set[str] = set()
 
     # ------------------------------------------------------------------ layout
 
@@ -90,9 +95,9 @@ class ChangeTable:
     def write_changes(self, changes: DataFrame, batch_id: int) -> None:
         """Durably write the changed rows of one batch, replacing a previous attempt."""
         cols = [qcol(f.name) for f in self.schema.fields]
-        (changes.select(*cols)
-         .write.mode("overwrite")
-         .parquet(f"{self.path}/{BATCH_PREFIX}{int(batch_id)}"))
+        name = f"{BATCH_PREFIX}{int(batch_id)}"
+        self._written.add(name)
+        changes.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{name}")
 
     def compact(self) -> int:
         """Write a new base holding the whole current table; returns the batch it covers.
@@ -108,12 +113,35 @@ class ChangeTable:
         if base == upto:
             return upto
         current = self._read_upto(upto)
+        name = f"{BASE_PREFIX}{upto}"
+        self._written.add(name)
         (current.repartitionByRange(qcol(self.key))
          .sortWithinPartitions(qcol(self.key))
          .write.mode("overwrite")
-         .parquet(f"{self.path}/{BASE_PREFIX}{upto}"))
+         .parquet(f"{self.path}/{name}"))
         return upto
 
+    def vacuum(self) -> list[str]:
+        """Delete superseded folders this object wrote; returns their names.
+
+        With bases ``... < P < N`` (N current), readers planned before N may
+        still use P and the batches after it, so only bases before P and
+        batches up to P go.
+        """
+        bases = self._committed(BASE_PREFIX)
+        if len(bases) < 2:
+            return []
+        previous = bases[-2]
+        doomed = [f"{BASE_PREFIX}{b}" for b in bases[:-2]]
+        doomed += [f"{BATCH_PREFIX}{b}" for b in self.committed_batches() if b <= previous]
+        gone = []
+        for name in doomed:
+            if name in self._written:
+                fs.delete_owned(self.spark, f"{self.path}/{name}", owner=self.path)
+                self._written.discard(name)
+                gone.append(name)
+        return gone
+
     def merge(self, new_latest: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert per-key latest values of newer records; returns the rows written.
 

@@ -135,3 +135,27 @@ def test_state_partitions_are_set_for_a_new_query_only(spark, workdir):
     state = [d for d in fs.list_dirs(spark, f"{workdir}/ckpt/state/0") if not d.startswith("_")]
     assert sorted(state) == ["0", "1", "2"]
     assert table_rows(table.read()) == [("a", 1.0), ("b", 2.0)]
+
+
+def test_vacuum_keeps_the_previous_generation(spark, workdir):
+    schema = spark.createDataFrame([], "sensorID string, v double").schema
+    table = ChangeTable(spark, f"{workdir}/t", "sensorID", schema).create()
+    for i in range(6):
+        table.write_changes(spark.createDataFrame([(f"k{i % 3}", float(i))], schema), i)
+        if i in (1, 3, 5):
+            table.compact()
+    before = table_rows(table.read())
+    gone = table.vacuum()
+    assert sorted(gone) == ["base_upto=1", "batch_id=0", "batch_id=1", "batch_id=2", "batch_id=3"]
+    assert table.committed_batches() == [4, 5]
+    assert table_rows(table.read()) == before == [("k0", 3.0), ("k1", 4.0), ("k2", 5.0)]
+    # Folders written by another table object are never removed.
+    other = ChangeTable(spark, f"{workdir}/t", "sensorID")
+    other.write_changes(spark.createDataFrame([("k0", 9.0)], schema), 6)
+    other.compact()
+    assert sorted(table.vacuum()) == ["base_upto=3", "batch_id=4", "batch_id=5"]
+    other.write_changes(spark.createDataFrame([("k1", 8.0)], schema), 7)
+    other.compact()
+    assert table.vacuum() == ["base_upto=5"]
+    assert table.committed_batches() == [6, 7]
+    assert table_rows(table.read()) == [("k0", 9.0), ("k1", 8.0), ("k2", 5.0)]
