@@ -159,3 +159,17 @@ def test_vacuum_keeps_the_previous_generation(spark, workdir):
     assert table.vacuum() == ["base_upto=5"]
     assert table.committed_batches() == [6, 7]
     assert table_rows(table.read()) == [("k0", 9.0), ("k1", 8.0), ("k2", 5.0)]
+
+
+def test_lookup_before_the_first_commit_says_not_ready(spark, workdir):
+    from sensorstate.streaming.table import TableNotReady
+
+    schema = spark.createDataFrame([], "sensorID string, v double").schema
+    table = ChangeTable(spark, f"{workdir}/t", "sensorID", schema).create()
+    try:
+        table.lookup("a")
+    except TableNotReady:
+        pass
+    else:
+        raise AssertionError("a table with no committed batch must not answer")
+    assert table.changes().count() == 0
