@@ -95,6 +95,7 @@ def latest_by_offset(
     ignore_nulls: bool = True,
     payload: Sequence[str] | None = None,
     extra_aggs: Sequence[Column] = (),
+    with_places: bool = False,
 ) -> DataFrame:
     """One row per key with the newest value of every payload column.
 
@@ -106,6 +107,9 @@ def latest_by_offset(
     Plans as a partial aggregate before the shuffle on the key, so a hot key is
     reduced to one row per input partition before it moves.  Each column keeps
     the max of its ``(place, value)`` pairs, which needs one buffer per column.
+
+    ``with_places`` (with ``ignore_nulls``) adds ``__place__<column>``: the place
+    of each chosen value, so that later merges can compare places exactly.
     """
     key_name, cols = resolve_columns(df.schema, key, order_by, payload)
     base = df.where(qcol(key_name).isNotNull()).withColumn(PLACE, order_value(order_by))
@@ -116,7 +120,11 @@ def latest_by_offset(
                 and all(_fixed_width(df.schema[c].dataType) for c in cols))
     if ignore_nulls:
         aggs = [_newest(qcol(c), place, df.schema[c].dataType, True, hashable).alias(c) for c in cols]
+        if with_places:
+            aggs += [F.max(F.when(qcol(c).isNotNull(), place)).alias(place_column(c)) for c in cols]
         out = base.groupBy(qcol(key_name)).agg(*aggs, *extra_aggs)
+    elif with_places:
+        raise ValueError("places are kept per column, which needs ignore_nulls")
     else:
         row_type = T.StructType([df.schema[c] for c in cols])
         newest = _newest(F.struct(*[qcol(c) for c in cols]), place, row_type, False, False).alias("__newest")
@@ -130,6 +138,14 @@ def latest_by_offset(
     return out
 
 
+PLACE_PREFIX = "__place__"
+
+
+def place_column(column: str) -> str:
+    """Name of the column holding the place of ``column``'s value."""
+    return f"{PLACE_PREFIX}{column}"
+
+
 def _orderable(t: T.DataType) -> bool:
     if isinstance(t, T.MapType):
         return False

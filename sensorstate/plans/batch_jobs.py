@@ -278,7 +278,7 @@ def compact_drone_table(spark: SparkSession, data_dir: str,
                log.where(F.col("appended_at") >= b)]
     table = _new_drone_table(spark, log)
     for i, batch in enumerate(batches):
-        table.merge(latest_by_offset(batch, "sensorID", LOG_PLACE), batch_id=i)
+        table.merge(latest_by_offset(batch, "sensorID", LOG_PLACE, with_places=True), batch_id=i)
         if i == 1:
             table.compact()
     return table.read()
@@ -289,12 +289,14 @@ def merge_new_readings_drone(spark: SparkSession, data_dir: str, cut: str = "202
     log = _drones(spark, data_dir)
     at = F.lit(cut).cast(log.schema["appended_at"].dataType)
     table = _new_drone_table(spark, log)
-    table.write_changes(latest_by_offset(log.where(F.col("appended_at") < at), "sensorID", LOG_PLACE), 0)
+    stored = latest_by_offset(log.where(F.col("appended_at") < at), "sensorID", LOG_PLACE, with_places=True)
+    table.write_changes(stored, 0)
     table.compact()
-    table.merge(latest_by_offset(log.where(F.col("appended_at") >= at), "sensorID", LOG_PLACE))
+    table.merge(latest_by_offset(log.where(F.col("appended_at") >= at), "sensorID", LOG_PLACE, with_places=True))
     return table.read()
 
 
 def _new_drone_table(spark: SparkSession, log: DataFrame) -> ChangeTable:
-    schema = latest_by_offset(log, "sensorID", LOG_PLACE).schema
+    """An empty drone latest table that keeps the place of every value."""
+    schema = latest_by_offset(log, "sensorID", LOG_PLACE, with_places=True).schema
     return ChangeTable(spark, new_work_dir(spark, "drone_table"), "sensorID", schema).create()

@@ -66,7 +66,8 @@ def maintain(
     compactions old are then removed.  ``state_partitions``
     sizes the per-sensor state of a new query (see ``start_query``).
     """
-    latest = latest_by_offset(readings, key, order_by, ignore_nulls=ignore_nulls, payload=payload)
+    latest = latest_by_offset(readings, key, order_by, ignore_nulls=ignore_nulls, payload=payload,
+                              with_places=table.has_places)
 
     def write_batch(changes: DataFrame, batch_id: int) -> None:
         table.write_changes(changes, batch_id)

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from sensorstate import fs
 from sensorstate.functions.names import find_column, qcol
+from sensorstate.operators.latest import PLACE_PREFIX, place_column
 
 BATCH_PREFIX = "batch_id="
 BASE_PREFIX = "base_upto="
@@ -67,6 +68,16 @@ class ChangeTable:
             self.key = find_column(self._schema, self.key)
         return self._schema
 
+    @property
+    def has_places(self) -> bool:
+        """Whether rows keep the place of every value (``latest_by_offset(with_places=True)``)."""
+        return any(f.name.startswith(PLACE_PREFIX) for f in self.schema.fields)
+
+    @property
+    def columns(self) -> list[str]:
+        """The key and the payload columns, without places."""
+        return [f.name for f in self.schema.fields if not f.name.startswith(PLACE_PREFIX)]
+
     def exists(self) -> bool:
         return fs.exists(self.spark, f"{self.path}/{SCHEMA_FILE}")
 
@@ -145,23 +156,38 @@ class ChangeTable:
     def merge(self, new_latest: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Upsert per-key latest values of newer records; returns the rows written.
 
-        ``new_latest`` has one row per key (a ``latest_by_offset`` result over
-        records newer than everything already in the table).  A column that is
-        NULL there keeps the stored value.  Only touched keys are rewritten, as
-        one new change batch.
+        ``new_latest`` has one row per key (a ``latest_by_offset`` result).  A
+        column that is NULL there keeps the stored value.  When the table keeps
+        places, a value replaces the stored one only if its place is later, so
+        batches may be merged in any order; otherwise the new records must be
+        newer than everything stored.  Only touched keys are rewritten, as one
+        new change batch.
         """
         bid = self.next_batch_id() if batch_id is None else batch_id
-        cols = [f.name for f in self.schema.fields if f.name != self.key]
+        payload = [c for c in self.columns if c != self.key]
         new = new_latest.alias("n")
+
+        def n(c):
+            return F.col(f"n.`{c}`")
+
+        def o(c):
+            return F.col(f"o.`{c}`")
+
         if self.committed_batches() or self.current_base() is not None:
             old = self._read_upto(bid - 1).alias("o")
-            joined = new.join(old, F.col(f"n.`{self.key}`") == F.col(f"o.`{self.key}`"), "left")
-            merged = joined.select(
-                F.col(f"n.`{self.key}`").alias(self.key),
-                *[F.coalesce(F.col(f"n.`{c}`"), F.col(f"o.`{c}`")).alias(c) for c in cols],
-            )
+            joined = new.join(old, n(self.key) == o(self.key), "left")
+            picked = []
+            for c in payload:
+                if self.has_places:
+                    p = place_column(c)
+                    later = n(p).isNotNull() & (o(p).isNull() | (n(p) > o(p)))
+                    picked += [F.when(later, n(c)).otherwise(o(c)).alias(c),
+                               F.when(later, n(p)).otherwise(o(p)).alias(p)]
+                else:
+                    picked.append(F.coalesce(n(c), o(c)).alias(c))
+            merged = joined.select(n(self.key).alias(self.key), *picked)
         else:
-            merged = new.select(qcol(self.key), *[qcol(c) for c in cols])
+            merged = new
         self.write_changes(merged, bid)
         return self.read_batch(bid)
 
@@ -226,9 +252,10 @@ class ChangeTable:
         return (stacked.groupBy(qcol(self.key)).agg(newest)
                 .select(qcol(self.key), *[F.col("__row").getField(c).alias(c) for c in payload]))
 
-    def read(self) -> DataFrame:
-        """The current table: one row per key."""
-        return self._read_upto(None)
+    def read(self, with_places: bool = False) -> DataFrame:
+        """The current table: one row per key (places only when asked for)."""
+        out = self._read_upto(None)
+        return out if with_places else out.select(*[qcol(c) for c in self.columns])
 
     def lookup(self, key_value: str) -> DataFrame:
         """All columns of one key's current row; empty when the key is unknown.

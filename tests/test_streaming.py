@@ -173,3 +173,23 @@ def test_lookup_before_the_first_commit_says_not_ready(spark, workdir):
     else:
         raise AssertionError("a table with no committed batch must not answer")
     assert table.changes().count() == 0
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), st.one_of(st.none(), st.integers(-5, 5)),
+                          st.one_of(st.none(), st.sampled_from(["x", "y"]))), min_size=1, max_size=10),
+       st.randoms())
+def test_merges_with_places_do_not_depend_on_batch_order(spark, rows, rnd):
+    schema = "seq bigint, sensorID string, v bigint, s string"
+    data = [(i, k, v, w) for i, (k, v, w) in enumerate(rows)]
+    parts = [data[i::3] for i in range(3)]
+    rnd.shuffle(parts)
+    full = latest_by_offset(spark.createDataFrame(data, schema), "sensorID", ["seq"], with_places=True)
+    table = ChangeTable(spark, f"{new_work_dir(spark, 'merge')}/t", "sensorID", full.schema).create()
+    for i, part in enumerate(parts):
+        if part:
+            table.merge(latest_by_offset(spark.createDataFrame(part, schema), "sensorID", ["seq"], with_places=True))
+        if i == 1 and table.committed_batches():
+            table.compact()
+    want = sorted(tuple(r) for r in full.select("sensorID", "v", "s").collect())
+    assert sorted(tuple(r) for r in table.read().collect()) == want
