@@ -259,8 +259,7 @@ def silent_drones(spark: SparkSession, data_dir: str) -> DataFrame:
     # The log's end: one value, from a partial-then-final aggregate.
     log_end = log.agg(F.max("appended_at")).first()[0]
     end = F.lit(log_end).cast(log.schema["appended_at"].dataType)
-    silence = (F.unix_micros(end.cast("timestamp")) -
-               F.unix_micros(F.col("last_seen").cast("timestamp"))) / F.lit(1_000_000)
+    silence = F.timestamp_diff("MICROSECOND", F.col("last_seen"), end) / F.lit(1_000_000)
     return per.select("sensorID", "records", "last_seen", silence.cast("double").alias("silent_seconds"))
 
 

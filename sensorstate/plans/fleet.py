@@ -75,7 +75,3 @@ def latest_table(spark: SparkSession, data_dir: str, topic: str, ignore_nulls: b
     payload = [c for c in df.columns if c.lower() != "sensorid" and c not in exclude]
     return latest_by_offset(df, "sensorID", place, ignore_nulls=ignore_nulls, payload=payload)
 
-
-def ts(value: str, like: DataFrame, column: str):
-    """A timestamp literal of the same type as ``like[column]``."""
-    return F.lit(value).cast(like.schema[column].dataType)
