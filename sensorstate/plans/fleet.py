@@ -11,7 +11,6 @@ DataFrames; every job takes the folder as an argument.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorstate.operators.latest import LOG_PLACE, latest_by_offset
 from sensorstate.plans.manager import LogSource, TopicSource
