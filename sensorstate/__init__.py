@@ -16,3 +16,28 @@ from pyspark import cloudpickle as _cloudpickle
 _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
 
 __version__ = "0.1.0"
+
+from sensorstate.operators.latest import latest_by_offset, project_readings
+from sensorstate.plans.manager import LogSource, SensorTypeError, SensorTypeManager, TopicSource
+from sensorstate.sources.logs import read_avro, read_log
+from sensorstate.sources.registry import SchemaRegistry
+from sensorstate.sources.topics import decode_records, decode_topic
+from sensorstate.streaming.maintain import maintain
+from sensorstate.streaming.table import ChangeTable, TableNotReady
+
+__all__ = [
+    "ChangeTable",
+    "LogSource",
+    "SchemaRegistry",
+    "SensorTypeError",
+    "SensorTypeManager",
+    "TableNotReady",
+    "TopicSource",
+    "decode_records",
+    "decode_topic",
+    "latest_by_offset",
+    "maintain",
+    "project_readings",
+    "read_avro",
+    "read_log",
+]
