@@ -31,7 +31,7 @@ TOPIC_PLACE = ("timestamp", "partition", "offset")
 
 _OK = "__decoded"
 
-_READERS: dict[str, tuple] = {}
+_READERS: dict[str, dict] = {}
 
 
 def _compiled(writer_schemas: Mapping[int, str], reader_json: str):
