@@ -184,3 +184,11 @@ def test_manager_runs_requests_as_planned(spark, data_root, workdir):
         assert outcome == planned[r.cmd_id], (r.cmd_id, r.sensor_type, outcome)
     manager.await_all()
     assert sorted(manager.active_types()) == ["air_quality", "cold_chain", "drone_locations", "soil_probes"]
+
+
+def test_unavailable_kafka_source_creates_nothing(spark, workdir):
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    with pytest.raises(Exception) as failure:
+        manager.add_sensor_type("probes", TopicSource("localhost:9", topic="probes", fmt="kafka"))
+    assert "kafka" in str(failure.value).lower()
+    assert fs.list_dirs(spark, f"{workdir}/types") == []
