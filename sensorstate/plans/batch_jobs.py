@@ -256,8 +256,9 @@ def silent_drones(spark: SparkSession, data_dir: str) -> DataFrame:
            .groupBy("sensorID", "_partition", "_offset").agg(F.max("appended_at").alias("t"))
            .groupBy("sensorID").agg(F.count(F.lit(1)).cast("long").alias("records"),
                                     F.max("t").alias("last_seen")))
-    # The log's end: one value, from a partial-then-final aggregate.
-    log_end = log.agg(F.max("appended_at")).first()[0]
+    # The log's end: one value, from a partial-then-final aggregate, carried as
+    # text so that no time zone applies on its way back.
+    log_end = log.agg(F.max("appended_at").cast("string")).first()[0]
     end = F.lit(log_end).cast(log.schema["appended_at"].dataType)
     silence = F.timestamp_diff("MICROSECOND", F.col("last_seen"), end) / F.lit(1_000_000)
     return per.select("sensorID", "records", "last_seen", silence.cast("double").alias("silent_seconds"))
