@@ -49,3 +49,19 @@ def test_batch_job_matches_sql(spark, data_root, folder, job, sql):
 def test_stream_job_matches_sql(spark, data_root, folder, job, sql):
     data_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, data_dir), reference_sql(sql), data_dir)
+
+
+@pytest.mark.parametrize("job,sql", [
+    (batch_jobs.silent_drones, "silent_drones"),
+    (batch_jobs.latest_drone_as_of, "drone_latest_before_march_15"),
+    (batch_jobs.emit_changes_drone_daily, "drone_daily_changes"),
+    (batch_jobs.lookup_as_of_request_time, "drone_state_at_request_time"),
+], ids=["silent", "as_of", "daily", "at_request"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, job, sql):
+    data_dir = f"{data_root}/sf0.01"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same_rows(job(spark, data_dir), reference_sql(sql), data_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
