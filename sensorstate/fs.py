@@ -43,6 +43,16 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def dirs_with_file(spark: SparkSession, path: str, prefix: str, marker: str) -> list[str]:
+    """Names of ``prefix*`` sub-folders of ``path`` that hold ``marker``, in one listing call."""
+    jvm = _jvm(spark)
+    fs, _ = _fs_path(spark, path)
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{path}/{prefix}*/{marker}"))
+    if found is None:
+        return []
+    return [s.getPath().getParent().getName() for s in found]
+
+
 def mkdirs(spark: SparkSession, path: str, owned: bool = True) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)

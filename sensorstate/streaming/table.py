@@ -82,11 +82,8 @@ class ChangeTable:
         return fs.exists(self.spark, f"{self.path}/{SCHEMA_FILE}")
 
     def _committed(self, prefix: str) -> list[int]:
-        ids = []
-        for name in fs.list_dirs(self.spark, self.path):
-            if name.startswith(prefix) and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                ids.append(int(name[len(prefix):]))
-        return sorted(ids)
+        names = fs.dirs_with_file(self.spark, self.path, prefix, "_SUCCESS")
+        return sorted(int(n[len(prefix):]) for n in names if n[len(prefix):].isdigit())
 
     def committed_batches(self) -> list[int]:
         return self._committed(BATCH_PREFIX)
