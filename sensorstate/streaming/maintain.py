@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sensorstate.operators.latest import latest_by_offset
@@ -77,3 +78,46 @@ def maintain(
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
     return start_query(writer, trigger, query_name, checkpoint, state_partitions, readings.sparkSession)
+
+
+def maintain_with_quarantine(
+    records: DataFrame,
+    table: ChangeTable,
+    quarantine: str,
+    checkpoint: str,
+    key: str,
+    order_by: Sequence[str],
+    payload: Sequence[str],
+    record_columns: Sequence[str],
+    trigger: dict | None = None,
+    query_name: str | None = None,
+    compact_every: int | None = None,
+) -> StreamingQuery:
+    """One query for decoded raw records: quarantine the bad ones, upsert the good ones.
+
+    ``records`` is a streaming DataFrame of decoded records with a ``reason``
+    column (NULL when the record decoded).  Each micro-batch is decoded once:
+    its undecodable records are written, with their bytes, to
+    ``<quarantine>/batch_id=N``, and the newest values of its good records are
+    merged into ``table``, which keeps the place of every value, so a late
+    record never replaces a newer value and a replayed batch overwrites itself.
+    The table itself is the state, so the query keeps no state store.
+    """
+    if not table.has_places:
+        raise ValueError("the table must keep places (latest_by_offset(..., with_places=True))")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            (batch.where(F.col("reason").isNotNull()).select(*record_columns, "reason")
+             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={int(batch_id)}"))
+            good = batch.where(F.col("reason").isNull())
+            table.merge(latest_by_offset(good, key, order_by, payload=payload, with_places=True), batch_id)
+            if compact_every and (batch_id + 1) % compact_every == 0:
+                table.compact()
+                table.vacuum()
+        finally:
+            batch.unpersist()
+
+    writer = records.writeStream.foreachBatch(write_batch)
+    return start_query(writer, trigger, query_name, checkpoint)

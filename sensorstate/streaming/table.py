@@ -170,9 +170,9 @@ class ChangeTable:
         def o(c):
             return F.col(f"o.`{c}`")
 
-        if self.committed_batches() or self.current_base() is not None:
-            old = self._read_upto(bid - 1).alias("o")
-            joined = new.join(old, n(self.key) == o(self.key), "left")
+        old = self._read_upto(bid - 1, allow_empty=True)
+        if old is not None:
+            joined = new.join(old.alias("o"), n(self.key) == o(self.key), "left")
             picked = []
             for c in payload:
                 if self.has_places:
@@ -220,12 +220,15 @@ class ChangeTable:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(f"{self.path}/{BATCH_PREFIX}*")
 
-    def _read_upto(self, upto: int | None = None) -> DataFrame:
-        base = self.current_base()
-        if base is not None and upto is not None and base > upto:
-            base = None
+    def _read_upto(self, upto: int | None = None, allow_empty: bool = False) -> DataFrame | None:
+        """The table as of batch ``upto`` (all batches when None): the newest base at or
+        before it plus the later batches up to it."""
+        bases = [b for b in self._committed(BASE_PREFIX) if upto is None or b <= upto]
+        base = bases[-1] if bases else None
         batches = [b for b in self.committed_batches() if (base is None or b > base) and (upto is None or b <= upto)]
         if base is None and not batches:
+            if allow_empty:
+                return None
             raise TableNotReady(f"table {self.path} has no committed batch yet")
         cols = [qcol(f.name) for f in self.schema.fields]
         parts = []

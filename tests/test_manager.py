@@ -192,3 +192,40 @@ def test_unavailable_kafka_source_creates_nothing(spark, workdir):
         manager.add_sensor_type("probes", TopicSource("localhost:9", topic="probes", fmt="kafka"))
     assert "kafka" in str(failure.value).lower()
     assert fs.list_dirs(spark, f"{workdir}/types") == []
+
+
+def test_types_resume_from_their_checkpoints(spark, workdir):
+    t0 = datetime(2026, 3, 1)
+    schema = ("topic string, partition int, offset bigint, timestamp timestamp_ntz, key binary, value binary")
+    path = f"{workdir}/records"
+    # Made-up broker records in two arrivals; the second holds a late record for p1.
+    first = [("probes", 0, 0, t0 + timedelta(seconds=5), None, frame(3, encode(PROBE_V1, {"sensorID": "p1", "t": 1.0}))),
+             ("probes", 0, 1, t0 + timedelta(seconds=6), None, b"\x07")]
+    second = [("probes", 1, 0, t0 + timedelta(seconds=1), None, frame(3, encode(PROBE_V1, {"sensorID": "p1", "t": 9.0}))),
+              ("probes", 1, 1, t0 + timedelta(seconds=7), None,
+               frame(4, encode(PROBE_V2, {"sensorID": "p2", "t": None, "rh": 50.0}))),
+              ("probes", 1, 2, t0 + timedelta(seconds=8), None, None)]
+    spark.createDataFrame(first, schema).write.mode("append").parquet(path)
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    manager.add_sensor_type("probes", TopicSource(path, topic="probes"))
+    manager.await_all()
+    assert sorted(tuple(r) for r in manager.table("probes").read().collect()) == [("p1", 1.0, None)]
+    spark.createDataFrame(second, schema).write.mode("append").parquet(path)
+    manager.resume_sensor_type("probes")
+    manager.await_all()
+    assert sorted(tuple(r) for r in manager.table("probes").read().collect()) == [("p1", 1.0, None), ("p2", None, 50.0)]
+    assert sorted((r.partition, r.offset, r.reason) for r in manager.quarantine("probes").collect()) == [
+        (0, 1, "bad_magic"), (1, 2, "null_value")]
+
+    log = f"{workdir}/drone_log"
+    drone_log(spark, log)
+    manager.add_sensor_type("drone_locations", LogSource(log, topic="drone_locations",
+                                                         order_by=("_partition", "_offset")))
+    manager.await_all()
+    later = spark.createDataFrame([("drone321", 1.0, 2.0, 3.0, 9)],
+                                  "sensorID string, latitude double, longitude double, altitude double, seq bigint")
+    append_readings(later, log, "sensorID", ["seq"], partitions=4)
+    manager.resume_sensor_type("drone_locations")
+    manager.await_all()
+    (row,) = manager.latest_readings("drone_locations", "drone321").collect()
+    assert tuple(row) == ("drone321", 1.0, 2.0, 3.0)
