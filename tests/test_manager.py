@@ -229,3 +229,16 @@ def test_types_resume_from_their_checkpoints(spark, workdir):
     manager.await_all()
     (row,) = manager.latest_readings("drone_locations", "drone321").collect()
     assert tuple(row) == ("drone321", 1.0, 2.0, 3.0)
+
+
+def test_avro_files_read_under_a_newer_registered_schema(spark, workdir):
+    from sensorstate.sources.logs import read_avro, write_avro
+
+    old = spark.createDataFrame([("drone321", 37.83)], "sensorID string, latitude double")
+    write_avro(old, f"{workdir}/avro_v1")
+    newer = json.dumps({"type": "record", "name": "topLevelRecord", "fields": [
+        {"name": "sensorID", "type": ["null", "string"], "default": None},
+        {"name": "latitude", "type": ["null", "double"], "default": None},
+        {"name": "battery_pct", "type": ["null", "double"], "default": None}]})
+    rows = read_avro(spark, f"{workdir}/avro_v1", avro_schema=newer).collect()
+    assert [tuple(r) for r in rows] == [("drone321", 37.83, None)]
