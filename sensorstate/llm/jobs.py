@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorstate.llm import language_id, simhash
+from sensorstate.llm import language_id, passages, simhash
 from sensorstate.llm.lattice import Vocabulary
 from sensorstate.llm.shared import table
 
@@ -37,3 +37,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash over 3-word shingles and the group it is linked to."""
     found = simhash.near_duplicates(table(spark, data_dir, "documents"), shingle=3, most_bits=3)
     return found.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat across documents: where to cut each one, and the document that keeps it."""
+    return passages.repeated_passages(table(spark, data_dir, "documents"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorstate.session import ensure_checkpoint_dir
+from sensorstate.session import ensure_checkpoint_dir, new_work_dir
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +31,20 @@ def slices(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
             start, total = stop, 0
     if start < stop:
         yield start, stop
+
+
+# Rows of a table that may be sent to every executor; a few dozen MB for the narrow tables here.
+BROADCAST_ROWS = 500_000
+
+
+def saved_table(df: DataFrame) -> DataFrame:
+    """``df`` written as a Parquet table in the shared checkpoint folder and read back."""
+    path = new_work_dir(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def joined_by_size(rows: DataFrame, saved_side: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a wide table with a stored narrow one: a broadcast if that one is small, else a shuffle."""
+    small = saved_side.count() <= BROADCAST_ROWS
+    return rows.join(F.broadcast(saved_side) if small else saved_side, on, how)

@@ -20,18 +20,17 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorstate.llm.components import components
 from sensorstate.llm.shared import saved
+from sensorstate.llm.words import encoded, shingle_hashes
 
 MOST_BITS = 3
 # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1, a generator of the binary Golay code of length 23.
 GENERATOR = 0b101011100011
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
-SEED = 42
 # Shingle hashes whose bits are counted at a time.
 BLOCK = 1 << 18
 
@@ -42,22 +41,12 @@ def fingerprint(text: str | None, shingle: int) -> int:
     A-Z count as a-z, words are runs of anything but ASCII white space, and a repeated shingle
     counts each time.  Fewer words than a shingle give one hash; no word at all gives 0.
     """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return 0
-    joined = b" ".join(words)
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(lengths + 1) - 1
-    width = min(shingle, len(words))
-    starts = (ends - lengths)[:len(words) - width + 1]
-    ends = ends[width - 1:]
+    hashes = shingle_hashes(encoded(text), shingle)
     count = np.zeros(64, np.int64)
-    for i in range(0, len(starts), BLOCK):
-        spans = zip(starts[i:i + BLOCK].tolist(), ends[i:i + BLOCK].tolist(), strict=True)
-        hashes = np.fromiter((xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans), np.uint64)
-        bits = np.unpackbits(hashes.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, 64)
-        count += bits.sum(0, dtype=np.int64)
-    return int(np.packbits(2 * count > len(starts), bitorder="little").view("<i8")[0])
+    for i in range(0, len(hashes), BLOCK):
+        bits = np.unpackbits(hashes[i:i + BLOCK].astype("<u8").view(np.uint8), bitorder="little")
+        count += bits.reshape(-1, 64).sum(0, dtype=np.int64)
+    return int(np.packbits(2 * count > len(hashes), bitorder="little").view("<i8")[0])
 
 
 def fingerprints(texts: DataFrame, shingle: int, text: str = "text", key: str = "doc_id") -> DataFrame:
