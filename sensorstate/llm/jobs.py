@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorstate.llm import language_id, passages, simhash
+from sensorstate.llm import decontaminate, language_id, passages, segmentation, simhash
 from sensorstate.llm.lattice import Vocabulary
 from sensorstate.llm.shared import table
 
@@ -42,3 +42,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that repeat across documents: where to cut each one, and the document that keeps it."""
     return passages.repeated_passages(table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with its place there and how alike the two are."""
+    return decontaminate.leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    return segmentation.segmentations(table(spark, data_dir, "documents"), pieces(), samples=2)
