@@ -8,7 +8,9 @@ own.  Sums over all segmentations are taken for a whole batch of words at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
+import ahocorasick
 import numpy as np
 
 SPACE = "▁"
@@ -39,12 +41,11 @@ class Vocabulary:
             elif not (model.is_control(i) or model.is_unknown(i)):
                 self.pieces[i] = piece
                 self.ids[piece] = i
-        # Every prefix of a piece, so that a search can stop as soon as no piece can follow.
-        self.prefixes: dict[str, int] = {}
-        for piece in self.ids:
-            for n in range(1, len(piece)):
-                self.prefixes.setdefault(piece[:n], -1)
-        self.prefixes.update(self.ids)
+        # Finds all pieces in a text at once; each stands for 64 times its id plus its length.
+        self.matcher = ahocorasick.Automaton()
+        for piece, i in self.ids.items():
+            self.matcher.add_word(piece, i * 64 + len(piece))
+        self.matcher.make_automaton()
 
     def rank_probabilities(self) -> np.ndarray:
         """Piece probabilities by Zipf's law: merge order stands for the frequency rank.
@@ -106,27 +107,17 @@ class Lattices:
 
 def lattices(vocab: Vocabulary, words: list[str]) -> Lattices:
     """The lattices of ``words``, each of 1 to MAX_UNIT characters."""
-    find, unknown = vocab.prefixes.get, vocab.size
-    src, dst, piece, first, base = [], [], [], [], 0
-    for word in words:
-        n = len(word)
-        first.append(base)
-        for i in range(n):
-            alone = True
-            for j in range(i + 1, n + 1):
-                found = find(word[i:j])
-                if found is None:
-                    break
-                if found >= 0:
-                    alone = alone and j > i + 1
-                    src.append(base + i)
-                    dst.append(base + j)
-                    piece.append(found)
-            if alone:
-                src.append(base + i)
-                dst.append(base + i + 1)
-                piece.append(unknown)
-        base += n + 1
-    starts = np.array(first, np.int64)
-    return Lattices(starts, np.append(starts[1:], base) - 1 if words else starts,
-                    np.array(src, np.int64), np.array(dst, np.int64), np.array(piece, np.int64))
+    # One character between two words makes a character's place in the text the number of its node.
+    text = "\0".join([*words, ""])
+    length = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    last = np.cumsum(length) - 1
+    found = np.fromiter(chain.from_iterable(vocab.matcher.iter(text)), np.int64).reshape(-1, 2)
+    end, piece, size = found[:, 0] + 1, found[:, 1] // 64, found[:, 1] % 64
+    alone = np.ones(len(text), bool)
+    alone[last] = False
+    alone[end[size == 1] - 1] = False
+    other = np.flatnonzero(alone)
+    src = np.concatenate([end - size, other])
+    order = np.argsort(src, kind="stable")
+    return Lattices(last - length + 1, last, src[order], np.concatenate([end, other + 1])[order],
+                    np.concatenate([piece, np.full(len(other), vocab.size)])[order])

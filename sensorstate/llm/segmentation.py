@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,17 +27,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorstate.llm.lattice import SPACE, Vocabulary, cut, lattices
+from sensorstate.llm.lattice import MAX_UNIT, SPACE, Vocabulary, cut, lattices
 from sensorstate.llm.shared import slices
 
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # Lattice nodes that a Python process keeps from batch to batch.
-KEPT_NODES = 3_000_000
+KEPT_NODES = 2_000_000
 # Characters of text that are segmented at a time.
 SLICE = 1 << 20
 # Where a path's prefix is less likely than this, sets that leave it there can hold no sample
 # that a double could tell from impossible.
 LEAST_PREFIX = -45.0
+# Edges of a path that are looked at first.
+NEAR = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -61,6 +64,22 @@ class _Noise:
         return out
 
 
+class _Growing:
+    """An array that values are added to; ``data`` may be longer than what it holds."""
+
+    def __init__(self, kind: type, values: tuple = ()):
+        self.data, self.size = np.array(values, kind), len(values)
+
+    def add(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.data):
+            longer = np.zeros(end + end // 4, self.data.dtype)
+            longer[:self.size] = self.data[:self.size]
+            self.data = longer
+        self.data[self.size:end] = values
+        self.size = end
+
+
 class Segmenter:
     """Samples segmentations; remembers the lattices of the words it has met."""
 
@@ -68,38 +87,47 @@ class Segmenter:
         self.vocab, self.samples, self.seed = vocab, samples, np.uint64(seed)
         self.weights = vocab.rank_probabilities()
         self.start: dict[str, int] = {}
-        self.nodes = 0
-        self.up_to = np.zeros(0)  # node number plus the share of its edges so far
-        self.to = np.zeros(0, np.int64)  # the next node, or -1 at the end
-        self.piece = np.zeros(0, np.int32)  # vocabulary size plus code point for unknown characters
-        self.log = np.zeros(0)
+        self.firsts = _Growing(np.int32, (0,))  # each node's first edge; its likeliest edges come first
+        self.up_tos = _Growing(np.float32)  # the share of the node's edges so far
+        self.tos = _Growing(np.int32)  # the next node, or -1 at the end
+        self.pieces = _Growing(np.int32)  # vocabulary size plus code point for unknown characters
+        self.logs = _Growing(np.float64)
+        self._show()
+
+    def _show(self) -> None:
+        self.first, self.up_to, self.to, self.piece, self.log = (
+            a.data for a in (self.firsts, self.up_tos, self.tos, self.pieces, self.logs))
 
     def _learn(self, words: list[str]) -> None:
         net = lattices(self.vocab, words)
         weight = self.weights[net.piece]
         after = net.backward(weight)
         share = weight * after[net.dst] / after[net.src]
+        order = np.lexsort((-share, net.src))
+        share, src, dst, piece = share[order], net.src[order], net.dst[order], net.piece[order]
         total = np.cumsum(share)
-        new = np.flatnonzero(np.diff(net.src, prepend=-1))
+        new = np.flatnonzero(np.diff(src, prepend=-1))
         base = np.repeat(total[new] - share[new], np.diff(np.append(new, len(share))))
         up_to = np.minimum(total - base, 1.0)
         up_to[np.append(new[1:], len(share)) - 1] = 1.0
         code = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
         last = np.zeros(net.nodes, bool)
         last[net.last] = True
-        self.start.update(zip(words, (net.first + self.nodes).tolist(), strict=True))
-        self.up_to = np.concatenate([self.up_to, net.src + self.nodes + up_to])
-        self.to = np.concatenate([self.to, np.where(last[net.dst], -1, net.dst + self.nodes)])
-        piece = np.where(net.piece == self.vocab.size, self.vocab.size + code[net.src].astype(np.int64), net.piece)
-        self.piece = np.concatenate([self.piece, piece.astype(np.int32)])
-        self.log = np.concatenate([self.log, np.log(share)])
-        self.nodes += net.nodes
+        nodes, edges = self.firsts.size - 1, self.tos.size
+        self.start.update(zip(words, (net.first + nodes).tolist(), strict=True))
+        self.firsts.add(np.searchsorted(src, np.arange(1, net.nodes + 1)) + edges)
+        self.up_tos.add(up_to)
+        self.tos.add(np.where(last[dst], -1, dst + nodes))
+        self.pieces.add(np.where(piece == self.vocab.size, self.vocab.size + code[src].astype(np.int64), piece))
+        self.logs.add(np.log(share))
+        self._show()
 
     def _forget(self, words: int, nodes: int, edges: int) -> None:
         while len(self.start) > words:
             self.start.popitem()
-        self.up_to, self.to, self.piece, self.log = (a[:edges].copy() for a in (self.up_to, self.to, self.piece, self.log))
-        self.nodes = nodes
+        self.firsts.size = nodes
+        for a in (self.up_tos, self.tos, self.pieces, self.logs):
+            a.size = edges
 
     def _walk(self, nodes: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A random path from each node to its word's end: all edges in order, and how many each has."""
@@ -107,7 +135,11 @@ class Segmenter:
         count = np.zeros(len(nodes), np.int64)
         while len(at):
             seeds = seeds + MIX
-            edge = np.searchsorted(self.up_to, nodes + _uniform(seeds), side="right")
+            drawn, edge = _uniform(seeds), self.first[nodes]
+            short = np.flatnonzero(self.up_to[edge] <= drawn)
+            while len(short):
+                edge[short] += 1
+                short = short[self.up_to[edge[short]] <= drawn[short]]
             steps.append((at, edge))
             count[at] += 1
             nodes = self.to[edge]
@@ -121,7 +153,10 @@ class Segmenter:
 
     def _siblings(self, edges: np.ndarray, prefix: float, most: float, noise: _Noise) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of the path before each edge, and the best value among the paths that leave it there."""
-        log = self.log[edges]
+        part = NEAR
+        while part < len(edges) and prefix + self.log[edges[:part]].sum() > LEAST_PREFIX:
+            part *= 2
+        log = self.log[edges[:part]]
         before = prefix + np.cumsum(log) - log
         near = before > LEAST_PREFIX
         before, log = before[near], log[near]
@@ -138,7 +173,7 @@ class Segmenter:
         """Up to ``samples`` distinct paths by falling value, and the value of the first path left out."""
         top = float(-np.log(-np.log(noise.take(1)[0])))
         edges = walks[0][0]
-        before, best = self._siblings(edges[:512], 0.0, top, noise)
+        before, best = self._siblings(edges, 0.0, top, noise)
         paths, open_, used = [edges], [(before, best)], [{}]
         while True:
             values = [b.max(initial=-np.inf) for _, b in open_]
@@ -150,8 +185,8 @@ class Segmenter:
             t = int(best.argmax())
             best[t] = -np.inf
             taken = used[p].get(t, []) + [int(paths[p][t])]
-            node = int(np.ceil(self.up_to[taken[0]])) - 1
-            choice = np.arange(*np.searchsorted(self.up_to, [node, node + 1], side="right"))
+            node = int(np.searchsorted(self.first[:self.firsts.size], np.int32(taken[0]), side="right")) - 1
+            choice = np.arange(self.first[node], self.first[node + 1])
             choice = choice[~np.isin(choice, taken)]
             share = np.exp(self.log[choice])
             turn = int(choice[min(np.searchsorted(np.cumsum(share), noise.take(1)[0] * share.sum(), side="right"), len(choice) - 1)])
@@ -159,7 +194,7 @@ class Segmenter:
             word = int((self.to[paths[p][:t]] < 0).sum())  # words before the turn
             fresh, ends = walks[len(paths)]
             path = np.concatenate([paths[p][:t], [turn], rest, fresh[ends[word]:]])
-            after, new = self._siblings(path[t + 1:t + 513], float(before[t] + self.log[turn]), value, noise)
+            after, new = self._siblings(path[t + 1:], float(before[t] + self.log[turn]), value, noise)
             left = self._best(before[t:t + 1], np.array([share.sum() - np.exp(self.log[turn])]), value, noise)
             open_.append((np.concatenate([before[:t + 1], after]), np.concatenate([np.full(t, -np.inf), left, new])))
             used.append({t: taken})
@@ -183,13 +218,15 @@ class Segmenter:
 
     def rows(self, keys: np.ndarray, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
         """``(row, sample, ids, log_probability, log_inclusion)`` for non-empty texts; keys are hashes."""
-        keep = len(self.start), self.nodes, len(self.piece)
-        words = [[u for w in UNITS.findall(SPACE + t.replace(" ", SPACE)) for u in (cut(w) if len(w) > 32 else (w,))] for t in texts]
-        new = [u for u in dict.fromkeys(u for ws in words for u in ws) if u not in self.start]
-        if new:
-            self._learn(new)
-        count = np.array([len(ws) for ws in words])
-        nodes = np.array([self.start[u] for ws in words for u in ws])
+        keep = len(self.start), self.firsts.size, self.tos.size
+        words = [_units(t) for t in texts]
+        count = np.fromiter(map(len, words), np.int64, len(words))
+        units = list(chain.from_iterable(words))
+        nodes = list(map(self.start.get, units))
+        if None in nodes:
+            self._learn(list(dict.fromkeys(u for u, n in zip(units, nodes, strict=True) if n is None)))
+            nodes = list(map(self.start.get, units))
+        nodes = np.array(nodes)
         with np.errstate(over="ignore"):
             seeds = _mixed(keys.astype(np.uint64) ^ self.seed)
             own = np.repeat(seeds, count) + (np.arange(len(nodes)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
@@ -208,10 +245,18 @@ class Segmenter:
                     inclusion = min(log - first_out, 700.0)
                     chance = float(np.log(-np.expm1(-np.exp(inclusion)))) if inclusion > -30 else inclusion
                     yield i, k, self._ids(path)[0], log, chance
-        if self.nodes > KEPT_NODES:
+        if self.firsts.size > KEPT_NODES:
             self._forget(*keep)
 
 
+def _units(text: str) -> list[str]:
+    """The parts of a text that no piece crosses."""
+    units = UNITS.findall(SPACE + text.replace(" ", SPACE))
+    if max(map(len, units)) > MAX_UNIT:
+        units = [part for unit in units for part in cut(unit)]
+    return units
+
+
 def _mixed(seeds: np.ndarray) -> np.ndarray:
     return (_uniform(seeds) * 2.0**52).astype(np.uint64) * MIX
 
