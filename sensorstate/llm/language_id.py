@@ -22,11 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorstate.llm.lattice import SPACE, UNKNOWN, Vocabulary, cut, lattices
+from sensorstate.llm.shared import slices
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose scores a Python process keeps; later ones are scored again in each batch.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
+# Words whose lattices are built at a time, and characters of text that are scored at a time.
+AT_ONCE = 20_000
+SLICE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,12 +56,14 @@ def _piece_counts(vocab: Vocabulary, words: Counter) -> np.ndarray:
     for word, n in words.items():
         for part in _parts(word):
             parts[part] += n
-    net = lattices(vocab, list(parts))
-    p = vocab.rank_probabilities()[net.piece]
-    before, after = net.forward(p), net.backward(p)
-    times = np.repeat(np.fromiter(parts.values(), float, len(parts)), net.last - net.first + 1)
-    share = before[net.src] * p * after[net.dst] / after[np.repeat(net.first, net.last - net.first + 1)][net.src]
-    return np.bincount(net.piece, share * times[net.src], vocab.size + 1)[:vocab.size]
+    units, times, total = list(parts), np.fromiter(parts.values(), float, len(parts)), np.zeros(vocab.size + 1)
+    for i in range(0, len(units), AT_ONCE):
+        net = lattices(vocab, units[i:i + AT_ONCE])
+        p = vocab.rank_probabilities()[net.piece]
+        before, after, size = net.forward(p), net.backward(p), net.last - net.first + 1
+        each = np.repeat(times[i:i + AT_ONCE] / after[net.first], size)
+        total += np.bincount(net.piece, before[net.src] * p * after[net.dst] * each[net.src], len(total))
+    return total[:vocab.size]
 
 
 def train(labelled: DataFrame, vocab: Vocabulary, text: str = "text", lang: str = "lang",
@@ -111,6 +117,9 @@ class _Scorer:
         self.known = np.zeros((0, len(model.languages)))
 
     def _score(self, words: list[str]) -> np.ndarray:
+        return np.vstack([self._part(words[i:i + AT_ONCE]) for i in range(0, len(words), AT_ONCE)])
+
+    def _part(self, words: list[str]) -> np.ndarray:
         parts = [_parts(w) for w in words]
         net = lattices(self.model.vocab, [p for ps in parts for p in ps])
         sums = np.log(np.maximum(net.forward(self.model.weights[net.piece])[net.last], 1e-300))
@@ -159,7 +168,8 @@ def identify(texts: DataFrame, model: LanguageModel, text: str = "text", keep: t
         names = np.array([*scorer.model.languages, UNDETERMINED], dtype=object)
         for batch in batches:
             got = batch.drop(columns="__text")
-            logs = scorer.texts(batch["__text"].tolist())
+            texts = batch["__text"].tolist()
+            logs = np.vstack([scorer.texts(texts[a:b]) for a, b in slices((len(t or "") for t in texts), SLICE)])
             known = ~np.isnan(logs).any(1) if logs.shape[1] else np.zeros(len(logs), bool)
             best, score = np.full(len(logs), len(names) - 1), np.zeros(len(logs))
             if known.any():

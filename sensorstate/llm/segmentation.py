@@ -33,7 +33,8 @@ from sensorstate.llm.shared import slices
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # Lattice nodes that a Python process keeps from batch to batch.
 KEPT_NODES = 2_000_000
-# Characters of text that are segmented at a time.
+# Words whose lattices are built at a time, and characters of text that are segmented at a time.
+AT_ONCE = 20_000
 SLICE = 1 << 20
 # Where a path's prefix is less likely than this, sets that leave it there can hold no sample
 # that a double could tell from impossible.
@@ -224,7 +225,9 @@ class Segmenter:
         units = list(chain.from_iterable(words))
         nodes = list(map(self.start.get, units))
         if None in nodes:
-            self._learn(list(dict.fromkeys(u for u, n in zip(units, nodes, strict=True) if n is None)))
+            new = list(dict.fromkeys(u for u, n in zip(units, nodes, strict=True) if n is None))
+            for i in range(0, len(new), AT_ONCE):
+                self._learn(new[i:i + AT_ONCE])
             nodes = list(map(self.start.get, units))
         nodes = np.array(nodes)
         with np.errstate(over="ignore"):
