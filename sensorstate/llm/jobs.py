@@ -7,9 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorstate.llm import decontaminate, language_id, passages, segmentation, simhash
+from sensorstate.llm import (
+    decontaminate,
+    html_text,
+    language_id,
+    passages,
+    quality,
+    segmentation,
+    sharding,
+    simhash,
+    url_rules,
+    warc,
+)
 from sensorstate.llm.lattice import Vocabulary
-from sensorstate.llm.shared import table
+from sensorstate.llm.shared import saved_table, table
+from sensorstate.session import new_work_dir
 
 
 def pieces() -> Vocabulary:
@@ -52,3 +64,56 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     return segmentation.segmentations(table(spark, data_dir, "documents"), pieces(), samples=2)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in eight contiguous shards of nearly equal bytes; equal texts lie side by side."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("same"))
+    found = sharding.byte_shards(rows, 8, size="size", group="same", key="doc_id")
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as read back from the Zstandard WARC archives that the pages are written to."""
+    path = new_work_dir(spark, "warc")
+    warc.write_archives(table(spark, data_dir, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"), "fault")
+
+
+HOST_RULES = [
+    url_rules.HostRule("net", "/", "block"),
+    url_rules.HostRule("example.net", "/en/", "allow"),
+    url_rules.HostRule("example.com", "/de/", "block"),
+    url_rules.HostRule("org", "/fr/", "allow"),
+]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every page's URL; pages labelled toxic or of low quality teach the mined rules."""
+    pages, labels = table(spark, data_dir, "pages"), table(spark, data_dir, "labels")
+    unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", F.coalesce(unwanted, F.lit(False)).alias("unwanted"))
+    return url_rules.verdicts(pages, HOST_RULES, url_rules.mine(labelled, "url", "unwanted"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts and what its site repeats."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url", "html", url_rules.host("url").alias("host"))
+    return html_text.extract(pages, "host").select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for every document, and whether it is kept by fixed limits and a decision list learned from labels."""
+    counts = saved_table(quality.counted(table(spark, data_dir, "documents")))
+    labels = table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    # Texts that fail the fixed limits need no rule.
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    rules = quality.learn(counts.where(~failed).join(labels, "doc_id"))
+    judged = counts.withColumns({"base_failed": failed, "rule": quality.matched(rules)})
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                         (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
