@@ -27,7 +27,7 @@ from sensorstate.llm.shared import slices
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose scores a Python process keeps; later ones are scored again in each batch.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 150_000
 # Words whose lattices are built at a time, and characters of text that are scored at a time.
 AT_ONCE = 20_000
 SLICE = 1 << 20

@@ -24,6 +24,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from sensorstate.llm.shared import slices
 
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # Lattice nodes that a Python process keeps from batch to batch.
-KEPT_NODES = 2_000_000
+KEPT_NODES = 700_000
 # Words whose lattices are built at a time, and characters of text that are segmented at a time.
 AT_ONCE = 20_000
 SLICE = 1 << 20
@@ -92,7 +93,7 @@ class Segmenter:
         self.up_tos = _Growing(np.float32)  # the share of the node's edges so far
         self.tos = _Growing(np.int32)  # the next node, or -1 at the end
         self.pieces = _Growing(np.int32)  # vocabulary size plus code point for unknown characters
-        self.logs = _Growing(np.float64)
+        self.logs = _Growing(np.float32)
         self._show()
 
     def _show(self) -> None:
@@ -158,7 +159,7 @@ class Segmenter:
         while part < len(edges) and prefix + self.log[edges[:part]].sum() > LEAST_PREFIX:
             part *= 2
         log = self.log[edges[:part]]
-        before = prefix + np.cumsum(log) - log
+        before = prefix + np.cumsum(log, dtype=float) - log
         near = before > LEAST_PREFIX
         before, log = before[near], log[near]
         return before, self._best(before, -np.expm1(log), most, noise)
@@ -244,7 +245,7 @@ class Segmenter:
                     mine.append((edges[end[a]:end[b]], np.append(end[a + 1:b + 1], end[b]) - end[a]))
                 paths, first_out = self._search(mine, _Noise(seeds[i]))
                 for k, path in enumerate(paths):
-                    log = float(self.log[path].sum())
+                    log = float(self.log[path].sum(dtype=float))
                     inclusion = min(log - first_out, 700.0)
                     chance = float(np.log(-np.expm1(-np.exp(inclusion)))) if inclusion > -30 else inclusion
                     yield i, k, self._ids(path)[0], log, chance
@@ -276,12 +277,13 @@ def segmentations(texts: DataFrame, vocab: Vocabulary, samples: int = 2, seed: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, values = batch.column(0), batch.column(2).to_pylist()
-            hashes = batch.column(1).to_numpy()
-            for a, b in slices((len(v or "") for v in values), SLICE):
-                full = [i for i in range(a, b) if values[i]]
+            sizes = pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_pylist()
+            for a, b in slices(sizes, SLICE):
+                keys, hashes, values = (c.slice(a, b - a) for c in batch.columns)
+                hashes, values = hashes.to_numpy(), values.to_pylist()
+                full = [i for i, v in enumerate(values) if v]
                 rows = [(full[i], *rest) for i, *rest in sent.value.rows(hashes[full], [values[i] for i in full])] if full else []
-                rows += [(i, 0, None if values[i] is None else np.zeros(0, np.int32), 0.0, 0.0) for i in range(a, b) if not values[i]]
+                rows += [(i, 0, None if v is None else np.zeros(0, np.int32), 0.0, 0.0) for i, v in enumerate(values) if not v]
                 at, sample, ids, log, inclusion = zip(*rows, strict=True)
                 ends = np.cumsum([0, *(0 if x is None else len(x) for x in ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(
