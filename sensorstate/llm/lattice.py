@@ -117,7 +117,5 @@ def lattices(vocab: Vocabulary, words: list[str]) -> Lattices:
     alone[last] = False
     alone[end[size == 1] - 1] = False
     other = np.flatnonzero(alone)
-    src = np.concatenate([end - size, other])
-    order = np.argsort(src, kind="stable")
-    return Lattices(last - length + 1, last, src[order], np.concatenate([end, other + 1])[order],
-                    np.concatenate([piece, np.full(len(other), vocab.size)])[order])
+    return Lattices(last - length + 1, last, np.concatenate([end - size, other]), np.concatenate([end, other + 1]),
+                    np.concatenate([piece, np.full(len(other), vocab.size)]))

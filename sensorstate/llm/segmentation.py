@@ -33,10 +33,10 @@ from sensorstate.llm.shared import slices
 
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # Lattice nodes that a Python process keeps from batch to batch.
-KEPT_NODES = 700_000
+KEPT_NODES = 1_500_000
 # Words whose lattices are built at a time, and characters of text that are segmented at a time.
 AT_ONCE = 20_000
-SLICE = 1 << 20
+SLICE = 3 << 20
 # Where a path's prefix is less likely than this, sets that leave it there can hold no sample
 # that a double could tell from impossible.
 LEAST_PREFIX = -45.0
@@ -105,7 +105,7 @@ class Segmenter:
         weight = self.weights[net.piece]
         after = net.backward(weight)
         share = weight * after[net.dst] / after[net.src]
-        order = np.lexsort((-share, net.src))
+        order = np.argsort(net.src - share * 0.999)  # by node, the likeliest edge first
         share, src, dst, piece = share[order], net.src[order], net.dst[order], net.piece[order]
         total = np.cumsum(share)
         new = np.flatnonzero(np.diff(src, prepend=-1))
