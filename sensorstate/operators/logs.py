@@ -81,8 +81,12 @@ def sensor_index(
 
 
 def normal_id(col):
-    """Id with surrounding white space removed, then lower-cased."""
-    return F.lower(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""))
+    """Id with surrounding white space removed, then lower-cased letter by letter.
+
+    ``lower`` maps a dotted capital I to two characters and a capital sigma by its place in
+    the word, so these two are mapped first.
+    """
+    return F.lower(F.translate(F.regexp_replace(col, r"(?U)^\s+|\s+$", ""), "İΣ", "iσ"))
 
 
 def near_duplicate_ids(

@@ -221,8 +221,7 @@ def answer_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lookup request answered against the active types' final latest tables."""
     types = _active(spark, data_dir)
     # One row per active type: the control-plane list, a handful of rows.
-    active = [r for r in types.select("norm_name", "topic").collect()
-              if r.topic in (*LOG_TOPICS, *RAW_TOPICS)]
+    active = types.select("norm_name", "topic").collect()
     keys = _table_keys(spark, data_dir, active)
     return answer_lookups(read_table(spark, data_dir, "lookup_requests"), types, keys)
 

@@ -81,7 +81,8 @@ def body_decoder(writer_schemas: Mapping[int, str], reader_json: str) -> tuple:
             frame[n] = pd.Series([r[i] for r in rows], dtype=object)
         return pd.DataFrame(frame)
 
-    return decode, names
+    # A filter on what it returns would else be pushed below it and decode every body twice.
+    return decode.asNondeterministic(), names
 
 
 def framing(value: Column, registered_ids) -> tuple[Column, Column, Column]:
@@ -107,13 +108,8 @@ def decode_records(
     """Every record with ``schema_id``, ``reason`` and the reader schema's fields.
 
     ``records`` has the raw record columns (value as binary).  Works on batch
-    and streaming DataFrames alike.  Decoding is CPU-bound, so a batch input
-    read in fewer splits than the cluster has cores is spread out first.
+    and streaming DataFrames alike.
     """
-    if not records.isStreaming:
-        cores = records.sparkSession.sparkContext.defaultParallelism
-        if records.rdd.getNumPartitions() < cores:
-            records = records.repartition(cores)
     decode, names = body_decoder(writer_schemas, reader_json)
     schema_id, problem, body = framing(F.col("value"), writer_schemas.keys())
     staged = records.select(
@@ -128,7 +124,7 @@ def decode_records(
     )
     return decoded.select(
         *[F.col(c) for c in records.columns],
-        F.col("__schema_id").cast("int").alias("schema_id"),
+        F.col("__schema_id").try_cast("int").alias("schema_id"),
         reason.alias("reason"),
         *[F.col("__d").getField(n).alias(n) for n in names],
     )
