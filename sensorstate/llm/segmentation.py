@@ -35,8 +35,8 @@ UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # Lattice nodes that a Python process keeps from batch to batch.
 KEPT_NODES = 700_000
 # Words whose lattices are built at a time, and characters of text that are segmented at a time.
-AT_ONCE = 20_000
-SLICE = 1 << 20
+AT_ONCE = 5_000
+SLICE = 1 << 19
 # Where a path's prefix is less likely than this, sets that leave it there can hold no sample
 # that a double could tell from impossible.
 LEAST_PREFIX = -45.0
@@ -291,6 +291,7 @@ def segmentations(texts: DataFrame, vocab: Vocabulary, samples: int = 2, seed: i
                     mask=pa.array([x is None for x in ids]))
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(at)), pa.array(sample, pa.int32()), lists, pa.array(log),
                                                   pa.array(inclusion)], ["key", "sample", "ids", "log_probability", "log_inclusion"])
+            pa.default_memory_pool().release_unused()
 
     return (texts.select(F.col(key).alias("key"), F.xxhash64(key).alias("hash"), F.col(text).alias("text"))
             .mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_probability double, log_inclusion double")
