@@ -36,7 +36,7 @@ def registry(spark):
 
 
 def drone_log(spark, path):
-    # The two sample drone readings of the original sensor demo.
+    # Two sample drone readings.
     rows = [("drone321", 37.83, 122.29, 98.2, 0), ("drone814", 47.61, 122.33, 18.1, 1)]
     df = spark.createDataFrame(rows, "sensorID string, latitude double, longitude double, altitude double, seq bigint")
     append_readings(df, path, "sensorID", ["seq"], partitions=4)
