@@ -8,9 +8,7 @@ own.  Sums over all segmentations are taken for a whole batch of words at once.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import chain
 
-import ahocorasick
 import numpy as np
 
 SPACE = "▁"
@@ -41,11 +39,41 @@ class Vocabulary:
             elif not (model.is_control(i) or model.is_unknown(i)):
                 self.pieces[i] = piece
                 self.ids[piece] = i
-        # Finds all pieces in a text at once; each stands for 64 times its id plus its length.
-        self.matcher = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            self.matcher.add_word(piece, i * 64 + len(piece))
-        self.matcher.make_automaton()
+        self._index_prefixes()
+
+    def _index_prefixes(self) -> None:
+        """Number all prefixes of pieces, and store which one follows from which by what character."""
+        letters = sorted({c for piece in self.ids for c in piece})
+        self.letter = np.zeros(max(map(ord, letters), default=0) + 2, np.int32)  # 0 for characters without a piece
+        self.letter[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        number = {c: i for i, c in enumerate(letters, 1)}
+        longer = sorted({piece[:k] for piece in self.ids for k in range(2, len(piece) + 1)}, key=lambda p: (len(p), p))
+        number.update(zip(longer, range(len(number) + 1, len(number) + len(longer) + 1), strict=True))
+        self.step = len(letters) + 1
+        steps = np.array([number[p[:-1]] * self.step + number[p[-1]] for p in longer], np.int64)
+        order = np.argsort(steps)
+        self.steps, self.reached = np.append(steps[order], -1), np.append(order + self.step, 0).astype(np.int32)
+        self.grows = np.zeros(len(number) + 1, bool)
+        self.grows[steps // self.step] = True
+        self.piece_at = np.full(len(number) + 1, -1, np.int32)
+        self.piece_at[[number[p] for p in self.ids]] = list(self.ids.values())
+
+    def matches(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and id of every piece in a text of code points whose last one is in no piece."""
+        letter = self.letter[np.minimum(code, len(self.letter) - 1)]
+        start = np.flatnonzero(letter)
+        prefix, size, found = letter[start], 1, []
+        while len(start):
+            piece = self.piece_at[prefix]
+            hit = piece >= 0
+            found.append((start[hit], start[hit] + size, piece[hit]))
+            after = letter[start + size]
+            on = self.grows[prefix] & (after > 0)
+            start, step = start[on], prefix[on].astype(np.int64) * self.step + after[on]
+            at = np.searchsorted(self.steps[:-1], step)
+            known = self.steps[at] == step
+            start, prefix, size = start[known], self.reached[at[known]], size + 1
+        return tuple(np.concatenate(part) for part in zip(*found, strict=True)) if found else (start, start, start)
 
     def rank_probabilities(self) -> np.ndarray:
         """Piece probabilities by Zipf's law: merge order stands for the frequency rank.
@@ -83,13 +111,13 @@ class Lattices:
         """Weight of all paths from ``start`` to each node; ``depth`` orders the edges."""
         total = np.zeros((self.nodes, *weight.shape[1:]))
         total[start] = 1
-        order = np.lexsort((into, depth))
+        order = np.argsort(depth * self.nodes + into, kind="stable")
         into, source, weight, depth = into[order], source[order], weight[order], depth[order]
         bounds = np.searchsorted(depth, np.arange(1, (depth[-1] if len(depth) else 0) + 2))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):
             if a < b:
-                nodes, at = np.unique(into[a:b], return_index=True)
-                total[nodes] = np.add.reduceat(total[source[a:b]] * weight[a:b], at)
+                at = np.flatnonzero(np.diff(into[a:b], prepend=-1))
+                total[into[a:b][at]] = np.add.reduceat(total[source[a:b]] * weight[a:b], at)
         return total
 
     def _ends(self) -> tuple[np.ndarray, np.ndarray]:
@@ -108,14 +136,13 @@ class Lattices:
 def lattices(vocab: Vocabulary, words: list[str]) -> Lattices:
     """The lattices of ``words``, each of 1 to MAX_UNIT characters."""
     # One character between two words makes a character's place in the text the number of its node.
-    text = "\0".join([*words, ""])
+    code = np.frombuffer("\0".join([*words, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     length = np.fromiter(map(len, words), np.int64, len(words)) + 1
     last = np.cumsum(length) - 1
-    found = np.fromiter(chain.from_iterable(vocab.matcher.iter(text)), np.int64).reshape(-1, 2)
-    end, piece, size = found[:, 0] + 1, found[:, 1] // 64, found[:, 1] % 64
-    alone = np.ones(len(text), bool)
+    start, end, piece = vocab.matches(code)
+    alone = np.ones(len(code), bool)
     alone[last] = False
-    alone[end[size == 1] - 1] = False
+    alone[start[end - start == 1]] = False
     other = np.flatnonzero(alone)
-    return Lattices(last - length + 1, last, np.concatenate([end - size, other]), np.concatenate([end, other + 1]),
+    return Lattices(last - length + 1, last, np.concatenate([start, other]), np.concatenate([end, other + 1]),
                     np.concatenate([piece, np.full(len(other), vocab.size)]))

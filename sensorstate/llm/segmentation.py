@@ -42,6 +42,8 @@ SLICE = 1 << 19
 LEAST_PREFIX = -45.0
 # Edges of a path that are looked at first.
 NEAR = 64
+# Random numbers that a row draws at a time.
+DRAWN = 256
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -57,13 +59,16 @@ class _Noise:
     """A row's stream of numbers in (0, 1)."""
 
     def __init__(self, seed: np.uint64):
-        self.seed = seed
+        self.seed, self.ready, self.at = seed, np.zeros(0), 0
 
     def take(self, n: int) -> np.ndarray:
-        with np.errstate(over="ignore"):
-            out = _uniform(self.seed + np.arange(1, n + 1, dtype=np.uint64) * MIX)
-            self.seed = self.seed + np.uint64(n + 1) * MIX
-        return out
+        if self.at + n > len(self.ready):
+            more = max(n, DRAWN)
+            with np.errstate(over="ignore"):
+                self.ready, self.at = _uniform(self.seed + np.arange(1, more + 1, dtype=np.uint64) * MIX), 0
+                self.seed = self.seed + np.uint64(more + 1) * MIX
+        self.at += n
+        return self.ready[self.at - n:self.at]
 
 
 class _Growing:
@@ -202,13 +207,15 @@ class Segmenter:
             used.append({t: taken})
             paths.append(path)
 
-    def _ids(self, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of the edges, unknown characters as bytes, and how many each edge has."""
+    def _ids(self, edges: np.ndarray) -> np.ndarray:
+        """Piece ids of the edges, unknown characters as bytes."""
         ids = self.piece[edges]
-        count = np.ones(len(ids), np.int64)
         other = np.flatnonzero(ids >= self.vocab.size)
-        if not len(other):
-            return ids, count
+        code = ids[other] - self.vocab.size
+        if code.max(initial=0) < 128:  # one byte each, such as line breaks
+            ids[other] = self.vocab.byte_ids[code]
+            return ids
+        count = np.ones(len(ids), np.int64)
         raw = {c: chr(c - self.vocab.size).encode("utf-8", "surrogatepass") for c in np.unique(ids[other]).tolist()}
         count[other] = [len(raw[c]) for c in ids[other].tolist()]
         out, first = np.repeat(ids, count), np.cumsum(count) - count
@@ -216,7 +223,7 @@ class Segmenter:
             at = first[other[ids[other] == c]]
             for i, byte in enumerate(value):
                 out[at + i] = self.vocab.byte_ids[byte]
-        return out, count
+        return out
 
     def rows(self, keys: np.ndarray, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
         """``(row, sample, ids, log_probability, log_inclusion)`` for non-empty texts; keys are hashes."""
@@ -248,7 +255,7 @@ class Segmenter:
                     log = float(self.log[path].sum(dtype=float))
                     inclusion = min(log - first_out, 700.0)
                     chance = float(np.log(-np.expm1(-np.exp(inclusion)))) if inclusion > -30 else inclusion
-                    yield i, k, self._ids(path)[0], log, chance
+                    yield i, k, self._ids(path), log, chance
         if self.firsts.size > KEPT_NODES:
             self._forget(*keep)
 
