@@ -111,7 +111,8 @@ class Lattices:
         """Weight of all paths from ``start`` to each node; ``depth`` orders the edges."""
         total = np.zeros((self.nodes, *weight.shape[1:]))
         total[start] = 1
-        order = np.argsort(depth * self.nodes + into, kind="stable")
+        order = np.argsort(into, kind="stable")
+        order = order[np.argsort(depth[order].astype(np.uint8), kind="stable")]
         into, source, weight, depth = into[order], source[order], weight[order], depth[order]
         bounds = np.searchsorted(depth, np.arange(1, (depth[-1] if len(depth) else 0) + 2))
         for a, b in zip(bounds[:-1], bounds[1:], strict=True):

@@ -110,7 +110,7 @@ class Segmenter:
         weight = self.weights[net.piece]
         after = net.backward(weight)
         share = weight * after[net.dst] / after[net.src]
-        order = np.argsort(net.src - share * 0.999)  # by node, the likeliest edge first
+        order = np.argsort(net.src - share * 0.999, kind="stable")  # by node, the likeliest edge first
         share, src, dst, piece = share[order], net.src[order], net.dst[order], net.piece[order]
         total = np.cumsum(share)
         new = np.flatnonzero(np.diff(src, prepend=-1))
@@ -129,10 +129,8 @@ class Segmenter:
         self.logs.add(np.log(share))
         self._show()
 
-    def _forget(self, words: int, nodes: int, edges: int) -> None:
-        while len(self.start) > words:
-            self.start.popitem()
-        self.firsts.size = nodes
+    def _forget(self, start: dict[str, int], nodes: int, edges: int) -> None:
+        self.start, self.firsts.size = start, nodes
         for a in (self.up_tos, self.tos, self.pieces, self.logs):
             a.size = edges
 
@@ -227,17 +225,16 @@ class Segmenter:
 
     def rows(self, keys: np.ndarray, texts: list[str]) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
         """``(row, sample, ids, log_probability, log_inclusion)`` for non-empty texts; keys are hashes."""
-        keep = len(self.start), self.firsts.size, self.tos.size
+        keep = self.start, self.firsts.size, self.tos.size
         words = [_units(t) for t in texts]
         count = np.fromiter(map(len, words), np.int64, len(words))
         units = list(chain.from_iterable(words))
-        nodes = list(map(self.start.get, units))
-        if None in nodes:
-            new = list(dict.fromkeys(u for u, n in zip(units, nodes, strict=True) if n is None))
-            for i in range(0, len(new), AT_ONCE):
-                self._learn(new[i:i + AT_ONCE])
-            nodes = list(map(self.start.get, units))
-        nodes = np.array(nodes)
+        new = [u for u in dict.fromkeys(units) if u not in self.start]
+        if new:
+            self.start = self.start.copy()
+        for i in range(0, len(new), AT_ONCE):
+            self._learn(new[i:i + AT_ONCE])
+        nodes = np.fromiter(map(self.start.__getitem__, units), np.int64, len(units))
         with np.errstate(over="ignore"):
             seeds = _mixed(keys.astype(np.uint64) ^ self.seed)
             own = np.repeat(seeds, count) + (np.arange(len(nodes)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
