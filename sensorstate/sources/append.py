@@ -16,7 +16,10 @@ The next free offset of each partition is kept in ``_offsets.json`` beside the
 data, so an append does not scan the log.  A ``_offsets.pending`` file is
 written before the data and renamed over ``_offsets.json`` after it; when a
 pending file is found (an append stopped half-way), the marks are recomputed
-from the log itself.
+from the log itself; a log without any committed data counts as empty.
+
+The first append also stores the number of partitions in ``_partitions.json``.
+Later appends must ask for the same number, or sensors would change partition.
 """
 
 from __future__ import annotations
@@ -40,13 +43,14 @@ def log_partition(key_col, partitions: int):
 
 MARKS = "_offsets.json"
 PENDING = "_offsets.pending"
+PARTITIONS = "_partitions.json"
 
 
 def scan_high_water_marks(spark, log_path: str) -> dict[int, int]:
     """Next free offset per partition, computed from the log's data (one small row per partition)."""
     if not fs.exists(spark, log_path):
         return {}
-    rows = (spark.read.parquet(log_path)
+    rows = (spark.read.schema("_partition int, _offset bigint").parquet(log_path)
             .groupBy("_partition")
             .agg((F.max("_offset") + 1).alias("_next"))
             .collect())
@@ -60,6 +64,14 @@ def high_water_marks(spark, log_path: str) -> dict[int, int]:
     return {int(k): int(v) for k, v in json.loads(fs.read_text(spark, f"{log_path}/{MARKS}")).items()}
 
 
+def _keep_partition_count(spark, log_path: str, partitions: int) -> None:
+    path = f"{log_path}/{PARTITIONS}"
+    if not fs.exists(spark, path):
+        fs.write_text(spark, path, json.dumps(partitions))
+    elif (stored := json.loads(fs.read_text(spark, path))) != partitions:
+        raise ValueError(f"log {log_path} has {stored} partitions, not {partitions}")
+
+
 def append_readings(
     readings: DataFrame,
     log_path: str,
@@ -85,6 +97,7 @@ def append_readings(
         raise ValueError(f"payload columns use reserved names: {bad}")
     if partitions < 1:
         raise ValueError("a log needs at least one partition")
+    _keep_partition_count(spark, log_path, partitions)
     staged = readings.select(
         log_partition(qcol(key_name), partitions).alias("_partition"),
         *[qcol(c).alias(f"__o{i}") for i, c in enumerate(order_by)],

@@ -24,8 +24,8 @@ def _split_file(spark: SparkSession, path: str) -> tuple[str, str | None]:
 
 
 def log_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
-    """The log's schema, resolved once from its files."""
-    return spark.read.format(_format(spark, fmt)).load(path).schema
+    """The log's schema, resolved once: the columns of all its files, older and newer."""
+    return spark.read.format(_format(spark, fmt)).option("mergeSchema", True).load(path).schema
 
 
 def read_log(

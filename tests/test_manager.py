@@ -55,12 +55,27 @@ def test_demo_scenario_add_lookup_remove_and_again(spark, workdir):
         (row,) = manager.latest_readings("DRONE_LOCATIONS", "drone814").collect()
         assert tuple(row) == ("drone814", 47.61, 122.33, 18.1)
         assert manager.latest_readings("drone_locations", "missing").count() == 0
+        assert manager.has_table("drone_locations")
         manager.remove_sensor_type("drone_locations")
-        assert manager.active_types() == []
+        assert manager.active_types() == [] and not manager.has_table("drone_locations")
     # The raw log is untouched by removals.
     assert spark.read.parquet(log).count() == 2
 
 
+def test_log_whose_older_files_lack_registered_fields(spark, workdir):
+    log = f"{workdir}/log"
+    old = spark.createDataFrame([("a", 1.0, 0), ("b", 2.0, 1)], "sensorID string, latitude double, seq bigint")
+    append_readings(old, log, "sensorID", ["seq"])
+    new = spark.createDataFrame([("a", 3.0, 4.0, 2)], "sensorID string, latitude double, longitude double, seq bigint")
+    append_readings(new, log, "sensorID", ["seq"])
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    source = LogSource(log, topic="drone_locations", order_by=("_partition", "_offset"))
+    # One log does not exist; the other type is kept all the same.
+    failed = manager.add_sensor_types({"broken": LogSource(f"{workdir}/none", topic="drone_locations"), "drones": source})
+    assert list(failed) == ["broken"] and manager.active_types() == ["drones"]
+    assert sorted(map(tuple, manager.table("drones").read().collect())) == [("a", 3.0, 4.0, None), ("b", 2.0, None, None)]
+
+
 def test_rejected_adds_change_nothing(spark, workdir):
     log = f"{workdir}/drone_log"
     drone_log(spark, log)

@@ -166,6 +166,20 @@ def test_fleet_summaries(spark, data_root):
     json.dumps([tuple(r) for r in summary.collect()])
 
 
+def test_first_append_can_be_retried_and_fixes_the_partition_count(spark, workdir):
+    from sensorstate import fs as files
+    from sensorstate.sources.append import PENDING
+
+    df = spark.createDataFrame([(f"s{i % 3}", i, float(i)) for i in range(6)], "sensorID string, seq int, v double")
+    log = f"{workdir}/log"
+    # What an append leaves that stops before it commits data.
+    files.write_text(spark, f"{log}/{PENDING}", '{"0": 6}')
+    append_readings(df, log, order_by=["seq"], partitions=1)
+    assert sorted(r._offset for r in read_appended_log(spark, log).collect()) == list(range(6))
+    with pytest.raises(ValueError, match="1 partitions, not 2"):
+        append_readings(df, log, order_by=["seq"], partitions=2)
+
+
 def test_append_after_a_broken_append_recounts_from_the_log(spark, workdir):
     from sensorstate import fs as files
     from sensorstate.sources.append import MARKS, PENDING, high_water_marks
