@@ -89,7 +89,8 @@ def dedupe_drone_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drone log with one row per (_partition, _offset), written partitioned by _partition."""
     out = new_work_dir(spark, "dedupe_drone_log")
     log = _drones(spark, data_dir)
-    write_log(dedupe_log(log), out)
+    # Ranges of positions keep each task's output in few log partitions.
+    write_log(dedupe_log(log.repartitionByRange("_partition", "_offset")), out)
     return spark.read.parquet(out).select(*log.columns)
 
 
