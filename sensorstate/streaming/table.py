@@ -201,10 +201,10 @@ class ChangeTable:
         ids = self.committed_batches()
         schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
         if not ids:
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).select("batch_id", *[qcol(c) for c in self.columns])
         paths = [f"{self.path}/{BATCH_PREFIX}{i}" for i in ids]
         df = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
-        return df.select(F.col("batch_id").cast("long").alias("batch_id"), *[qcol(f.name) for f in self.schema.fields])
+        return df.select(F.col("batch_id").cast("long").alias("batch_id"), *[qcol(c) for c in self.columns])
 
     def change_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """The change rows as an unbounded stream, for consumers that follow the table.
@@ -218,7 +218,7 @@ class ChangeTable:
         reader = self.spark.readStream.schema(schema).option("basePath", self.path)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        return reader.parquet(f"{self.path}/{BATCH_PREFIX}*")
+        return reader.parquet(f"{self.path}/{BATCH_PREFIX}*").select(*[qcol(c) for c in self.columns], "batch_id")
 
     def _read_upto(self, upto: int | None = None, allow_empty: bool = False) -> DataFrame | None:
         """The table as of batch ``upto`` (all batches when None): the newest base at or

@@ -229,6 +229,7 @@ def test_types_resume_from_their_checkpoints(spark, workdir):
     manager.resume_sensor_type("probes")
     manager.await_all()
     assert sorted(tuple(r) for r in manager.table("probes").read().collect()) == [("p1", 1.0, None), ("p2", None, 50.0)]
+    assert not [c for c in manager.table("probes").changes().columns if c.startswith("__")]
     assert sorted((r.partition, r.offset, r.reason) for r in manager.quarantine("probes").collect()) == [
         (0, 1, "bad_magic"), (1, 2, "null_value")]
 
