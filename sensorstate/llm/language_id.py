@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorstate.llm.lattice import SPACE, UNKNOWN, Vocabulary, cut, lattices
-from sensorstate.llm.shared import slices
+from sensorstate.llm.shared import slices, texts_in_small_batches
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -74,7 +74,7 @@ def train(labelled: DataFrame, vocab: Vocabulary, text: str = "text", lang: str
     What reaches the driver is one count for each language and piece.
     """
     rank = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    sample = (labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
+    sample = (texts_in_small_batches(labelled).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
               .where("text IS NOT NULL AND lang IS NOT NULL")
               .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= most_per_language)
               .select("lang", "text"))
@@ -177,4 +177,4 @@ def identify(texts: DataFrame, model: LanguageModel, text: str = "text", keep: t
                 score[known] = 1 / np.exp(logs[known] - logs[known].max(1, keepdims=True)).sum(1)
             yield got.assign(lang_pred=names[best], score=score)
 
-    return texts.select(*columns, F.col(text).alias("__text")).mapInPandas(run, schema)
+    return texts_in_small_batches(texts).select(*columns, F.col(text).alias("__text")).mapInPandas(run, schema)

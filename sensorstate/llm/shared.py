@@ -21,6 +21,22 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+# Whole texts that Spark sends to a Python worker at a time.
+TEXTS_AT_ONCE = 1_000
+
+
+def texts_in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, after a session that sends more rows at a time is set to ``TEXTS_AT_ONCE``.
+
+    Spark's default of 10,000 rows suits numbers.  As many whole texts take tens of MB in the
+    executor and again in each of its Python workers.
+    """
+    key, conf = "spark.sql.execution.arrow.maxRecordsPerBatch", texts.sparkSession.conf
+    if not 0 < int(conf.get(key)) <= TEXTS_AT_ONCE:
+        conf.set(key, str(TEXTS_AT_ONCE))
+    return texts
+
+
 def slices(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
     """Consecutive ``(start, stop)`` ranges whose sizes add up to about ``most`` at a time."""
     start, total, stop = 0, 0, 0

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorstate.llm.components import components
-from sensorstate.llm.shared import saved
+from sensorstate.llm.shared import saved, texts_in_small_batches
 from sensorstate.llm.words import encoded, shingle_hashes
 
 MOST_BITS = 3
@@ -57,7 +57,7 @@ def fingerprints(texts: DataFrame, shingle: int, text: str = "text", key: str =
             yield pd.DataFrame({"key": batch["key"], "fingerprint": [fingerprint(t, shingle) for t in batch["text"]]})
 
     kind = texts.select(key).schema[0].dataType.simpleString()
-    return (texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return (texts_in_small_batches(texts).select(F.col(key).alias("key"), F.col(text).alias("text"))
             .mapInPandas(run, f"key {kind}, fingerprint long"))
 
 
