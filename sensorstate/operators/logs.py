@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorstate.functions.names import qcol
+from sensorstate.operators.latest import LOG_PLACE, order_value, resolve_columns
 
 
 def dedupe_log(log: DataFrame, position: Sequence[str] = ("_partition", "_offset")) -> DataFrame:
@@ -106,3 +107,31 @@ def near_duplicate_ids(
     shared = (ids.groupBy("normal_id").agg(F.count(F.lit(1)).alias("variants"))
               .where(F.col("variants") > 1).select("normal_id"))
     return ids.join(shared, "normal_id", "left_semi").select("normal_id", "sensor_id", "records")
+
+
+def trimmed_log(log: DataFrame, key: str = "sensorID", partition: str = "_partition", offset: str = "_offset",
+                order_by: Sequence[str] = LOG_PLACE) -> DataFrame:
+    """The records that the latest table rests on: for each sensor and column, the newest with a value.
+
+    A sensor without any value keeps its newest record.  The log is joined by
+    position, so a sensor that sends much puts no more work on one task than others.
+    """
+    key_name, cols = resolve_columns(log.schema, key, order_by)
+    position = F.struct(order_value(order_by).alias("place"), qcol(partition).alias("p"), qcol(offset).alias("o"))
+    newest = (log.where(qcol(key_name).isNotNull()).groupBy(qcol(key_name))
+              .agg(F.max(position).alias("__any"), F.array(*[F.max(F.when(qcol(c).isNotNull(), position)) for c in cols]).alias("__all")))
+    kept = F.array_compact("__all")
+    needed = (newest.select(F.explode(F.when(F.size(kept) > 0, kept).otherwise(F.array("__any"))).alias("x"))
+              .select(F.col("x.p").alias(partition), F.col("x.o").alias(offset)).distinct())
+    return dedupe_log(log.join(needed, [partition, offset], "left_semi"), (partition, offset)).select(*[qcol(c) for c in log.columns])
+
+
+def split_sensors(readings: DataFrame, key: str = "sensorID", partition: str = "partition", offset: str = "offset",
+                  time: str = "timestamp") -> DataFrame:
+    """Sensors whose records lie in several log partitions: records and time range in each of them."""
+    parts = (readings.where(qcol(key).isNotNull()).groupBy(qcol(key), qcol(partition), qcol(offset))
+             .agg(F.min(qcol(time)).alias("t0"), F.max(qcol(time)).alias("t1"))
+             .groupBy(qcol(key), qcol(partition))
+             .agg(F.count(F.lit(1)).alias("records"), F.min("t0").alias("first_seen"), F.max("t1").alias("last_seen")))
+    return (parts.withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(qcol(key))))
+            .where(F.col("__n") > 1).drop("__n"))

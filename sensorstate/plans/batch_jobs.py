@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorstate.operators.latest import LOG_PLACE, latest_by_offset, project_readings
-from sensorstate.operators.logs import dedupe_log, near_duplicate_ids, partition_health, sensor_index, write_log
-from sensorstate.operators.timeline import changed_since, daily_changes, latest_as_of, latest_at_requests
+from sensorstate.operators.logs import (
+    dedupe_log,
+    near_duplicate_ids,
+    partition_health,
+    sensor_index,
+    split_sensors,
+    trimmed_log,
+    write_log,
+)
+from sensorstate.operators.timeline import changed_since, daily_changes, latest_as_of, latest_at_requests, state_history
 from sensorstate.plans.commands import active_types, answer_lookups, plan_type_commands
 from sensorstate.plans.fleet import (
     FLEET_TYPES,
@@ -25,8 +33,8 @@ from sensorstate.plans.fleet import (
 from sensorstate.session import ensure_checkpoint_dir, new_work_dir
 from sensorstate.sources.append import append_readings, read_appended_log
 from sensorstate.sources.registry import describe_type_columns as registry_columns
-from sensorstate.sources.registry import validate_schemas
-from sensorstate.sources.topics import decode_topic, valid_readings
+from sensorstate.sources.registry import SchemaRegistry, validate_schemas
+from sensorstate.sources.topics import decode_records, decode_topic, valid_readings
 from sensorstate.streaming.table import ChangeTable
 
 DRONE_COLUMNS = ["sensorID", "latitude", "longitude", "altitude", "battery_pct", "sent_at"]
@@ -69,6 +77,11 @@ def emit_changes_drone_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_changes(_drones(spark, data_dir))
 
 
+def drone_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each drone was in, and from when to when."""
+    return state_history(_drones(spark, data_dir))
+
+
 def lookup_as_of_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drone lookup request answered with the drone's state when it was made."""
     requests = read_table(spark, data_dir, "lookup_requests")
@@ -94,6 +107,27 @@ def dedupe_drone_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*log.columns)
 
 
+def trim_cold_chain_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cold_chain log cut down to the records its latest table rests on, as a log of its own."""
+    log = read_table(spark, data_dir, "cold_chain")
+    out = new_work_dir(spark, "trimmed_cold_chain")
+    write_log(trimmed_log(log), out)
+    return spark.read.schema(log.schema).parquet(out).select(*log.columns)
+
+
+def soil_probe_key_partitioning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Soil probes whose records lie in several partitions, though their key should keep them in one."""
+    columns = ["topic", "partition", "offset", "timestamp", "key", "value"]
+    records = (read_table(spark, data_dir, "topic_records").select(*columns)
+               .unionByName(read_table(spark, data_dir, "soil_probe_records").select(*columns)))
+    subjects = read_table(spark, data_dir, "schema_subjects")
+    later = read_table(spark, data_dir, "schema_updates").select(*subjects.columns)
+    writers = SchemaRegistry(subjects.unionByName(later)).writer_schemas("soil-probes-value")
+    reader = SchemaRegistry(subjects).latest("soil-probes-value")
+    decoded = decode_records(records.where(F.col("topic") == "soil-probes"), writers, reader.schema_json)
+    return split_sensors(valid_readings(decoded))
+
+
 def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (log, partition): rows, records, redeliveries, offset range and gaps, time range."""
     parts = [partition_health(read_table(spark, data_dir, name), name) for name in LOG_TOPICS]

@@ -39,7 +39,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def registry(spark: SparkSession, data_dir: str) -> SchemaRegistry:
-    return SchemaRegistry(read_table(spark, data_dir, "schema_subjects"))
+    return SchemaRegistry.load(spark, table_path(data_dir, "schema_subjects"))
 
 
 def source_for_topic(data_dir: str, topic: str, decode_partitions: int | None = None) -> LogSource | TopicSource:

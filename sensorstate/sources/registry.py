@@ -26,14 +26,24 @@ class RegisteredSchema:
 
 
 class SchemaRegistry:
-    """Read access to a registry table."""
+    """Read access to a registry table.
 
-    def __init__(self, subjects: DataFrame):
-        self.df = subjects
+    A registry loaded from a ``path`` is read anew each time, so versions that are
+    registered later are found.
+    """
+
+    def __init__(self, subjects: DataFrame, path: str | None = None):
+        self._subjects = subjects
+        self.path = path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SchemaRegistry":
-        return cls(spark.read.parquet(path))
+        return cls(spark.read.parquet(path), path)
+
+    @property
+    def df(self) -> DataFrame:
+        # A DataFrame keeps the list of files it was made with.
+        return self._subjects.sparkSession.read.parquet(self.path) if self.path else self._subjects
 
     def versions(self, subject: str) -> list[RegisteredSchema]:
         """All versions of one subject, oldest first."""

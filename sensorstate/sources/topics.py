@@ -100,6 +100,11 @@ def framing(value: Column, registered_ids) -> tuple[Column, Column, Column]:
     return schema_id, problem, body
 
 
+def written_with(value: Column, schema_ids) -> Column:
+    """Whether a value's frame names one of these schemas."""
+    return F.coalesce(framing(value, schema_ids)[1].isNull(), F.lit(False))
+
+
 def decode_records(
     records: DataFrame,
     writer_schemas: Mapping[int, str],

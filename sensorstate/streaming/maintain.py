@@ -10,13 +10,16 @@ batch that is run again after a crash overwrites its own folder.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorstate import fs
 from sensorstate.operators.latest import latest_by_offset
+from sensorstate.sources.topics import RECORD_COLUMNS, decode_records, written_with
 from sensorstate.streaming.table import ChangeTable
 
 
@@ -80,44 +83,69 @@ def maintain(
     return start_query(writer, trigger, query_name, checkpoint, state_partitions, readings.sparkSession)
 
 
+# In the quarantine folder: the batch from which on each schema id was known.
+KNOWN_SCHEMAS = "_known_schemas.json"
+
+
+def known_schemas(spark: SparkSession, quarantine: str) -> dict[int, int]:
+    """Schema ids that a type's batches knew, each with the first of those batches."""
+    path = f"{quarantine}/{KNOWN_SCHEMAS}"
+    found = json.loads(fs.read_text(spark, path)) if fs.exists(spark, path) else {}
+    return {int(schema_id): batch for schema_id, batch in found.items()}
+
+
 def maintain_with_quarantine(
     records: DataFrame,
+    writer_schemas: Callable[[], Mapping[int, str]],
+    reader_json: str,
     table: ChangeTable,
     quarantine: str,
     checkpoint: str,
     key: str,
     order_by: Sequence[str],
     payload: Sequence[str],
-    record_columns: Sequence[str],
     trigger: dict | None = None,
     query_name: str | None = None,
     compact_every: int | None = None,
 ) -> StreamingQuery:
-    """One query for decoded raw records: quarantine the bad ones, upsert the good ones.
+    """One query for raw records: decode them, quarantine the bad ones, upsert the good ones.
 
-    ``records`` is a streaming DataFrame of decoded records with a ``reason``
-    column (NULL when the record decoded).  Each micro-batch is decoded once:
+    ``records`` is a streaming DataFrame of raw records.  Each micro-batch asks
+    ``writer_schemas`` for the schemas registered by then and is decoded once:
     its undecodable records are written, with their bytes, to
     ``<quarantine>/batch_id=N``, and the newest values of its good records are
     merged into ``table``, which keeps the place of every value, so a late
     record never replaces a newer value and a replayed batch overwrites itself.
-    The table itself is the state, so the query keeps no state store.
+    Records set aside for an unknown schema are decoded again in the first batch
+    that knows it.  The table itself is the state, so the query keeps no state store.
     """
     if not table.has_places:
         raise ValueError("the table must keep places (latest_by_offset(..., with_places=True))")
+    spark = records.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        schemas, known = writer_schemas(), known_schemas(spark, quarantine)
+        # A batch that is run again after a failure takes up the same schemas again.
+        new = [i for i in schemas if known.get(i, batch_id) >= batch_id]
+        raw = batch.select(*RECORD_COLUMNS)
+        if new and known:
+            aside = spark.read.parquet(quarantine).where(
+                (F.col("batch_id") < batch_id) & (F.col("reason") == "unknown_schema") & written_with(F.col("value"), new))
+            raw = raw.unionByName(aside.select(*RECORD_COLUMNS))
+        decoded = decode_records(raw, schemas, reader_json).persist()
         try:
-            (batch.where(F.col("reason").isNotNull()).select(*record_columns, "reason")
+            (decoded.where(F.col("reason").isNotNull()).select(*RECORD_COLUMNS, "reason")
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={int(batch_id)}"))
-            good = batch.where(F.col("reason").isNull())
+            good = decoded.where(F.col("reason").isNull())
             table.merge(latest_by_offset(good, key, order_by, payload=payload, with_places=True), batch_id)
+            if new:
+                known |= dict.fromkeys(new, batch_id)
+                fs.write_text(spark, f"{quarantine}/{KNOWN_SCHEMAS}", json.dumps(known))
             if compact_every and (batch_id + 1) % compact_every == 0:
                 table.compact()
                 table.vacuum()
         finally:
-            batch.unpersist()
+            decoded.unpersist()
 
     writer = records.writeStream.foreachBatch(write_batch)
     return start_query(writer, trigger, query_name, checkpoint)

@@ -27,6 +27,8 @@ CASES = [
     (batch_jobs.merge_new_readings_drone, "drone_latest_table"),
     (batch_jobs.lookup_cold_chain_requests, "cold_chain_lookup_answers"),
     (batch_jobs.silent_drones, "silent_drones"),
+    (batch_jobs.drone_state_history, "drone_states"),
+    (batch_jobs.trim_cold_chain_log, "cold_chain_needed_records"),
 ]
 
 STREAM_CASES = [

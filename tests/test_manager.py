@@ -258,3 +258,50 @@ def test_avro_files_read_under_a_newer_registered_schema(spark, workdir):
         {"name": "battery_pct", "type": ["null", "double"], "default": None}]})
     rows = read_avro(spark, f"{workdir}/avro_v1", avro_schema=newer).collect()
     assert [tuple(r) for r in rows] == [("drone321", 37.83, None)]
+
+
+def test_new_schema_versions_are_taken_up_while_a_type_runs(spark, workdir):
+    columns = "schema_id int, subject string, version int, schema_json string"
+    schemas, path = f"{workdir}/registry", f"{workdir}/records"
+    spark.createDataFrame([(3, "probes-value", 1, PROBE_V1)], columns).write.parquet(schemas)
+    t0 = datetime(2026, 3, 1)
+    record = "topic string, partition int, offset bigint, timestamp timestamp_ntz, key binary, value binary"
+    # Made-up broker records; the second comes before its schema is registered.
+    rows = [("probes", 0, 0, t0, None, frame(3, encode(PROBE_V1, {"sensorID": "p1", "t": 1.0}))),
+            ("probes", 0, 1, t0, None, frame(4, encode(PROBE_V2, {"sensorID": "p2", "t": 2.0, "rh": 50.0}))),
+            ("probes", 0, 2, t0, None, frame(9, b""))]
+    spark.createDataFrame(rows, record).write.parquet(path)
+    manager = SensorTypeManager(spark, f"{workdir}/types", SchemaRegistry.load(spark, schemas))
+    (query,) = manager.add_sensor_type("probes", TopicSource(path, topic="probes"), trigger={"processingTime": "0 seconds"})
+    try:
+        query.processAllAvailable()
+        assert [tuple(r) for r in manager.table("probes").read().collect()] == [("p1", 1.0)]
+        assert sorted(r.offset for r in manager.quarantine("probes").collect()) == [1, 2]
+        spark.createDataFrame([(4, "probes-value", 2, PROBE_V2)], columns).write.mode("append").parquet(schemas)
+        query.processAllAvailable()
+        assert sorted(tuple(r) for r in manager.table("probes").read().collect()) == [("p1", 1.0), ("p2", 2.0)]
+        assert [(r.offset, r.reason) for r in manager.quarantine("probes").collect()] == [(2, "unknown_schema")]
+    finally:
+        query.stop()
+
+
+def test_kafka_options_reach_the_reader_and_are_not_stored(spark, workdir, monkeypatch):
+    from sensorstate.plans import manager as module
+
+    given = {"kafka.security.protocol": "SASL_SSL", "maxOffsetsPerTrigger": "1000"}
+    seen, folder = [], f"{workdir}/records"
+    record = "topic string, partition int, offset bigint, timestamp timestamp_ntz, key binary, value binary"
+    spark.createDataFrame([], record).write.parquet(folder)
+
+    def reader(session, topic, servers, **options):
+        seen.append(options)
+        return module.read_log(session, folder, streaming=True)
+
+    monkeypatch.setattr(module, "read_kafka", reader)
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    manager.add_sensor_type("probes", TopicSource("broker:9093", topic="probes", fmt="kafka", options=given))
+    manager.await_all()
+    manager.resume_sensor_type("probes", options=given)
+    manager.await_all()
+    assert seen == [given, given]
+    assert "options" not in manager.manifest("probes").source

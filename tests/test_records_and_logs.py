@@ -201,3 +201,12 @@ def test_append_after_a_broken_append_recounts_from_the_log(spark, workdir):
         per[r._partition].append(r._offset)
     assert all(sorted(v) == list(range(len(v))) for v in per.values())
     assert sum(len(v) for v in per.values()) == 12
+
+
+def test_sensors_in_several_partitions(spark):
+    from sensorstate.operators.logs import split_sensors
+
+    # Made-up readings: p1 moves from partition 0 to 1, and one record is delivered twice.
+    rows = [("p1", 0, 5, 10), ("p1", 0, 5, 10), ("p1", 0, 9, 30), ("p1", 1, 5, 40), ("p2", 1, 6, 50), ("p2", 1, 7, 60), (None, 0, 1, 1), (None, 1, 1, 1)]
+    found = split_sensors(spark.createDataFrame(rows, "sensorID string, partition int, offset bigint, timestamp bigint"))
+    assert sorted(map(tuple, found.collect())) == [("p1", 0, 2, 10, 30), ("p1", 1, 1, 40, 40)]
