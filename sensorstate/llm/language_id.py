@@ -73,11 +73,15 @@ def train(labelled: DataFrame, vocab: Vocabulary, text: str = "text", lang: str
     Rows without a text or language are left out.  The sample is fixed by the hash of ``key``.
     What reaches the driver is one count for each language and piece.
     """
-    rank = Window.partitionBy("lang").orderBy(F.xxhash64("key"), "key")
-    sample = (texts_in_small_batches(labelled).select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"))
-              .where("text IS NOT NULL AND lang IS NOT NULL")
-              .withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= most_per_language)
-              .select("lang", "text"))
+    rows = (texts_in_small_batches(labelled)
+            .select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key"), F.xxhash64(key).alias("hash"))
+            .where("text IS NOT NULL AND lang IS NOT NULL"))
+    # Hashes are spread evenly, so this share of a language's rows holds its smallest ones, and
+    # ranking them moves no other text.  There is one share for each language of the model.
+    enough = rows.groupBy("lang").agg((F.lit(1.2 * most_per_language + 200) / F.count("*")).alias("share"))
+    near = rows.join(F.broadcast(enough), "lang").where(F.col("hash") / 2.0**64 + 0.5 <= F.col("share"))
+    rank = Window.partitionBy("lang").orderBy("hash", "key")
+    sample = near.withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= most_per_language).select("lang", "text")
 
     sent = labelled.sparkSession.sparkContext.broadcast(vocab)
 
