@@ -25,22 +25,34 @@ def identified_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where(clear).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` and the column that tells its rows apart: ``doc_id``, or a new one if ids are missing or repeated."""
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs, "doc_id"
+    # Stored, so that a row has the same key each time it is read.
+    return saved_table(docs.withColumn("__row", F.monotonically_increasing_id())), "__row"
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, most_bits=3)
-    others = saved_table(groups.where("doc_id <> component_id").select("doc_id").distinct())
-    return joined_by_size(docs, others, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    """Keep one document, the one with the smallest key, of each group of near duplicates."""
+    rows, key = with_row_key(docs)
+    groups = simhash.near_duplicates(rows, shingle=3, most_bits=3, key=key)
+    others = saved_table(groups.where(F.col(key) != F.col("component_id")).select(key))
+    return joined_by_size(rows, others, key, "left_anti").select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave a passage that several documents share in the first of them only."""
-    return passages.without_passages(docs, passages.repeated_passages(docs))
+    rows, key = with_row_key(docs)
+    return passages.without_passages(rows, passages.repeated_passages(rows, key=key), key=key).select(*docs.columns)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaked = saved_table(decontaminate.leaks(docs, table(spark, data_dir, "benchmark")).select("doc_id").distinct())
-    return joined_by_size(docs, leaked, "doc_id", "left_anti")
+    rows, key = with_row_key(docs)
+    leaked = saved_table(decontaminate.leaks(rows, table(spark, data_dir, "benchmark"), key=key).select(key).distinct())
+    return joined_by_size(rows, leaked, key, "left_anti").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
