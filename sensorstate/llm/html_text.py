@@ -1,9 +1,8 @@
 """Main text of web pages, without what a site repeats around its articles.
 
 Every element of a page stands for a subtree of markup and text.  Spark counts, for each host,
-in how many different articles' pages a subtree occurs; subtrees that recur across many are the
-site's template and are deleted.  Elements that are never content (menus, forms, scripts and so
-on, by tag or by the words of their class, id or role) go too.
+in how many different articles' pages a subtree occurs; subtrees that recur across many are the site's template and are deleted.  Elements that are never content (menus, forms,
+scripts and so on, by tag or by their classes, id or role) go too, unless the article stands in them.
 
 The main text is that of ``article`` or ``main`` elements if a page has any, else of its body.
 Inside them a repeated paragraph is content; only containers can be template.
@@ -38,6 +37,9 @@ BLOCKS = CONTAINERS | NOT_CONTENT | frozenset(
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li".split())
 MAIN = frozenset(("article", "main"))
 WHOLE = MAIN | {"html", "body"}
+PARAGRAPHS = frozenset("p pre blockquote".split())
+# Elements whose own text can be the article of a page without article and main.
+HOLDERS = WHOLE | frozenset("div section td fieldset center form header footer aside".split())
 # Different articles of one host that a template's subtree stands beside.
 MANY = 5
 
@@ -51,6 +53,7 @@ class Element:
     inside: bool = False  # an article or main element stands above or here
     parts: list = field(default_factory=list)  # text pieces, None for a block's end, and elements
     value: int = 0  # a hash of the subtree
+    article: Element | None = None  # of a page's root: the element with most of the article's text
 
     def elements(self) -> Iterator[Element]:
         return (p for p in self.parts if isinstance(p, Element))
@@ -89,14 +92,63 @@ def parse(page: str) -> Element:
         if tag == "hr":
             stack[-1].parts.append(None)
             continue
-        words = {w for a in NAMED.findall(attributes) for w in re.split(r"[^a-z]+", "".join(a).lower())} if attributes else set()
+        # The first word of a name says what an element is: promo-box, but not has-sidebar.
+        words = {re.split(r"[^a-z]", n, maxsplit=1)[0] for a in NAMED.findall(attributes) for n in "".join(a).lower().split()} if attributes else set()
         dropped = tag in NOT_CONTENT or tag not in MAIN and tag != "body" and not words.isdisjoint(NOT_CONTENT_WORDS)
         element = Element(tag, dropped, stack[-1].inside or tag in MAIN)
         stack[-1].parts.append(element)
         stack.append(element)
+    _find_article(root)
     return root
 
 
+def _length(element: Element) -> int:
+    return sum(len(p.strip()) if isinstance(p, str) else _length(p) for p in element.parts if p is not None)
+
+
+def _fullest(top: Element, tags: frozenset[str]) -> list[Element]:
+    """The element of these tags with the most text, after all that it stands in; empty if none has text.
+
+    Text in dropped elements and in others of these tags doesn't count, text in paragraphs counts three times.
+    """
+    most, found, path = 0, [], []
+
+    def walk(element: Element, weight: int) -> int:
+        nonlocal most, found
+        path.append(element)
+        own = 0
+        for part in element.parts:
+            if isinstance(part, str):
+                own += weight * len(part.strip())
+            elif part is not None:
+                inner = walk(part, 3 if part.tag in PARAGRAPHS else weight)
+                if not part.dropped and part.tag not in tags:
+                    own += inner
+        if element.tag in tags and own > most:
+            most, found = own, path[:]
+        path.pop()
+        return own
+
+    walk(top, 1)
+    return found
+
+
+def _find_article(root: Element) -> None:
+    """Note which element holds most of the page's article, and drop none that the article stands in.
+
+    Comments and teasers can be article elements too, but the longest is the page's own.  On a page
+    without article and main, an element is kept if it also holds most of the page's text.
+    """
+    marked = _fullest(root, MAIN)
+    for e in marked:
+        e.dropped = False
+    body = _fullest(marked[-1] if marked else root, HOLDERS)
+    if not marked:
+        for e in body:
+            e.dropped = e.dropped and 2 * _length(e) <= _length(root)
+    root.article = (body or [root])[-1]
+
+
 def hashed(element: Element) -> int:
     """Set and return the hash of the subtree, from its tags and text."""
     state = xxhash.xxh64(element.tag.encode())
