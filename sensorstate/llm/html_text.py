@@ -1,7 +1,8 @@
 """Main text of web pages, without what a site repeats around its articles.
 
 Every element of a page stands for a subtree of markup and text.  Spark counts, for each host,
-in how many different articles' pages a subtree occurs; subtrees that recur across many are the site's template and are deleted.  Elements that are never content (menus, forms,
+in how many different articles' pages a subtree occurs; subtrees that recur across a good share
+of them are the site's template and are deleted.  Elements that are never content (menus, forms,
 scripts and so on, by tag or by their classes, id or role) go too, unless the article stands in them.
 
 The main text is that of ``article`` or ``main`` elements if a page has any, else of its body.
@@ -40,8 +41,8 @@ WHOLE = MAIN | {"html", "body"}
 PARAGRAPHS = frozenset("p pre blockquote".split())
 # Elements whose own text can be the article of a page without article and main.
 HOLDERS = WHOLE | frozenset("div section td fieldset center form header footer aside".split())
-# Different articles of one host that a template's subtree stands beside.
-MANY = 5
+# A template's subtree stands beside this share of a host's different articles, and beside so many at least.
+SHARE, MANY = 0.1, 5
 
 
 @dataclass
@@ -165,7 +166,7 @@ def _mains(element: Element) -> list[Element]:
 
 
 def subtrees(page: str | None) -> tuple[int, set[int]]:
-    """A hash of the page's article, and the hashes of the subtrees that could be template."""
+    """A hash of the page's article without its title or surroundings, and the hashes of the subtrees that could be template."""
     root = parse(page or "")
     hashed(root)
     out: set[int] = set()
@@ -178,7 +179,7 @@ def subtrees(page: str | None) -> tuple[int, set[int]]:
                 walk(e)
 
     walk(root)
-    return (_mains(root) or [root])[0].value, out
+    return root.article.value, out
 
 
 def _blocks(element: Element, template: frozenset[int], out: list[list[str]]) -> None:
@@ -209,18 +210,27 @@ def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
     return "\n\n".join(t for t in texts if t)
 
 
-def templates(pages: DataFrame, host: str, page: str = "html", many: int = MANY) -> DataFrame:
-    """``(host, template)``: for each host the subtrees that stand on pages of ``many`` different articles."""
+def templates(pages: DataFrame, host: str, page: str = "html", many: int = MANY, share: float = SHARE) -> DataFrame:
+    """``(host, template)``: for each host the subtrees that stand on pages of many different articles.
+
+    That is ``share`` of the host's articles and ``many`` at least, so a host's list doesn't grow with its pages.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(h, s, article) for h, p in zip(batch["host"], batch["page"], strict=True) for article, ss in [subtrees(p)] for s in ss]
-            yield pd.DataFrame(found, columns=["host", "subtree", "article"])
+            # The row without a subtree counts the host's articles.
+            found = [(h, s, article) for h, p in zip(batch["host"], batch["page"], strict=True)
+                     for article, ss in [subtrees(p)] for s in (None, *ss)]
+            yield pd.DataFrame({"host": [f[0] for f in found], "subtree": pd.array([f[1] for f in found], "Int64"),
+                                "article": [f[2] for f in found]})
 
     # Copies of one article count once.
-    return (pages.select(F.col(host).alias("host"), F.col(page).alias("page"))
-            .mapInPandas(run, "host string, subtree long, article long").distinct()
-            .groupBy("host", "subtree").count().where(F.col("count") >= many)
+    counts = saved_table(pages.select(F.col(host).alias("host"), F.col(page).alias("page"))
+                         .mapInPandas(run, "host string, subtree long, article long").distinct()
+                         .groupBy("host", "subtree").count().where((F.col("count") >= many) | F.col("subtree").isNull()))
+    articles = counts.where("subtree IS NULL").select("host", F.col("count").alias("articles"))
+    return (joined_by_size(counts.where("subtree IS NOT NULL"), articles, "host")
+            .where(F.col("count") >= share * F.col("articles"))
             .groupBy("host").agg(F.collect_list("subtree").alias("template")))
 
 
