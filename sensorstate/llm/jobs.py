@@ -93,10 +93,14 @@ HOST_RULES = [
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A verdict for every page's URL; pages labelled toxic or of low quality teach the mined rules."""
+    """A verdict for every page's URL; pages labelled toxic or of low quality teach the mined rules.
+
+    Labels belong to documents.  The number in a page's path is the id of the document it shows.
+    """
     pages, labels = table(spark, data_dir, "pages"), table(spark, data_dir, "labels")
     unwanted = (F.col("quality") == 0) | (F.col("toxic") == 1)
-    labelled = pages.join(labels, pages.page_id == labels.doc_id).select("url", F.coalesce(unwanted, F.lit(False)).alias("unwanted"))
+    shown = F.regexp_extract(url_rules.path("url"), r"^/[^/]+/(\d+)", 1).try_cast("long")
+    labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id").select("url", F.coalesce(unwanted, F.lit(False)).alias("unwanted"))
     return url_rules.verdicts(pages, HOST_RULES, url_rules.mine(labelled, "url", "unwanted"))
 
 

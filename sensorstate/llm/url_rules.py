@@ -1,7 +1,7 @@
 """URL filtering by fixed host rules and by association rules mined from labelled URLs.
 
-Spark's FP-growth finds token combinations that occur often among labelled URLs; those that
-make an unwanted page likely enough become rules.  A rule is indexed under its rarest token, so
+Spark's FP-growth finds token combinations that occur often among unwanted URLs; those that
+are rare enough among the others become rules.  A rule is indexed under its rarest token, so
 a URL is compared only with rules that share that token with it.
 """
 
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from sensorstate.llm.shared import joined_by_size, saved_table
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-UNWANTED = "unwanted page"  # no URL token holds a space
 
 
 @dataclass(frozen=True)
@@ -53,21 +52,26 @@ def ruled(host_column: str, path_column: str, rules: list[HostRule]) -> Column:
     return found if found is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def mine(labelled: DataFrame, url: str, unwanted: str, least_support: float = 0.002,
-         least_rows: int = 25, least_confidence: float = 0.6) -> DataFrame:
+def mine(labelled: DataFrame, url: str, unwanted: str, least_rows: int = 25, least_confidence: float = 0.6) -> DataFrame:
     """``(rule_tokens, confidence, rarest)``: token sets that make a page unwanted.
 
-    ``labelled`` holds URLs and a boolean.  At most one set in ``1 / least_support`` URLs' worth
-    of combinations is frequent, so the number of rules doesn't grow with the input.  A rule
-    rests on ``least_rows`` unwanted pages at least.
+    ``labelled`` holds URLs and a boolean.  A rule rests on ``least_rows`` unwanted pages, however
+    many URLs there are; its confidence is the share of unwanted ones among all URLs with its tokens.
     """
-    items = labelled.select(F.when(F.col(unwanted), F.array_append(tokens(url), F.lit(UNWANTED))).otherwise(tokens(url)).alias("items"))
-    support = min(1.0, max(least_support, least_rows / max(items.count(), 1)))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=least_confidence).fit(items)
-    rules = (model.associationRules.where(F.col("consequent")[0] == UNWANTED)
-             .select(F.col("antecedent").alias("rule_tokens"), "confidence").withColumn("token", F.explode("rule_tokens")))
-    single = model.freqItemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("token"), "freq")
-    return rules.join(single, "token").groupBy("rule_tokens", "confidence").agg(F.min_by("token", "freq").alias("rarest"))
+    items = saved_table(labelled.select(tokens(url).alias("items"), F.col(unwanted).alias("unwanted")))
+    bad = items.where("unwanted").select("items")
+    # Half a row less, so that rounding never asks for one more.
+    support = min(1.0, (least_rows - 0.5) / max(bad.count(), 1))
+    sets = saved_table(FPGrowth(itemsCol="items", minSupport=support).fit(bad).freqItemsets
+                       .where(F.col("freq") >= least_rows).select(F.sort_array("items").alias("rule_tokens"), "freq"))
+    each = items.select("items", F.explode("items").alias("token"))
+    single = each.groupBy("token").agg(F.count("*").alias("n"))
+    index = saved_table(sets.withColumn("token", F.explode("rule_tokens")).join(single, "token")
+                        .groupBy("rule_tokens", "freq").agg(F.min_by("token", F.struct("n", "token")).alias("token")))
+    held = (joined_by_size(each, index, "token").where(F.size(F.array_except("rule_tokens", "items")) == 0)
+            .groupBy("rule_tokens", "freq", F.col("token").alias("rarest")).agg(F.count("*").alias("n")))
+    return (held.withColumn("confidence", F.col("freq") / F.col("n")).where(F.col("confidence") >= least_confidence)
+            .select("rule_tokens", "confidence", "rarest"))
 
 
 def verdicts(urls: DataFrame, rules: list[HostRule], mined: DataFrame, url: str = "url", key: str = "page_id") -> DataFrame:
