@@ -5,9 +5,9 @@ All steps are DataFrame expressions.
 1. Five-word shingles of the documents are looked up among those of the benchmark.  Where one
    occurs, it says where the item would start: a window of the item's length there is a
    candidate.  A window that shares no shingle with an item has similarity 0 to it.
-2. Each window and each item gets a 64-bit SimHash.  The fingerprint is cut into one block
-   more than the radius has bits, so two fingerprints within the radius agree in at least one
-   block; windows meet items of their length there and the distance is checked.
+2. Each window and each item gets a 64-bit SimHash.  Windows meet all items of their length and
+   the distance is checked.  Blocks that two fingerprints within so wide a radius must share
+   have three bits, and would let each pair meet more than once.
 3. The exact weighted Jaccard similarity of the two shingle collections decides, a shingle
    weighing as much as the times it occurs.
 
@@ -24,9 +24,8 @@ from sensorstate.llm.shared import joined_by_size, saved_table
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-# Similarity 0.8 puts about 10 of 64 bits apart, and over 15 in one case of thirty.
-RADIUS = 15
-BLOCK_BITS = 64 // (RADIUS + 1)
+# Similarity 0.8 puts about 9 of 64 bits apart, and over 20 in fewer than one case of a thousand.
+RADIUS = 20
 
 
 def word_hashes(text: str) -> Column:
@@ -50,12 +49,6 @@ def simhash(hashes: str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), bit)
 
 
-def blocks(fingerprint: str) -> Column:
-    """One key for each block of a fingerprint."""
-    return F.array(*(F.shiftrightunsigned(fingerprint, i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1))
-                     + (i << BLOCK_BITS) for i in range(RADIUS + 1)))
-
-
 def similarity(x: str, y: str) -> Column:
     """Weighted Jaccard similarity of two array columns of shingle hashes."""
     def times(hashes: str, h: Column) -> Column:
@@ -89,12 +82,10 @@ def leaks(texts: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
                w["first_word"].alias("first_word"), w["n_words"].alias("n_words"),
                F.slice("all_words", w["first_word"] + 1, w["n_words"]).alias("words")))).alias("w"))
            .select("key", "w.*").select("key", "first_word", "n_words", shingles("words").alias("shingles")))
-    keyed = _fingerprinted(cut.where(F.size("shingles") > 0)).withColumn("block", F.explode(blocks("fingerprint")))
-    item_blocks = saved_table(items.select(
-        "item", "n_words", F.col("shingles").alias("item_shingles"), F.col("fingerprint").alias("item_fingerprint"),
-        F.explode(blocks("fingerprint")).alias("block")))
+    printed = _fingerprinted(cut.where(F.size("shingles") > 0))
+    named = items.withColumnsRenamed({"shingles": "item_shingles", "fingerprint": "item_fingerprint"})
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
-    found = (joined_by_size(keyed, item_blocks, ["block", "n_words"]).where(near)
+    found = (joined_by_size(printed, named, "n_words").where(near)
              .withColumn("similarity", similarity("shingles", "item_shingles"))
              .where(F.col("similarity") >= LEAST_SIMILARITY))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("at"), "n_words")).alias("best")
