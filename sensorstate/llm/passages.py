@@ -110,9 +110,8 @@ def paragraphs(texts: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
             .mapInArrow(run, f"key {kind}, first long, last long, content long, bands array<long>"))
 
 
-def _similar(texts: DataFrame, found: DataFrame, pairs: DataFrame, text: str, key: str) -> DataFrame:
-    """Those of ``pairs (a, b)`` of contents whose shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
+def _shingle_sets(texts: DataFrame, found: DataFrame, wanted: DataFrame, text: str, key: str) -> DataFrame:
+    """``(content, shingles)`` of each wanted content."""
     place = (found.join(wanted, "content").groupBy("content").agg(F.min(F.struct("key", "first", "last")).alias("at"))
              .select("content", "at.*"))
     places = saved_table(place.groupBy("key").agg(F.collect_list(F.struct("content", "first", "last")).alias("at")))
@@ -124,12 +123,31 @@ def _similar(texts: DataFrame, found: DataFrame, pairs: DataFrame, text: str, ke
             yield pd.DataFrame(rows, columns=["content", "shingles"])
 
     own = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    sets = saved_table(joined_by_size(own, places, "key").select("text", "at")
+    return saved_table(joined_by_size(own, places, "key").select("text", "at")
                        .mapInPandas(run, "content long, shingles array<long>").dropDuplicates(["content"]))
-    both = (pairs.join(sets.withColumnsRenamed({"content": "a", "shingles": "x"}), "a")
-            .join(sets.withColumnsRenamed({"content": "b", "shingles": "y"}), "b"))
+
+
+def _linked(texts: DataFrame, found: DataFrame, text: str, key: str) -> DataFrame:
+    """Components of the contents in ``found (key, first, last, content, band, pivot)`` that are similar enough.
+
+    First all contents of a band are compared with its pivot, which links most of them.  Those that
+    this leaves in different components are then compared with each other.
+    """
+    mixed = found.where("content <> pivot").select("band", "pivot").distinct()
+    members = saved_table(found.select("band", "content").distinct().join(mixed, "band"))
+    sets = _shingle_sets(texts, found, members.select("content").distinct(), text, key)
     alike = F.size(F.array_intersect("x", "y")) >= LEAST_SIMILARITY * F.size(F.array_union("x", "y"))
-    return both.where(alike).select("a", "b")
+    first = (members.where("content <> pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
+             .join(sets.withColumnsRenamed({"content": "a", "shingles": "x"}), "a")
+             .join(sets.withColumnsRenamed({"content": "b", "shingles": "y"}), "b").where(alike).select("a", "b"))
+    linked = saved_table(components(first))
+    labelled = saved_table(members.join(linked, F.col("content") == F.col("node"), "left")
+                           .select("band", "content", F.coalesce("component", "content").alias("label")))
+    apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
+    named = saved_table(labelled.join(apart, "band").join(sets, "content").select("band", "label", "shingles"))
+    rest = (named.withColumnsRenamed({"label": "a", "shingles": "x"})
+            .join(named.withColumnsRenamed({"label": "b", "shingles": "y"}), "band").where((F.col("a") < F.col("b")) & alike).select("a", "b"))
+    return components(rest.union(linked.select("node", "component")))
 
 
 def repeated_passages(texts: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -141,9 +159,8 @@ def repeated_passages(texts: DataFrame, text: str = "text", key: str = "doc_id")
     banded = cut.select("key", "first", "last", "content", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.min("content").alias("pivot"), F.min("key").alias("low"), F.max("key").alias("high"))
               .where("low <> high").select("band", "pivot"))
-    found = saved_table(banded.join(shared, "band").select("key", "first", "last", "content", "pivot"))
-    pairs = found.where("content <> pivot").select(F.col("content").alias("a"), F.col("pivot").alias("b")).distinct()
-    linked = components(_similar(texts, found, saved_table(pairs), text, key))
+    found = saved_table(banded.join(shared, "band").select("key", "first", "last", "content", "band", "pivot"))
+    linked = _linked(texts, found, text, key)
     named = (found.select("key", "first", "last", "content").distinct()
              .join(linked, F.col("content") == F.col("node"), "left")
              .select("key", "first", "last", F.coalesce("component", "content").alias("component")))
