@@ -8,13 +8,16 @@ the same paragraphs wherever it stands.
 * Each paragraph has a few bands of MinHash values.  Paragraphs of different documents that
   meet in a band collide; if their shingle sets differ, their exact Jaccard similarity decides.
 * Colliding paragraphs form components.  Each component stays in its first document and
-  leaves the others.  Removed paragraphs that lie close together count as one passage.
+  leaves the others.
+* From both ends of the removed paragraphs, the words of the text are compared with those of the
+  document that keeps them, and go too as far as they are alike.  All else stays.
 
 Null and short texts have no paragraphs.  Repeats within one document are left alone.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,8 +38,11 @@ REACH = 5
 # Of 16 shingles in a paragraph, at most one can differ at similarity 0.8: two sets that share
 # 15 of 17.  Two bands of two rows find 95 % of such pairs, and equal paragraphs always.
 BANDS, ROWS = 2, 2
-# Removed paragraphs with fewer words than this between them are one passage.
-GAP_WORDS = 12
+# Bytes on either side of matched paragraphs that are compared with the keeper's text.  Wherever
+# thirty words in a row are the same there is another match, so this bridges many changed words.
+CONTEXT = 1024
+# Up to three changed, added or missing words are bridged if as many words as a shingle has follow alike.
+EDITS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=sum)
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -164,22 +170,85 @@ def repeated_passages(texts: DataFrame, text: str = "text", key: str = "doc_id")
     named = (found.select("key", "first", "last", "content").distinct()
              .join(linked, F.col("content") == F.col("node"), "left")
              .select("key", "first", "last", F.coalesce("component", "content").alias("component")))
-    keeper = named.groupBy("component").agg(F.min("key").alias("kept_in"))
-    repeated = named.join(keeper, "component").where("key > kept_in")
-    kind = repeated.select("key").schema[0].dataType.simpleString()
-    spans = repeated.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last", "kept_in"))).alias("spans"))
-    # The longest gap between two paragraphs of one passage, in bytes: its words average under 8 each.
-    joined = F.aggregate("spans", F.expr(f"cast(array() as array<struct<first:bigint,last:bigint,kept_in:{kind}>>)"), _joined)
-    return spans.select("key", F.explode(joined).alias("p")).select(F.col("key").alias(key), "p.*")
-
-
-def _joined(done: F.Column, span: F.Column) -> F.Column:
-    """``done`` with ``span``, merged into the last entry if it is close to it."""
-    end = F.element_at(done, -1)
-    close = (F.size(done) > 0) & (span["first"] - end["last"] <= GAP_WORDS * 8)
-    merged = F.struct(end["first"].alias("first"), F.greatest(end["last"], span["last"]).alias("last"),
-                      F.least(end["kept_in"], span["kept_in"]).alias("kept_in"))
-    return F.when(close, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(merged))).otherwise(F.concat(done, F.array(span)))
+    keeper = named.groupBy("component").agg(F.min(F.struct("key", "first", "last")).alias("kept"))
+    at = lambda end: F.struct(F.col("kept.key").alias("key"), F.col(f"kept.{end}").alias("at"))
+    repeated = named.join(keeper, "component").where("key > kept.key").select(
+        "key", "first", "last", at("first").alias("before"), at("last").alias("after"))
+    whole = _merged(_extended(texts, saved_table(_merged(repeated)), text, key))
+    return whole.select(F.col("key").alias(key), "first", "last", F.col("before.key").alias("kept_in"))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """``spans (key, first, last, before, after)`` with those that overlap, or have only white space between, as one."""
+    kind = spans.select(F.struct("first", "last", "before", "after").alias("s")).schema[0].dataType.simpleString()
+
+    def add(done: F.Column, span: F.Column) -> F.Column:
+        end = F.element_at(done, -1)
+        # A word between them would take three bytes with its white space.
+        close = (F.size(done) > 0) & (span["first"] - end["last"] <= 2)
+        later = span["last"] > end["last"]
+        both = F.struct(end["first"].alias("first"), F.greatest(end["last"], span["last"]).alias("last"), end["before"].alias("before"),
+                        F.when(later, span["after"]).otherwise(end["after"]).alias("after"))
+        return F.when(close, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(both))).otherwise(F.concat(done, F.array(span)))
+
+    lists = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "last", "before", "after"))).alias("spans"))
+    return lists.select("key", F.explode(F.aggregate("spans", F.expr(f"cast(array() as array<{kind}>)"), add)).alias("s")).select("key", "s.*")
+
+
+def _alike(own: bytes, kept: bytes, forward: bool) -> int:
+    """How many bytes of ``own``, from its start or back from its end, are alike in ``kept``."""
+    spans = [m.span() for m in re.finditer(rb"\S+", own)]
+    x, y = own.lower().split(), kept.lower().split()
+    if not forward:
+        spans, x, y = spans[::-1], x[::-1], y[::-1]
+    i = j = done = 0
+    while True:
+        while i < len(x) and j < len(y) and x[i] == y[j]:
+            i, j = i + 1, j + 1
+            done = i
+        step = next(((a, b) for a, b in EDITS if len(x) >= i + a + SHINGLE and x[i + a:i + a + SHINGLE] == y[j + b:j + b + SHINGLE]), None)
+        if step is None:
+            break
+        i, j = i + step[0], j + step[1]
+    return 0 if not done else spans[done - 1][1] if forward else len(own) - spans[done - 1][0]
+
+
+def _context(raw: bytes, at: int, forward: bool) -> bytes:
+    """The whole words within CONTEXT bytes after or before a word's end or start."""
+    if forward:
+        near = raw[at:at + CONTEXT]
+        return near if at + CONTEXT >= len(raw) else re.sub(rb"\S+\Z", b"", near)
+    near = raw[max(at - CONTEXT, 0):at]
+    return near if at <= CONTEXT else re.sub(rb"\A\S+", b"", near)
+
+
+def _extended(texts: DataFrame, spans: DataFrame, text: str, key: str) -> DataFrame:
+    """``spans``, each with the words around it that are alike in the text that keeps it."""
+    ends = [("own_before", "key", "first", False), ("own_after", "key", "last", True),
+            ("kept_before", "before.key", "before.at", False), ("kept_after", "after.key", "after.at", True)]
+    asked = spans.select("*", F.explode(F.array(*(F.struct(
+        F.lit(role).alias("role"), F.col(doc).alias("doc"), F.col(at).alias("at"), F.lit(forward).alias("forward"))
+        for role, doc, at, forward in ends))).alias("e")).select(*spans.columns, "e.*")
+    places = saved_table(asked.select("doc", "at", "forward").distinct().groupBy("doc").agg(F.collect_list(F.struct("at", "forward")).alias("ats")))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(doc, a["at"], a["forward"], _context(raw, a["at"], a["forward"]))
+                    for doc, t, ats in zip(batch["doc"], batch["text"], batch["ats"], strict=True) for raw in [encoded(t)] for a in ats]
+            yield pd.DataFrame(rows, columns=["doc", "at", "forward", "context"])
+
+    @F.pandas_udf("long")
+    def alike(own: pd.Series, kept: pd.Series, forward: pd.Series) -> pd.Series:
+        return pd.Series([_alike(*v) for v in zip(own, kept, forward, strict=True)], dtype="int64")
+
+    kind = spans.schema["key"].dataType.simpleString()
+    own = texts.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    contexts = saved_table(joined_by_size(own, places, "doc").select("doc", "text", "ats")
+                           .mapInPandas(run, f"doc {kind}, at long, forward boolean, context binary"))
+    rows = (asked.join(contexts, ["doc", "at", "forward"]).groupBy(*spans.columns)
+            .agg(*(F.max(F.when(F.col("role") == role, F.col("context"))).alias(role) for role, *_ in ends)))
+    return rows.select("key", (F.col("first") - alike("own_before", "kept_before", F.lit(False))).alias("first"),
+                       (F.col("last") + alike("own_after", "kept_after", F.lit(True))).alias("last"), "before", "after")
 
 
 def without_passages(texts: DataFrame, passages: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
