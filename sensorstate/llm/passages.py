@@ -150,9 +150,17 @@ def _linked(texts: DataFrame, found: DataFrame, text: str, key: str) -> DataFram
     labelled = saved_table(members.join(linked, F.col("content") == F.col("node"), "left")
                            .select("band", "content", F.coalesce("component", "content").alias("label")))
     apart = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("band")
-    named = saved_table(labelled.join(apart, "band").join(sets, "content").select("band", "label", "shingles"))
-    rest = (named.withColumnsRenamed({"label": "a", "shingles": "x"})
-            .join(named.withColumnsRenamed({"label": "b", "shingles": "y"}), "band").where((F.col("a") < F.col("b")) & alike).select("a", "b"))
+    named = saved_table(labelled.join(apart, "band").select("content", "label").distinct().join(sets, "content").select(
+        "content", "label", F.array_distinct("shingles").alias("shingles")))
+    # Sets so similar share one of their few rarest shingles, so variants of a template seldom meet.
+    each = named.select("content", F.explode("shingles").alias("shingle"))
+    ranked = (each.join(each.groupBy("shingle").agg(F.count("*").alias("n")), "shingle").groupBy("content")
+              .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("r")))
+    few = (F.floor((1 - LEAST_SIMILARITY) * F.size("r") + 1e-9) + 1).cast("int")
+    rare = saved_table(ranked.select("content", F.explode(F.slice("r", 1, few)).alias("r")).where("r.n > 1")
+                       .select("content", "r.shingle").join(named, "content").select("shingle", "label", "shingles"))
+    rest = (rare.withColumnsRenamed({"label": "a", "shingles": "x"})
+            .join(rare.withColumnsRenamed({"label": "b", "shingles": "y"}), "shingle").where((F.col("a") < F.col("b")) & alike).select("a", "b"))
     return components(rest.union(linked.select("node", "component")))
 
 
