@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorstate.llm import (
+    credentials,
     decontaminate,
     html_text,
+    importance,
     language_id,
     passages,
     quality,
     segmentation,
     sharding,
     simhash,
+    token_alignment,
     url_rules,
     warc,
 )
@@ -121,3 +124,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = counts.withColumns({"base_failed": failed, "rule": quality.matched(rules)})
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                          (~F.col("base_failed") & F.col("rule").isNull()).alias("kept"), "rule")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document: fixed forms, and values after a credential's name that are hard to guess."""
+    return credentials.scanned(table(spark, data_dir, "documents"), credentials.ranked_words(pieces()))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark, with every document's weight."""
+    return importance.resampled(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model cover every document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    tokens = token_alignment.byte_level_tokens(os.path.join(folder, "byte_bpe_50k.json"))
+    return token_alignment.aligned(table(spark, data_dir, "documents"), tokens, model)
