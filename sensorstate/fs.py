@@ -7,11 +7,14 @@ always read and written by Spark jobs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
-# Written into every folder this library creates, so that it only ever deletes
-# folders that carry it.
+# Written into every folder this library creates, with the run that made it: only
+# folders of the same run are ever deleted.
 OWNER_MARKER = "_sensorstate_owned"
+RUN = uuid.uuid4().hex
 
 
 def _jvm(spark: SparkSession):
@@ -57,7 +60,7 @@ def mkdirs(spark: SparkSession, path: str, owned: bool = True) -> None:
     fs, p = _fs_path(spark, path)
     fs.mkdirs(p)
     if owned:
-        write_text(spark, f"{path}/{OWNER_MARKER}", "")
+        write_text(spark, f"{path}/{OWNER_MARKER}", RUN)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -86,21 +89,34 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def made_here(spark: SparkSession, path: str) -> bool:
+    """Whether this run created the folder."""
+    marker = f"{path}/{OWNER_MARKER}"
+    return exists(spark, marker) and read_text(spark, marker) == RUN
+
+
 def delete_owned(spark: SparkSession, path: str, owner: str | None = None) -> bool:
-    """Delete a folder this library created.
+    """Delete a folder that this run created.
 
-    The folder, or the enclosing ``owner`` folder, must hold the owner marker.
-    Returns False when the folder is already gone; raises for a folder without
-    the marker, which this library never deletes.
+    The folder, or the enclosing ``owner`` folder, must hold this run's owner marker.
+    Returns False when the folder is already gone; raises for any other folder,
+    which is never deleted.
     """
     fs, p = _fs_path(spark, path)
     if not fs.exists(p):
         return False
-    if not exists(spark, f"{owner or path}/{OWNER_MARKER}"):
-        raise PermissionError(f"refusing to delete {path}: not created by this library")
+    if not made_here(spark, owner or path):
+        raise PermissionError(f"refusing to delete {path}: not created by this run")
     return bool(fs.delete(p, True))
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name, in one step; the new name must be free."""
+    fs, p = _fs_path(spark, source)
+    if exists(spark, target) or not fs.rename(p, _jvm(spark).org.apache.hadoop.fs.Path(target)):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def delete_file(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_path(spark, path)
     return bool(fs.delete(p, False)) if fs.exists(p) else False

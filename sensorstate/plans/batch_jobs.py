@@ -6,6 +6,8 @@ as moments in time have defaults and can be passed by keyword.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,32 @@ def lookup_as_of_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("request_id", *DRONE_COLUMNS)
 
 
+def lookup_requests_at_request_time_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup request on an active type answered with the sensor's state when it was made.
+
+    The state stands in the struct column of the type's topic; the other structs are NULL.
+    """
+    requests = read_table(spark, data_dir, "lookup_requests")
+    logs = {topic: readings(spark, data_dir, topic) for topic in FLEET_TYPES}
+    places = {"_partition", "_offset", "partition", "offset", "timestamp", "appended_at"}
+    columns = {topic: sorted((c for c in df.columns if c not in places), key=lambda c: c.lower() != "sensorid")
+               for topic, (df, _) in logs.items()}
+    types = {topic: df.select(*cols).schema for (topic, (df, _)), cols in zip(logs.items(), columns.values(), strict=True)}
+
+    def answers(name: str | None, norm_name: str | None, topic: str) -> DataFrame:
+        df, place = logs[topic]
+        key, *payload = columns[topic]
+        found = latest_at_requests(df, requests.where(F.lower("sensor_type") == norm_name), key, place, time=place[0], payload=payload)
+        states = [F.struct(*columns[t]) if t == topic else F.lit(None).cast(types[t]) for t in logs]
+        return found.select("request_id", F.lit(name).alias("sensor_type"),
+                            *[s.alias(t.replace("-", "_")) for s, t in zip(states, logs, strict=True)])
+
+    # One row for each active type; with none, no request has an answer.
+    active = [(r.sensor_type, r.norm_name, r.topic) for r in _active(spark, data_dir).collect() if r.topic in logs]
+    parts = [answers(*a) for a in active or [(None, None, "drone_locations")]]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def project_cold_chain_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cold_chain log in the type's column order: key, payload, then the order columns."""
     return project_readings(read_table(spark, data_dir, "cold_chain"), "sensorID", LOG_PLACE)

@@ -12,11 +12,11 @@ log partition spreads over many tasks); each task numbers its run locally, and
 a small table of run lengths per (task, log partition) gives every run its
 starting offset.
 
-The next free offset of each partition is kept in ``_offsets.json`` beside the
-data, so an append does not scan the log.  A ``_offsets.pending`` file is
-written before the data and renamed over ``_offsets.json`` after it; when a
-pending file is found (an append stopped half-way), the marks are recomputed
-from the log itself; a log without any committed data counts as empty.
+An append takes effect once and whole.  Its files are written to a hidden folder,
+which then gets its final name ``append=<number>-<name>`` in one step; the next free
+offset of each partition lies in that folder, so an append does not scan the log.
+Whatever stops an append before that step leaves nothing a reader could see, and an
+append that is tried again under the same name after it changes nothing.
 
 The first append also stores the number of partitions in ``_partitions.json``.
 Later appends must ask for the same number, or sensors would change partition.
@@ -24,8 +24,10 @@ Later appends must ask for the same number, or sensors would change partition.
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,27 +43,64 @@ def log_partition(key_col, partitions: int):
     return F.pmod(F.xxhash64(key_col), F.lit(partitions)).cast("int")
 
 
-MARKS = "_offsets.json"
-PENDING = "_offsets.pending"
+APPEND_PREFIX = "append="
+# In an append's folder: what the writer noted, such as the next free offsets.
+NOTES = "_notes.json"
 PARTITIONS = "_partitions.json"
 
 
-def scan_high_water_marks(spark, log_path: str) -> dict[int, int]:
-    """Next free offset per partition, computed from the log's data (one small row per partition)."""
-    if not fs.exists(spark, log_path):
-        return {}
-    rows = (spark.read.schema("_partition int, _offset bigint").parquet(log_path)
-            .groupBy("_partition")
-            .agg((F.max("_offset") + 1).alias("_next"))
-            .collect())
-    return {int(r["_partition"]): int(r["_next"]) for r in rows}
+def committed_appends(spark, log_path: str) -> list[str]:
+    """Folder names of the appends that took effect, in order."""
+    return sorted(n for n in fs.list_dirs(spark, log_path) if n.startswith(APPEND_PREFIX))
+
+
+def append_once(
+    rows: DataFrame,
+    log_path: str,
+    name: str | None = None,
+    partition_by: Sequence[str] = (),
+    notes: dict | None = None,
+    audit: Callable[[DataFrame], None] | None = None,
+) -> bool:
+    """Append ``rows`` to the table at ``log_path`` as a whole; returns whether they were appended now.
+
+    An append whose ``name`` has already taken effect is left out, so a writer that does not
+    know whether its last try succeeded can repeat it.  ``audit`` gets the rows as they were
+    stored; if it raises, readers never see them.  One writer at a time is assumed.
+    """
+    spark = rows.sparkSession
+    tag = hashlib.sha1((name or uuid.uuid4().hex).encode("utf-8")).hexdigest()
+    done = committed_appends(spark, log_path)
+    if any(n.endswith(f"-{tag}") for n in done):
+        return False
+    number = int(done[-1][len(APPEND_PREFIX):].split("-")[0]) + 1 if done else 0
+    hidden = f"{log_path}/_writing/{uuid.uuid4().hex}"
+    fs.mkdirs(spark, hidden)
+    try:
+        rows.write.mode("append").partitionBy(*partition_by).parquet(hidden)
+        if audit:
+            audit(spark.read.schema(rows.schema).parquet(hidden))
+        fs.write_text(spark, f"{hidden}/{NOTES}", json.dumps({"name": name, **(notes or {})}))
+        fs.rename(spark, hidden, f"{log_path}/{APPEND_PREFIX}{number:012d}-{tag}")
+    except BaseException:
+        if fs.exists(spark, hidden):
+            fs.delete_owned(spark, hidden)
+        raise
+    return True
+
+
+def read_appended(spark, log_path: str) -> DataFrame:
+    """All rows whose append took effect."""
+    return spark.read.parquet(log_path).drop(APPEND_PREFIX[:-1])
 
 
 def high_water_marks(spark, log_path: str) -> dict[int, int]:
-    """Next free offset per partition: from the marks file, or from the data after a broken append."""
-    if fs.exists(spark, f"{log_path}/{PENDING}") or not fs.exists(spark, f"{log_path}/{MARKS}"):
-        return scan_high_water_marks(spark, log_path)
-    return {int(k): int(v) for k, v in json.loads(fs.read_text(spark, f"{log_path}/{MARKS}")).items()}
+    """Next free offset per partition, as the last append noted it."""
+    done = committed_appends(spark, log_path)
+    if not done:
+        return {}
+    notes = json.loads(fs.read_text(spark, f"{log_path}/{done[-1]}/{NOTES}"))
+    return {int(k): int(v) for k, v in notes["next_offsets"].items()}
 
 
 def _keep_partition_count(spark, log_path: str, partitions: int) -> None:
@@ -79,13 +118,15 @@ def append_readings(
     order_by: Sequence[str] = ("timestamp", "partition", "offset"),
     partitions: int = 4,
     payload: Sequence[str] | None = None,
-) -> None:
-    """Append ``readings`` to the log at ``log_path``.
+    name: str | None = None,
+) -> bool:
+    """Append ``readings`` to the log at ``log_path``; returns whether they were appended now.
 
     ``order_by`` gives the order in which records are numbered within a
     partition (the records' source place).  Payload columns named ``_partition``,
-    ``_offset`` or ``batch_id`` are rejected.  One writer per log is assumed, as
-    for any log that numbers its own offsets.
+    ``_offset`` or ``batch_id`` are rejected.  An append with a ``name`` takes effect
+    once, however often it is tried.  One writer per log is assumed, as for any log
+    that numbers its own offsets.
     """
     spark = readings.sparkSession
     key_name = find_column(readings.schema, key)
@@ -97,6 +138,8 @@ def append_readings(
         raise ValueError(f"payload columns use reserved names: {bad}")
     if partitions < 1:
         raise ValueError("a log needs at least one partition")
+    if any(n.startswith("_partition=") for n in fs.list_dirs(spark, log_path)):
+        raise ValueError(f"log {log_path} keeps its records outside of appends; append them to a new log first")
     _keep_partition_count(spark, log_path, partitions)
     staged = readings.select(
         log_partition(qcol(key_name), partitions).alias("_partition"),
@@ -114,10 +157,7 @@ def append_readings(
     after = dict(marks)
     for p, n in counts.items():
         after[p] = after.get(p, 0) + n
-    fs.write_text(spark, f"{log_path}/{PENDING}", json.dumps(after))
-    out.write.mode("append").partitionBy("_partition").parquet(log_path)
-    fs.write_text(spark, f"{log_path}/{MARKS}", json.dumps(after))
-    fs.delete_file(spark, f"{log_path}/{PENDING}")
+    return append_once(out, log_path, name, ["_partition"], {"next_offsets": after})
 
 
 def number_in_place_order(
@@ -150,6 +190,6 @@ def number_in_place_order(
 
 def read_appended_log(spark, log_path: str) -> DataFrame:
     """The log as a table: partition, offset, then the record's columns."""
-    df = spark.read.parquet(log_path)
+    df = read_appended(spark, log_path)
     rest = [c for c in df.columns if c not in ("_partition", "_offset")]
     return df.select(F.col("_partition").cast("int"), "_offset", *[qcol(c) for c in rest])

@@ -59,6 +59,7 @@ def maintain(
     query_name: str | None = None,
     compact_every: int | None = None,
     state_partitions: int | None = None,
+    after_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Start the query that keeps ``table`` equal to ``latest_by_offset(readings)``.
 
@@ -69,6 +70,8 @@ def maintain(
     bounds how many change folders a read has to merge, and folders two
     compactions old are then removed.  ``state_partitions``
     sizes the per-sensor state of a new query (see ``start_query``).
+    ``after_batch`` is called with the number of each batch once it is stored, and
+    compacted if that was due; after a failure it can be called again for one batch.
     """
     latest = latest_by_offset(readings, key, order_by, ignore_nulls=ignore_nulls, payload=payload,
                               with_places=table.has_places)
@@ -78,6 +81,8 @@ def maintain(
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact()
             table.vacuum()
+        if after_batch:
+            after_batch(batch_id)
 
     writer = latest.writeStream.outputMode("update").foreachBatch(write_batch)
     return start_query(writer, trigger, query_name, checkpoint, state_partitions, readings.sparkSession)

@@ -11,9 +11,14 @@ A folder is visible only once it holds ``_SUCCESS``, which Spark's committer
 writes last; readers never see a partly written batch.  The current table is the
 newest base plus later batches, taking for each key the row of its highest batch.
 
-``vacuum()`` removes generations two compactions old, and only folders this
-table object wrote itself; the generation before the current base stays for
-readers that were planned before the last compaction.
+A table can keep its rows in buckets of the key's hash.  Folders then have one
+sub-folder for each bucket, so a merge reads the buckets of its keys alone, and a
+lookup one of them.
+
+``vacuum()`` removes generations two compactions old that this run wrote, also
+before maintenance was stopped and resumed; the generation before the current base
+stays for readers that were planned before the last compaction.  Folders of earlier
+runs are never deleted: ``superseded()`` names them for an operator.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,6 +37,11 @@ from sensorstate.operators.latest import PLACE_PREFIX, place_column
 BATCH_PREFIX = "batch_id="
 BASE_PREFIX = "base_upto="
 SCHEMA_FILE = "_schema.json"
+BUCKETS_FILE = "_buckets.json"
+BUCKET = "key_bucket"
+
+# Folders that this run wrote, by table path.
+_WRITTEN: dict[str, set[str]] = {}
 
 
 class TableNotReady(RuntimeError):
@@ -48,18 +58,39 @@ class ChangeTable:
         self.key = key
         if schema is not None:
             self.key = find_column(schema, key)
-        self._written: set[str] = set()
+        self._buckets: int | None = None
+        self._written = _WRITTEN.setdefault(self.path, set())
 
     # ------------------------------------------------------------------ layout
 
-    def create(self) -> "ChangeTable":
-        """Make the folder and record the schema; the table then has no rows yet."""
+    def create(self, buckets: int = 1) -> "ChangeTable":
+        """Make the folder and record the schema; the table then has no rows yet.
+
+        ``buckets`` is how many parts of the key space its files are kept in.
+        """
         if self._schema is None:
             raise ValueError("a schema is needed to create a table")
         fs.mkdirs(self.spark, self.path)
         fs.write_text(self.spark, f"{self.path}/{SCHEMA_FILE}", self._schema.json())
+        fs.write_text(self.spark, f"{self.path}/{BUCKETS_FILE}", json.dumps(buckets))
+        self._written.clear()
+        self._buckets = buckets
         return self
 
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None:
+            path = f"{self.path}/{BUCKETS_FILE}"
+            self._buckets = json.loads(fs.read_text(self.spark, path)) if fs.exists(self.spark, path) else 1
+        return self._buckets
+
+    def _bucket(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
+
+    def _stored_schema(self, *more: T.StructField) -> T.StructType:
+        """The table's columns and those that folder names give."""
+        return T.StructType([*self.schema.fields, *more, *([T.StructField(BUCKET, T.IntegerType())] if self.buckets > 1 else [])])
+
     @property
     def schema(self) -> T.StructType:
         if self._schema is None:
@@ -105,7 +136,12 @@ class ChangeTable:
         cols = [qcol(f.name) for f in self.schema.fields]
         name = f"{BATCH_PREFIX}{int(batch_id)}"
         self._written.add(name)
-        changes.select(*cols).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        rows = changes.select(*cols)
+        if self.buckets == 1:
+            rows.write.mode("overwrite").parquet(f"{self.path}/{name}")
+        else:
+            (rows.withColumn(BUCKET, self._bucket(qcol(self.key))).repartition(F.col(BUCKET))
+             .write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/{name}"))
 
     def compact(self) -> int:
         """Write a new base holding the whole current table; returns the batch it covers.
@@ -123,31 +159,35 @@ class ChangeTable:
         current = self._read_upto(upto)
         name = f"{BASE_PREFIX}{upto}"
         self._written.add(name)
-        (current.repartitionByRange(qcol(self.key))
-         .sortWithinPartitions(qcol(self.key))
-         .write.mode("overwrite")
+        place, parts = [qcol(self.key)], []
+        if self.buckets > 1:
+            current = current.withColumn(BUCKET, self._bucket(qcol(self.key)))
+            place, parts = [F.col(BUCKET), *place], [BUCKET]
+        (current.repartitionByRange(*place)
+         .sortWithinPartitions(*place)
+         .write.mode("overwrite").partitionBy(*parts)
          .parquet(f"{self.path}/{name}"))
         return upto
 
-    def vacuum(self) -> list[str]:
-        """Delete superseded folders this object wrote; returns their names.
+    def superseded(self) -> list[str]:
+        """Folders that no reader needs any more.
 
         With bases ``... < P < N`` (N current), readers planned before N may
         still use P and the batches after it, so only bases before P and
-        batches up to P go.
+        batches up to P are listed.
         """
         bases = self._committed(BASE_PREFIX)
         if len(bases) < 2:
             return []
-        previous = bases[-2]
-        doomed = [f"{BASE_PREFIX}{b}" for b in bases[:-2]]
-        doomed += [f"{BATCH_PREFIX}{b}" for b in self.committed_batches() if b <= previous]
-        gone = []
-        for name in doomed:
-            if name in self._written:
-                fs.delete_owned(self.spark, f"{self.path}/{name}", owner=self.path)
-                self._written.discard(name)
-                gone.append(name)
+        return ([f"{BASE_PREFIX}{b}" for b in bases[:-2]]
+                + [f"{BATCH_PREFIX}{b}" for b in self.committed_batches() if b <= bases[-2]])
+
+    def vacuum(self) -> list[str]:
+        """Delete the superseded folders that this run wrote; returns their names."""
+        gone = [name for name in self.superseded() if name in self._written]
+        for name in gone:
+            fs.delete_owned(self.spark, f"{self.path}/{name}", owner=self.path)
+            self._written.discard(name)
         return gone
 
     def merge(self, new_latest: DataFrame, batch_id: int | None = None) -> DataFrame:
@@ -158,7 +198,7 @@ class ChangeTable:
         places, a value replaces the stored one only if its place is later, so
         batches may be merged in any order; otherwise the new records must be
         newer than everything stored.  Only touched keys are rewritten, as one
-        new change batch.
+        new change batch, and only the buckets of these keys are read.
         """
         bid = self.next_batch_id() if batch_id is None else batch_id
         payload = [c for c in self.columns if c != self.key]
@@ -170,7 +210,10 @@ class ChangeTable:
         def o(c):
             return F.col(f"o.`{c}`")
 
-        old = self._read_upto(bid - 1, allow_empty=True)
+        # At most one row for each bucket.
+        touched = None if self.buckets == 1 else [
+            r.b for r in new_latest.select(self._bucket(qcol(self.key)).alias("b")).distinct().collect()]
+        old = self._read_upto(bid - 1, allow_empty=True, buckets=touched)
         if old is not None:
             joined = new.join(old.alias("o"), n(self.key) == o(self.key), "left")
             picked = []
@@ -194,12 +237,12 @@ class ChangeTable:
         path = f"{self.path}/{BATCH_PREFIX}{int(batch_id)}"
         if not fs.exists(self.spark, f"{path}/_SUCCESS"):
             raise TableNotReady(f"batch {batch_id} of {self.path} is not committed")
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self.spark.read.schema(self._stored_schema()).parquet(path).drop(BUCKET)
 
     def changes(self) -> DataFrame:
         """Every committed change row with its ``batch_id``: the table's change feed."""
         ids = self.committed_batches()
-        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        schema = self._stored_schema(T.StructField("batch_id", T.LongType()))
         if not ids:
             return self.spark.createDataFrame([], schema).select("batch_id", *[qcol(c) for c in self.columns])
         paths = [f"{self.path}/{BATCH_PREFIX}{i}" for i in ids]
@@ -214,15 +257,16 @@ class ChangeTable:
         written again after a failure can be told apart by consumers.
         Compacted bases are not part of the feed.
         """
-        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        schema = self._stored_schema(T.StructField("batch_id", T.LongType()))
         reader = self.spark.readStream.schema(schema).option("basePath", self.path)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.parquet(f"{self.path}/{BATCH_PREFIX}*").select(*[qcol(c) for c in self.columns], "batch_id")
 
-    def _read_upto(self, upto: int | None = None, allow_empty: bool = False) -> DataFrame | None:
+    def _read_upto(self, upto: int | None = None, allow_empty: bool = False,
+                   buckets: list | None = None) -> DataFrame | None:
         """The table as of batch ``upto`` (all batches when None): the newest base at or
-        before it plus the later batches up to it."""
+        before it plus the later batches up to it; of ``buckets`` alone if they are given."""
         bases = [b for b in self._committed(BASE_PREFIX) if upto is None or b <= upto]
         base = bases[-1] if bases else None
         batches = [b for b in self.committed_batches() if (base is None or b > base) and (upto is None or b <= upto)]
@@ -232,16 +276,17 @@ class ChangeTable:
             raise TableNotReady(f"table {self.path} has no committed batch yet")
         cols = [qcol(f.name) for f in self.schema.fields]
         parts = []
+        mine = F.lit(True) if buckets is None or self.buckets == 1 else F.col(BUCKET).isin(*buckets)
         if base is not None:
-            base_df = self.spark.read.schema(self.schema).parquet(f"{self.path}/{BASE_PREFIX}{base}")
+            base_df = self.spark.read.schema(self._stored_schema()).parquet(f"{self.path}/{BASE_PREFIX}{base}").where(mine)
             if not batches:
                 return base_df.select(*cols)
             parts.append(base_df.select(*cols, F.lit(base).cast("long").alias("batch_id")))
         if batches:
-            schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+            schema = self._stored_schema(T.StructField("batch_id", T.LongType()))
             paths = [f"{self.path}/{BATCH_PREFIX}{i}" for i in batches]
             parts.append(
-                self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+                self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).where(mine)
                 .select(*cols, F.col("batch_id").cast("long"))
             )
         stacked = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -263,7 +308,8 @@ class ChangeTable:
         The key is compared as a literal (no SQL text is built), and the equality
         reaches the Parquet scan as a pushed filter.
         """
-        return self.read().where(qcol(self.key) == F.lit(key_value))
+        rows = self._read_upto(None, buckets=[self._bucket(F.lit(key_value))])
+        return rows.where(qcol(self.key) == F.lit(key_value)).select(*[qcol(c) for c in self.columns])
 
 
 def latest_columns(key: str, payload: Sequence[str], schema: T.StructType) -> T.StructType:

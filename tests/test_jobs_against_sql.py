@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sensorstate.plans import batch_jobs, reference_sql, stream_jobs
+from sensorstate.plans.fleet import readings
 from tests.compare import assert_same_rows
 
 CASES = [
@@ -67,3 +68,29 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, job, s
         assert_same_rows(job(spark, data_dir), reference_sql(sql), data_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_requests_of_all_types_match_a_plain_replay(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    got = {r.request_id: r.asDict(recursive=True) for r in batch_jobs.lookup_requests_at_request_time_all_types(spark, data_dir).collect()}
+    asked = spark.read.parquet(f"{data_dir}/lookup_requests.parquet").collect()
+    want = {}
+    for kind in batch_jobs.active_sensor_types(spark, data_dir).collect():
+        df, place = readings(spark, data_dir, kind.topic)
+        rows = sorted((r.asDict(recursive=True) for r in df.collect()), key=lambda r: [r[c] for c in place])
+        key = next(c for c in df.columns if c.lower() == "sensorid")
+        for r in asked:
+            if (r.sensor_type or "").lower() != kind.sensor_type.lower() or r.sensor_id is None:
+                continue
+            state = {}
+            for row in rows:
+                if row[key] == r.sensor_id and row[place[0]] <= r.requested_at:
+                    state |= {c: v for c, v in row.items() if v is not None or c not in state}
+            if state:
+                own = {c: v for c, v in state.items() if c not in (*place, "partition", "offset")}
+                want[r.request_id] = (kind.sensor_type, kind.topic.replace("-", "_"), own)
+    assert want and got.keys() == want.keys()
+    for i, (name, column, state) in want.items():
+        assert got[i]["sensor_type"] == name and repr(sorted(got[i][column].items())) == repr(sorted(state.items()))
+        assert all(v is None for c, v in got[i].items() if c not in ("request_id", "sensor_type", column))

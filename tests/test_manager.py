@@ -305,3 +305,59 @@ def test_kafka_options_reach_the_reader_and_are_not_stored(spark, workdir, monke
     manager.await_all()
     assert seen == [given, given]
     assert "options" not in manager.manifest("probes").source
+
+
+def test_a_type_is_removed_from_another_session(spark, workdir):
+    log = f"{workdir}/drone_log"
+    drone_log(spark, log)
+    source = LogSource(log, topic="drone_locations", order_by=("_partition", "_offset"))
+    keeper = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    other = SensorTypeManager(spark.newSession(), f"{workdir}/types", registry(spark))
+    (query,) = keeper.add_sensor_type("drone_locations", source, trigger={"processingTime": "0 seconds"})
+    keeper.wait("drone_locations")
+    assert other.is_kept("drone_locations")
+    other.remove_sensor_type("drone_locations")
+    assert not query.isActive and query.exception() is None
+    assert other.active_types() == [] and not other.is_kept("drone_locations") and not keeper.has_table("drone_locations")
+    with pytest.raises(SensorTypeError, match="unknown"):
+        other.remove_sensor_type("drone_locations")
+
+
+def test_nothing_is_deleted_while_another_session_keeps_the_type(spark, workdir, monkeypatch):
+    log = f"{workdir}/drone_log"
+    drone_log(spark, log)
+    keeper = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    other = SensorTypeManager(spark.newSession(), f"{workdir}/types", registry(spark))
+    (query,) = keeper.add_sensor_type("drone_locations", LogSource(log, topic="drone_locations", order_by=("_partition", "_offset")),
+                                      trigger={"processingTime": "0 seconds"})
+    keeper.wait("drone_locations")
+    try:
+        # The keeper doesn't see the request in time.
+        with monkeypatch.context() as deaf:
+            deaf.setattr("sensorstate.plans.manager.TO_REMOVE", "unread")
+            request = other._removed_by_keeper
+            deaf.setattr(other, "_removed_by_keeper", lambda name, timeout: request(name, 0))
+            with pytest.raises(SensorTypeError, match="still keeps"):
+                other.remove_sensor_type("drone_locations")
+        assert query.isActive and keeper.table("drone_locations").read().count() == 2
+    finally:
+        query.stop()
+
+
+def test_files_of_an_earlier_run_stay_when_their_type_is_removed(spark, workdir, monkeypatch):
+    log = f"{workdir}/drone_log"
+    drone_log(spark, log)
+    source = LogSource(log, topic="drone_locations", order_by=("_partition", "_offset"))
+    first = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    first.add_sensor_type("drone_locations", source)
+    first.await_all()
+    monkeypatch.setattr(fs, "RUN", "a later run")
+    manager = SensorTypeManager(spark, f"{workdir}/types", registry(spark))
+    manager.remove_sensor_type("drone_locations")
+    assert manager.active_types() == []
+    assert fs.exists(spark, f"{workdir}/types/drone_locations/drone_locations_materialized")
+    manager.add_sensor_type("drone_locations", source)
+    manager.await_all()
+    assert manager.active_types() == ["drone_locations"] and manager.table("drone_locations").read().count() == 2
+    manager.remove_sensor_type("drone_locations")
+    assert manager.active_types() == []

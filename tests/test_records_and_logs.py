@@ -166,41 +166,44 @@ def test_fleet_summaries(spark, data_root):
     json.dumps([tuple(r) for r in summary.collect()])
 
 
-def test_first_append_can_be_retried_and_fixes_the_partition_count(spark, workdir):
-    from sensorstate import fs as files
-    from sensorstate.sources.append import PENDING
-
-    df = spark.createDataFrame([(f"s{i % 3}", i, float(i)) for i in range(6)], "sensorID string, seq int, v double")
-    log = f"{workdir}/log"
-    # What an append leaves that stops before it commits data.
-    files.write_text(spark, f"{log}/{PENDING}", '{"0": 6}')
-    append_readings(df, log, order_by=["seq"], partitions=1)
-    assert sorted(r._offset for r in read_appended_log(spark, log).collect()) == list(range(6))
-    with pytest.raises(ValueError, match="1 partitions, not 2"):
-        append_readings(df, log, order_by=["seq"], partitions=2)
+class Stopped(Exception):
+    pass
 
 
-def test_append_after_a_broken_append_recounts_from_the_log(spark, workdir):
-    from sensorstate import fs as files
-    from sensorstate.sources.append import MARKS, PENDING, high_water_marks
+@pytest.mark.parametrize("step", ["write", "note", "commit", "after"])
+def test_an_append_that_stops_anywhere_can_be_tried_again(spark, workdir, monkeypatch, step):
+    from sensorstate.sources import append
 
-    t0 = datetime(2026, 3, 1)
-    df = spark.createDataFrame([(f"s{i % 3}", t0 + timedelta(seconds=i), 0, i, float(i)) for i in range(12)],
-                               "sensorID string, timestamp timestamp_ntz, partition int, offset bigint, v double")
+    df = spark.createDataFrame([(f"s{i % 3}", i, float(i)) for i in range(12)], "sensorID string, seq int, v double")
     log = f"{workdir}/log"
-    append_readings(df.where("offset < 6"), log, partitions=2)
-    assert files.exists(spark, f"{log}/{MARKS}") and not files.exists(spark, f"{log}/{PENDING}")
-    stored = high_water_marks(spark, log)
-    assert sum(stored.values()) == 6
-    # A pending marker left behind means the marks file cannot be trusted.
-    files.write_text(spark, f"{log}/{PENDING}", "{}")
-    assert high_water_marks(spark, log) == stored
-    append_readings(df.where("offset >= 6"), log, partitions=2)
+    assert append_readings(df.where("seq < 6"), log, order_by=["seq"], partitions=2, name="first")
+    second = df.where("seq >= 6")
+
+    def stop(*args):
+        raise Stopped
+
+    with monkeypatch.context() as broken:
+        if step == "write":
+            # One of the rows can't be written, after others were.
+            bad = second.withColumn("v", F.when(F.col("seq") == 11, F.raise_error(F.lit("stopped")).cast("double")).otherwise(F.col("v")))
+            with pytest.raises(Exception, match="stopped"):
+                append.append_once(bad.withColumn("_partition", F.lit(0)).repartition(3), log, "second", ["_partition"])
+        elif step == "after":
+            append_readings(second, log, order_by=["seq"], partitions=2, name="second")
+        else:
+            broken.setattr(append.fs, "rename" if step == "commit" else "write_text", stop)
+            with pytest.raises(Stopped):
+                append_readings(second, log, order_by=["seq"], partitions=2, name="second")
+    if step != "after":
+        assert read_appended_log(spark, log).count() == 6
+    assert append_readings(second, log, order_by=["seq"], partitions=2, name="second") == (step != "after")
     per = defaultdict(list)
     for r in read_appended_log(spark, log).collect():
-        per[r._partition].append(r._offset)
-    assert all(sorted(v) == list(range(len(v))) for v in per.values())
-    assert sum(len(v) for v in per.values()) == 12
+        per[r._partition].append((r._offset, r.v))
+    assert all([o for o, _ in sorted(v)] == list(range(len(v))) for v in per.values())
+    assert sorted(x for v in per.values() for _, x in v) == [float(i) for i in range(12)]
+    with pytest.raises(ValueError, match="2 partitions, not 3"):
+        append_readings(df, log, order_by=["seq"], partitions=3)
 
 
 def test_sensors_in_several_partitions(spark):

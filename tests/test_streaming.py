@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sensorstate import fs
 from sensorstate.operators.latest import latest_by_offset
@@ -149,15 +150,17 @@ def test_vacuum_keeps_the_previous_generation(spark, workdir):
     assert sorted(gone) == ["base_upto=1", "batch_id=0", "batch_id=1", "batch_id=2", "batch_id=3"]
     assert table.committed_batches() == [4, 5]
     assert table_rows(table.read()) == before == [("k0", 3.0), ("k1", 4.0), ("k2", 5.0)]
-    # Folders written by another table object are never removed.
+    # A table opened again, as when maintenance resumes, also removes what was written before.
     other = ChangeTable(spark, f"{workdir}/t", "sensorID")
     other.write_changes(spark.createDataFrame([("k0", 9.0)], schema), 6)
     other.compact()
-    assert sorted(table.vacuum()) == ["base_upto=3", "batch_id=4", "batch_id=5"]
+    assert sorted(other.vacuum()) == ["base_upto=3", "batch_id=4", "batch_id=5"]
     other.write_changes(spark.createDataFrame([("k1", 8.0)], schema), 7)
     other.compact()
-    assert table.vacuum() == ["base_upto=5"]
-    assert table.committed_batches() == [6, 7]
+    # Folders of an earlier run are only named.
+    other._written.discard("base_upto=5")
+    assert other.vacuum() == ["batch_id=6"] and other.superseded() == ["base_upto=5"]
+    assert other.committed_batches() == [7]
     assert table_rows(table.read()) == [("k0", 9.0), ("k1", 8.0), ("k2", 5.0)]
 
 
@@ -193,3 +196,42 @@ def test_merges_with_places_do_not_depend_on_batch_order(spark, rows, rnd):
             table.compact()
     want = sorted(tuple(r) for r in full.select("sensorID", "v", "s").collect())
     assert sorted(tuple(r) for r in table.read().collect()) == want
+
+
+def test_merge_reads_only_the_buckets_of_its_keys(spark, workdir):
+    schema = spark.createDataFrame([], "sensorID string, v double").schema
+    table = ChangeTable(spark, f"{workdir}/t", "sensorID", schema).create(buckets=16)
+    plain = ChangeTable(spark, f"{workdir}/plain", "sensorID", schema).create()
+    for i in range(5):
+        # The third batch is compacted, and the last one touches one key.
+        rows = spark.createDataFrame([(f"k{k}", float(i * 100 + k)) for k in (range(i, 80 + i) if i < 4 else [7])], schema)
+        for t in (table, plain):
+            t.merge(rows)
+            if i == 2:
+                t.compact()
+    assert table_rows(table.read()) == table_rows(plain.read())
+    assert table_rows(table.lookup("k7")) == [("k7", 407.0)] and table.lookup("k99").count() == 0
+    assert table_rows(table.read_batch(4)) == [("k7", 407.0)]
+    assert sorted(map(tuple, table.changes().collect())) == sorted(map(tuple, plain.changes().collect()))
+    bucket = spark.createDataFrame([("k7",)], "k string").select(table._bucket(F.col("k"))).first()[0]
+    read = _scanned(table._read_upto(3, buckets=[bucket]))
+    assert read and all(f"key_bucket={bucket}/" in f for f in read) and len(read) * 8 <= len(_scanned(table._read_upto(3)))
+
+
+def _scanned(df):
+    """The files that the scans of a plan read, after partitions are pruned."""
+    plan = df._jdf.queryExecution().sparkPlan()
+    found = []
+    stack = [plan]
+    while stack:
+        node = stack.pop()
+        if node.getClass().getSimpleName() == "FileSourceScanExec":
+            parts = node.relation().location().listFiles(node.partitionFilters(), node.dataFilters())
+            found += [str(f.getPath()) for i in range(parts.size()) for f in _java_list(parts.apply(i).files())]
+        children = node.children()
+        stack += [children.apply(i) for i in range(children.size())]
+    return found
+
+
+def _java_list(seq):
+    return [seq.apply(i) for i in range(seq.size())]
