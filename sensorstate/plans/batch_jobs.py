@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorstate.operators.episodes import filled_forward, runs
 from sensorstate.operators.latest import LOG_PLACE, latest_by_offset, project_readings
 from sensorstate.operators.logs import (
     dedupe_log,
@@ -156,6 +157,26 @@ def soil_probe_key_partitioning(spark: SparkSession, data_dir: str) -> DataFrame
     return split_sensors(valid_readings(decoded))
 
 
+def cold_chain_excursions(spark: SparkSession, data_dir: str, limit: float = 8.0) -> DataFrame:
+    """Every stretch in which a container was warmer than ``limit``, and what was known of it when it began."""
+    log = read_table(spark, data_dir, "cold_chain").dropDuplicates(["_partition", "_offset"])
+    known = filled_forward(log, ["door_open", "pos"], "SENSORID")
+    readings = known.where(F.col("temp_c").isNotNull() & ~F.isnan("temp_c"))
+    warm = F.col("temp_c") > limit
+    at_start = F.min_by(F.struct("door_open", "pos"), F.when(warm, F.struct(*LOG_PLACE))).alias("known")
+    found = runs(readings, warm, [F.max(F.when(warm, F.col("temp_c"))).alias("peak_temp_c"), at_start], "SENSORID")
+    return found.select("SENSORID", "started_at", "ended_at", "readings", "peak_temp_c", "known.door_open", "known.pos")
+
+
+def air_quality_by_site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and day: sensors, readings and mean values; a reading without a site counts at its sensor's last one."""
+    valid = decode_air_quality_records(spark, data_dir).dropDuplicates(["partition", "offset"])
+    placed = filled_forward(valid, ["site"], order_by=("timestamp", "partition", "offset"))
+    means = [F.avg(F.when(~F.isnan(F.col(c).cast("double")), F.col(c))).alias(f"{c}_mean") for c in ("pm25", "pm10", "co2_ppm", "no2")]
+    return (placed.groupBy("site", F.to_date("timestamp").alias("day"))
+            .agg(F.count_distinct("sensorID").alias("sensors"), F.count("*").alias("readings"), *means))
+
+
 def log_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (log, partition): rows, records, redeliveries, offset range and gaps, time range."""
     parts = [partition_health(read_table(spark, data_dir, name), name) for name in LOG_TOPICS]

@@ -231,6 +231,34 @@ class ChangeTable:
         self.write_changes(merged, bid)
         return self.read_batch(bid)
 
+    def audit(self, right: DataFrame) -> DataFrame:
+        """The rows of ``right`` that the table lacks or holds with other values.
+
+        ``right`` is the table as it should be, such as ``latest_by_offset`` over the whole log.
+        Its rows come with ``missing`` and ``wrong_columns``, the columns that differ; for a
+        missing row, those that are not NULL.  Two NULLs or two NaNs don't differ.
+        """
+        payload = [c for c in self.columns if c != self.key]
+        joined = right.alias("r").join(self.read().alias("s"), F.col(f"r.`{self.key}`") == F.col(f"s.`{self.key}`"), "left")
+        wrong = [F.when(~F.col(f"r.`{c}`").eqNullSafe(F.col(f"s.`{c}`")), F.lit(c)) for c in payload]
+        missing = F.col(f"s.`{self.key}`").isNull()
+        return (joined.select("r.*", missing.alias("missing"), F.array_compact(F.array(*wrong)).alias("wrong_columns"))
+                .where(F.col("missing") | (F.size("wrong_columns") > 0)))
+
+    def repair(self, right: DataFrame) -> DataFrame:
+        """Replace what an ``audit`` finds, as one change batch, and return the audit's rows.
+
+        Readers see the table before or after the repair.  A table that keeps places can be
+        maintained further, if ``right`` has them too; one that a streaming aggregate keeps
+        would get the aggregate's values again.
+        """
+        batch = self.next_batch_id()
+        found = f"{self.path}/_audits/{batch}"
+        self.audit(right).write.mode("overwrite").parquet(found)
+        rows = self.spark.read.parquet(found)
+        self.write_changes(rows, batch)
+        return rows
+
     # ------------------------------------------------------------------ reads
 
     def read_batch(self, batch_id: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from sensorstate.plans import batch_jobs, reference_sql, stream_jobs
@@ -30,6 +32,7 @@ CASES = [
     (batch_jobs.silent_drones, "silent_drones"),
     (batch_jobs.drone_state_history, "drone_states"),
     (batch_jobs.trim_cold_chain_log, "cold_chain_needed_records"),
+    (batch_jobs.cold_chain_excursions, "cold_chain_warm_runs"),
 ]
 
 STREAM_CASES = [
@@ -94,3 +97,21 @@ def test_requests_of_all_types_match_a_plain_replay(spark, data_root, folder):
     for i, (name, column, state) in want.items():
         assert got[i]["sensor_type"] == name and repr(sorted(got[i][column].items())) == repr(sorted(state.items()))
         assert all(v is None for c, v in got[i].items() if c not in ("request_id", "sensor_type", column))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_air_quality_by_site_matches_a_plain_replay(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rows = {(r.partition, r.offset): r for r in batch_jobs.decode_air_quality_records(spark, data_dir).collect()}
+    last, groups = {}, defaultdict(list)
+    for r in sorted(rows.values(), key=lambda r: (r.timestamp, r.partition, r.offset)):
+        if r.site is not None:
+            last[r.sensorID] = r.site
+        groups[last.get(r.sensorID), r.timestamp.date()].append(r)
+    got = {(r.site, r.day): r for r in batch_jobs.air_quality_by_site_daily(spark, data_dir).collect()}
+    assert got.keys() == groups.keys()
+    for key, members in groups.items():
+        assert (got[key].sensors, got[key].readings) == (len({r.sensorID for r in members}), len(members))
+        for c in ("pm25", "pm10", "co2_ppm", "no2"):
+            values = [r[c] for r in members if r[c] is not None and r[c] == r[c]]
+            assert got[key][f"{c}_mean"] == (pytest.approx(sum(values) / len(values)) if values else None)
