@@ -2,8 +2,8 @@
 
 Each text is tokenised whole by a byte-level BPE and by a SentencePiece model.  Where a token of
 both starts with a space at the same byte, the ends before it are shared, and the two id sequences
-are cut into windows there.  Equal windows have equal alignments, so a task checks the bytes and aligns
-the tokens of each pair of id tuples once.  Inside a window, every byte at which tokens of both end closes a group; the tokens
+are cut into windows there.  Equal windows have equal alignments, so the bytes are
+checked and the tokens aligned once for each pair of id tuples.  Inside a window, every byte at which tokens of both end closes a group; the tokens
 of a group are linked with each other.
 
 A pair's count is the number of texts that link it.  The counts of the most common pairs are sent
@@ -36,8 +36,8 @@ from sensorstate.llm.shared import saved_table, slices, texts_in_small_batches
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Parts of a text that no piece crosses: spaces and what follows up to the next space.
 UNITS = re.compile(" *[^ ]+| +")
-# Alignments and tokenised words that a task keeps, in two generations of this size; and the longest kept.
-KEPT = 100_000
+# Alignments and tokenised words that a Python process keeps, in two generations of this size; and the longest kept.
+KEPT = 200_000
 LONGEST_KEPT = 40
 # Characters of text that are tokenised at a time.
 TEXT_AT_ONCE = 1 << 19
@@ -90,9 +90,25 @@ Window = tuple[str, int, int, tuple[int, ...], tuple[int, ...]]
 
 
 class Aligner:
-    """Tokenises texts both ways and aligns the tokens; one for each task."""
+    """Tokenises texts both ways and aligns the tokens.
+
+    Tasks get it as a broadcast.  A Python process sets it up when it first needs it and keeps
+    what it has aligned for its later tasks.
+    """
 
     def __init__(self, tokens_a: dict[bytes, int], model_b: bytes):
+        self.made_of = tokens_a, model_b
+
+    def __reduce__(self):
+        return Aligner, self.made_of
+
+    def __getattr__(self, name: str):
+        if name == "made_of" or "units" in self.__dict__:
+            raise AttributeError(name)
+        self._set_up(*self.made_of)
+        return getattr(self, name)
+
+    def _set_up(self, tokens_a: dict[bytes, int], model_b: bytes) -> None:
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
@@ -129,24 +145,31 @@ class Aligner:
         if b"".join([self.bytes_a[i] for i in a]) != b"".join([self.bytes_b[i] for i in b]):
             return None
         groups, pairs, links = [], {}, 0
-        i = k = j = m = end_a = end_b = 0
+        i = k = j = m = 0
         while j < len(a):
-            # The next byte where a token of both ends closes the group of a[i:j] and b[k:m].
-            if end_a <= end_b:
-                end_a, j = end_a + self.length_a[a[j]], j + 1
-            while end_b < end_a:
-                end_b, m = end_b + self.length_b[b[m]], m + 1
-            if end_a < end_b:
-                continue
-            x, y = a[i:j], b[k:m]
-            groups.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-            links += len(x) * len(y)
-            # Long groups repeat ids, so these are counted before they are paired.
-            many = len(x) > LONGEST_KEPT or len(y) > LONGEST_KEPT
-            for p, n in Counter(x).items() if many else zip(x, repeat(1)):
-                for q, o in Counter(y).items() if many else zip(y, repeat(1)):
-                    pair = p * self.size + q
-                    pairs[pair] = pairs.get(pair, 0) + n * o
+            # Take tokens of the side that lags behind until both end at the same byte.
+            ahead = self.length_a[a[j]] - self.length_b[b[m]]
+            j, m = j + 1, m + 1
+            while ahead:
+                if ahead < 0:
+                    ahead, j = ahead + self.length_a[a[j]], j + 1
+                else:
+                    ahead, m = ahead - self.length_b[b[m]], m + 1
+            if j - i == m - k == 1:
+                links += 1
+                groups.append(f"{a[i]}|{b[k]}")
+                pair = a[i] * self.size + b[k]
+                pairs[pair] = pairs.get(pair, 0) + 1
+            else:
+                x, y = a[i:j], b[k:m]
+                links += len(x) * len(y)
+                groups.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
+                # Long groups repeat ids, so these are counted before they are paired.
+                many = len(x) > LONGEST_KEPT or len(y) > LONGEST_KEPT
+                for p, n in Counter(x).items() if many else zip(x, repeat(1)):
+                    for q, o in Counter(y).items() if many else zip(y, repeat(1)):
+                        pair = p * self.size + q
+                        pairs[pair] = pairs.get(pair, 0) + n * o
             i, k = j, m
         return ";".join(groups), len(groups), links, tuple(pairs), tuple(pairs.values())
 
@@ -196,11 +219,11 @@ class Aligner:
 
 def linked(texts: DataFrame, tokens_a: dict[bytes, int], model_b: bytes, text: str, key: str) -> DataFrame:
     """``key`` and the columns of ``ROW`` for every text; ``links`` holds its distinct linked id pairs."""
-    sent = texts.sparkSession.sparkContext.broadcast((tokens_a, model_b))
+    sent = texts.sparkSession.sparkContext.broadcast(Aligner(tokens_a, model_b))
     kind = texts.select(key).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*sent.value)
+        aligner = sent.value
         none = np.zeros(0, np.int64)
         for batch in batches:
             for i, j in slices(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist(), TEXT_AT_ONCE):
