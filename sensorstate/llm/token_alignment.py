@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
@@ -86,7 +87,8 @@ def byte_level_tokens(tokenizer_json: str) -> dict[bytes, int]:
 
 
 # A window's groups as text, their number and links, and its linked id pairs with how often each is linked.
-Window = tuple[str, int, int, tuple[int, ...], tuple[int, ...]]
+# Numbers are packed, which takes less memory and joins faster.
+Window = tuple[str, int, int, bytes, bytes]
 
 
 class Aligner:
@@ -128,17 +130,17 @@ class Aligner:
         self.marked_a, self.marked_b = (np.array([x[:1] == b" " for x in t]) for t in (self.bytes_a, self.bytes_b))
         self.units, self.windows = Kept(), Kept()
 
-    def _pieces(self, texts: list[str]) -> list[list[int]]:
+    def _pieces(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of each text; distinct units are tokenised once."""
         units = [UNITS.findall(t) for t in texts]
         own = {u: self.units[u] for u in set(chain.from_iterable(units))}
         new = [u for u, ids in own.items() if ids is None]
         # The model adds the first space itself, but not to an empty text.
         for unit, ids in zip(new, self.b.encode([u[1:] for u in new]), strict=True):
-            own[unit] = ids or [self.b.piece_to_id(SPACE)]
+            own[unit] = array("i", ids or [self.b.piece_to_id(SPACE)]).tobytes()
             if len(unit) <= LONGEST_KEPT:
                 self.units.keep(unit, own[unit])
-        return [list(chain.from_iterable([own[u] for u in us])) for us in units]
+        return [np.frombuffer(b"".join([own[u] for u in us]), np.int32) for us in units]
 
     def _window(self, a: list[int], b: list[int]) -> Window | None:
         """The alignment of two id lists; None if their bytes differ."""
@@ -171,7 +173,7 @@ class Aligner:
                         pair = p * self.size + q
                         pairs[pair] = pairs.get(pair, 0) + n * o
             i, k = j, m
-        return ";".join(groups), len(groups), links, tuple(pairs), tuple(pairs.values())
+        return ";".join(groups), len(groups), links, array("q", pairs).tobytes(), array("q", pairs.values()).tobytes()
 
     def aligned(self, texts: list[str | None]) -> list[tuple | None]:
         """For each text: counts, the hash of the groups, and the distinct linked pairs with their times.
@@ -181,14 +183,14 @@ class Aligner:
         out: list[tuple | None] = [None] * len(texts)
         full = [i for i, t in enumerate(texts) if t]
         whole = [" " + texts[i] for i in full]
-        for i, text, ids_b in zip(full, whole, self._pieces(whole), strict=True):
-            a, b = self.a.encode_to_numpy(text).astype(np.int32), np.array(ids_b, np.int32)
+        for i, text, b in zip(full, whole, self._pieces(whole), strict=True):
+            a = self.a.encode_to_numpy(text).astype(np.int32)
             ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
             if ends_a[-1] == ends_b[-1] and (found := self._windows(a, b, ends_a - self.size_a[a], ends_b - self.size_b[b])):
                 groups, n_groups, n_links, pairs, times = zip(*found, strict=True)
-                pairs = np.fromiter(chain.from_iterable(pairs), np.int64)
+                pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in (pairs, times))
                 order = np.argsort(pairs)
-                pairs, times = pairs[order], np.fromiter(chain.from_iterable(times), np.int64)[order]
+                pairs, times = pairs[order], times[order]
                 first = np.flatnonzero(np.diff(pairs, prepend=-1))
                 out[i] = (len(a), len(b), sum(n_groups), sum(n_links), sha256(";".join(groups).encode()).hexdigest(),
                           pairs[first], np.add.reduceat(times, first))
