@@ -38,7 +38,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # Parts of a text that no piece crosses: spaces and what follows up to the next space.
 UNITS = re.compile(" *[^ ]+| +")
 # Alignments and tokenised words that a Python process keeps, in two generations of this size; and the longest kept.
-KEPT = 200_000
+KEPT = 300_000
 LONGEST_KEPT = 40
 # Characters of text that are tokenised at a time.
 TEXT_AT_ONCE = 1 << 19
