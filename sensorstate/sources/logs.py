@@ -36,12 +36,14 @@ def read_log(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     options: dict | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Read a log; ``streaming=True`` gives an unbounded DataFrame from the earliest file.
 
     A stream needs a declared schema; when none is given it is resolved once from
     the files present now (and stays fixed for the life of the query).  Files
-    that arrive later are read once each, in arrival order.
+    that arrive later are read once each, in arrival order.  ``max_files_per_trigger`` or else
+    ``max_bytes_per_trigger`` bounds a micro-batch, which always takes one file at least.
     """
     fmt = _format(spark, fmt)
     opts = dict(options or {})
@@ -57,6 +59,8 @@ def read_log(
         opts["pathGlobFilter"] = name
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    elif max_bytes_per_trigger:
+        opts["maxBytesPerTrigger"] = str(max_bytes_per_trigger)
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(folder)
 
 

@@ -361,3 +361,17 @@ def test_files_of_an_earlier_run_stay_when_their_type_is_removed(spark, workdir,
     assert manager.active_types() == ["drone_locations"] and manager.table("drone_locations").read().count() == 2
     manager.remove_sensor_type("drone_locations")
     assert manager.active_types() == []
+
+
+def test_long_raw_logs_are_replayed_in_bounded_batches(spark, workdir):
+    subjects = registry(spark)
+    body = encode(json.loads(PROBE_V1), {"sensorID": "p1", "t": 1.5})
+    for i in range(4):
+        rows = [("probes", 0, i, datetime(2026, 3, 1, i), None, frame(3, body))]
+        (spark.createDataFrame(rows, "topic string, partition int, offset bigint, timestamp timestamp_ntz, key binary, value binary")
+         .coalesce(1).write.mode("append").parquet(f"{workdir}/records"))
+    manager = SensorTypeManager(spark, f"{workdir}/types", subjects)
+    manager.add_sensor_type("probes", TopicSource(f"{workdir}/records", topic="probes", max_bytes_per_trigger=1))
+    manager.await_all()
+    assert len(manager.table("probes").committed_batches()) >= 4
+    assert [r.sensorID for r in manager.table("probes").read().collect()] == ["p1"]
