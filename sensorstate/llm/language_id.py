@@ -43,7 +43,11 @@ class LanguageModel:
 
 
 def _units(text: str) -> list[str]:
-    return LETTERS.findall(text.lower())
+    words = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    # The pattern also finds signs for numbers, such as fractions and raised digits.
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
 
 
 def _parts(word: str) -> list[str]:
