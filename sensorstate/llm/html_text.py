@@ -23,21 +23,32 @@ from pyspark.sql import functions as F
 
 from sensorstate.llm.shared import joined_by_size, saved_table
 
-TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
-NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+# A tag up to its end.  A quote only counts after an equals sign; one that never closes is an ordinary character.
+TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)")
+COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+(?:>|\Z)", re.S)
+ATTRIBUTE = re.compile(r"([^\s=/]++)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|(\S++))")
+NAMING = frozenset(("class", "id", "role"))
+# Elements whose content is skipped up to their end tag.
+SKIPPED = {t: re.compile(rf"</{t}(?![a-z0-9:-])[^>]*+(?:>|\Z)", re.I)
+           for t in "script style textarea title noscript template iframe svg".split()}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 NOT_CONTENT = frozenset("nav header footer aside form button select dialog menu object canvas head".split())
 NOT_CONTENT_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
     "footer header menu modal nav navbar navigation newsletter notice pagination popup promo promoted related respond "
     "share sharing sidebar social sponsor sponsored subscribe toolbar widget complementary contentinfo search".split())
+# Last words of a name that only say what form an element has: an ad-slot is an ad, a comment-list holds comments.
+FORM_WORDS = frozenset("area articles bar block body box buttons container content group inner item items links list outer panel posts "
+                       "region section slot unit wrap wrapper".split())
+# First words of names that tell how an element with a sidebar or header is laid out.
+LAYOUT_WORDS = frozenset("has no with without is fixed sticky".split())
 CONTAINERS = frozenset("div section ul ol dl table figure details fieldset center".split())
 BLOCKS = CONTAINERS | NOT_CONTENT | frozenset(
     "address article blockquote body caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr html legend li main p pre summary tbody td tfoot th thead tr".split())
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 dt dd li".split())
 MAIN = frozenset(("article", "main"))
 WHOLE = MAIN | {"html", "body"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = frozenset("p pre blockquote".split())
 # Elements whose own text can be the article of a page without article and main.
 HOLDERS = WHOLE | frozenset("div section td fieldset center form header footer aside".split())
@@ -45,168 +56,228 @@ HOLDERS = WHOLE | frozenset("div section td fieldset center form header footer a
 SHARE, MANY = 0.1, 5
 
 
-@dataclass
+@dataclass(eq=False)
 class Element:
     """An element with its text blocks and child elements, in page order."""
 
     tag: str
+    parent: Element | None = None
     dropped: bool = False
     inside: bool = False  # an article or main element stands above or here
     parts: list = field(default_factory=list)  # text pieces, None for a block's end, and elements
     value: int = 0  # a hash of the subtree
-    article: Element | None = None  # of a page's root: the element with most of the article's text
+    length: int = 0  # characters of text in the subtree
+
+    def path(self) -> Iterator[Element]:
+        """This element and all that it stands in."""
+        at: Element | None = self
+        while at:
+            yield at
+            at = at.parent
+
+
+@dataclass
+class Page:
+    """All elements of a page in page order, so parents come first; read backwards, children do."""
+
+    elements: list[Element]
+    article: Element  # the element with most of the article's text
 
-    def elements(self) -> Iterator[Element]:
-        return (p for p in self.parts if isinstance(p, Element))
+    def shown(self) -> Iterator[Element]:
+        """The elements below the root that neither are dropped nor stand in a dropped one."""
+        hidden = set()
+        for e in self.elements[1:]:
+            if e.dropped or e.parent in hidden:
+                hidden.add(e)
+            else:
+                yield e
 
 
-def parse(page: str) -> Element:
+def not_content(name: str) -> bool:
+    """Whether a class, id or role names something that is never content.
+
+    The last word of a name says what an element is: ``user-comments``, but not ``share-price``.
+    """
+    words = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)]
+    while len(words) > 1 and words[-1] in FORM_WORDS:
+        words.pop()
+    return bool(words) and words[-1] in NOT_CONTENT_WORDS and words[0] not in LAYOUT_WORDS
+
+
+def _names(attributes: str) -> list[str]:
+    return [n for a, *values in ATTRIBUTE.findall(attributes) if a.lower() in NAMING for n in "".join(values).split()]
+
+
+def _tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """``(kind, tag, rest)``: text (kind empty), start tags (``<``) and end tags (``/``).  Reads each character a few times at most."""
+    at, unclosed = 0, set()
+    while at < len(page):
+        mark = page.find("<", at)
+        if mark != at:
+            yield "", "", page[at:mark if mark > 0 else len(page)]
+            if mark < 0:
+                return
+        if m := TAG.match(page, mark):
+            at, tag = m.end(), m[2].lower()
+            if m[1]:
+                yield "/", tag, ""
+            elif tag not in SKIPPED:
+                yield "<", tag, m[3]
+            elif not m[3].endswith("/") and tag not in unclosed:
+                if end := SKIPPED[tag].search(page, at):
+                    at = end.end()
+                elif tag in ("script", "style", "textarea", "title", "iframe"):
+                    return
+                else:
+                    unclosed.add(tag)
+        elif m := COMMENT.match(page, mark):
+            at = m.end()
+        else:
+            yield "", "", "<"
+            at = mark + 1
+
+
+def parse(page: str) -> Page:
     """The tree of a page's block elements; inline elements only add their text."""
     root = Element("html")
-    stack = [root]
-    for m in TOKENS.finditer(page):
-        tag = m[3]
-        if tag is None:
-            text = m[0]
-            if text[0] != "<" or text == "<":
-                stack[-1].parts.append(text)
+    elements, stack = [root], [root]
+    places: dict[str, list[int]] = {}  # where elements of each tag stand in the stack
+    # For each place in the stack, the last one up to it that ends no text block, and that is a block.
+    walls = [(0, 0)]
+
+    def close(size: int) -> None:
+        while len(stack) > size:
+            places[stack.pop().tag].pop()
+            walls.pop()
+
+    for kind, tag, attributes in _tokens(page):
+        if not kind:
+            stack[-1].parts.append(attributes)
             continue
-        tag = tag.lower()
         if tag == "br":
             stack[-1].parts.append("\n")
             continue
-        closing, attributes = m[2], m[4]
-        if tag in VOID and tag != "hr" or tag not in BLOCKS and not (attributes and NAMED.search(attributes)) and not closing:
+        if kind == "/":
+            if places.get(tag):
+                place = places[tag][-1]
+                if place > (walls[-1][0] if tag in TEXT_BLOCKS else -1 if tag in BLOCKS else walls[-1][1]):
+                    close(place)
             continue
-        if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i].tag == tag:
-                    del stack[i:]
-                    break
-                if tag in TEXT_BLOCKS and stack[i].tag not in TEXT_BLOCKS or tag not in BLOCKS and stack[i].tag in BLOCKS:
-                    break
+        names = _names(attributes) if attributes else []
+        if tag in VOID and tag != "hr" or tag not in BLOCKS and not names:
             continue
         if tag in BLOCKS:
             # A new block ends an open paragraph; list items and the like end their own kind.
             while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag == tag and tag in TEXT_BLOCKS or stack[-1].tag not in BLOCKS):
-                stack.pop()
+                close(len(stack) - 1)
         if tag == "hr":
             stack[-1].parts.append(None)
             continue
-        # The first word of a name says what an element is: promo-box, but not has-sidebar.
-        words = {re.split(r"[^a-z]", n, maxsplit=1)[0] for a in NAMED.findall(attributes) for n in "".join(a).lower().split()} if attributes else set()
-        dropped = tag in NOT_CONTENT or tag not in MAIN and tag != "body" and not words.isdisjoint(NOT_CONTENT_WORDS)
-        element = Element(tag, dropped, stack[-1].inside or tag in MAIN)
+        dropped = tag in NOT_CONTENT or tag not in MAIN and tag != "body" and any(map(not_content, names))
+        element = Element(tag, stack[-1], dropped, stack[-1].inside or tag in MAIN)
+        if tag in HEADINGS and stack[-1].tag == "header" and stack[-1].inside:
+            stack[-1].dropped = False  # an article's own header holds its title
         stack[-1].parts.append(element)
+        elements.append(element)
+        places.setdefault(tag, []).append(len(stack))
+        walls.append((walls[-1][0] if tag in TEXT_BLOCKS else len(stack), len(stack) if tag in BLOCKS else walls[-1][1]))
         stack.append(element)
-    _find_article(root)
-    return root
+    return Page(elements, _article(elements))
 
 
-def _length(element: Element) -> int:
-    return sum(len(p.strip()) if isinstance(p, str) else _length(p) for p in element.parts if p is not None)
-
-
-def _fullest(top: Element, tags: frozenset[str]) -> list[Element]:
-    """The element of these tags with the most text, after all that it stands in; empty if none has text.
+def _fullest(elements: list[Element], tags: frozenset[str]) -> Element | None:
+    """The element of these tags with the most text, or None if none has text.
 
     Text in dropped elements and in others of these tags doesn't count, text in paragraphs counts three times.
     """
-    most, found, path = 0, [], []
-
-    def walk(element: Element, weight: int) -> int:
-        nonlocal most, found
-        path.append(element)
-        own = 0
-        for part in element.parts:
-            if isinstance(part, str):
-                own += weight * len(part.strip())
-            elif part is not None:
-                inner = walk(part, 3 if part.tag in PARAGRAPHS else weight)
-                if not part.dropped and part.tag not in tags:
-                    own += inner
-        if element.tag in tags and own > most:
-            most, found = own, path[:]
-        path.pop()
-        return own
-
-    walk(top, 1)
+    weights: dict[Element, int] = {}
+    for e in elements:
+        weights[e] = 3 if e.tag in PARAGRAPHS else weights.get(e.parent, 1)
+    most, found, own = 1, None, dict.fromkeys(elements, 0)
+    for e in reversed(elements):
+        own[e] += weights[e] * sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        if e.tag in tags:
+            if own[e] >= most:
+                most, found = own[e], e
+        elif not e.dropped and e.parent in own:
+            own[e.parent] += own[e]
     return found
 
 
-def _find_article(root: Element) -> None:
-    """Note which element holds most of the page's article, and drop none that the article stands in.
+def _article(elements: list[Element]) -> Element:
+    """The element that holds most of the page's article; none that the article stands in stays dropped.
 
     Comments and teasers can be article elements too, but the longest is the page's own.  On a page
     without article and main, an element is kept if it also holds most of the page's text.
     """
-    marked = _fullest(root, MAIN)
-    for e in marked:
-        e.dropped = False
-    body = _fullest(marked[-1] if marked else root, HOLDERS)
-    if not marked:
-        for e in body:
-            e.dropped = e.dropped and 2 * _length(e) <= _length(root)
-    root.article = (body or [root])[-1]
-
-
-def hashed(element: Element) -> int:
-    """Set and return the hash of the subtree, from its tags and text."""
-    state = xxhash.xxh64(element.tag.encode())
-    for part in element.parts:
-        state.update(part.encode("utf-8", "surrogatepass") if isinstance(part, str) else b"\0" if part is None
-                     else hashed(part).to_bytes(8, "little"))
-    element.value = state.intdigest() >> 1
-    return element.value
-
-
-def _mains(element: Element) -> list[Element]:
+    marked = _fullest(elements, MAIN)
+    if marked:
+        for e in marked.path():
+            e.dropped = False
+        below = {marked}
+        for e in elements:
+            if e.parent in below:
+                below.add(e)
+        return _fullest([e for e in elements if e in below], HOLDERS) or marked
+    for e in reversed(elements):
+        e.length += sum(len(p.strip()) for p in e.parts if isinstance(p, str))
+        if e.parent:
+            e.parent.length += e.length
+    body = _fullest(elements, HOLDERS) or elements[0]
+    for e in body.path():
+        e.dropped = e.dropped and 2 * e.length <= elements[0].length
+    return body
+
+
+def set_hashes(page: Page) -> None:
+    """Give each element the hash of its subtree, from its tags and text."""
+    for e in reversed(page.elements):
+        state = xxhash.xxh64(e.tag.encode())
+        for part in e.parts:
+            state.update(part.encode("utf-8", "surrogatepass") if isinstance(part, str) else b"\0" if part is None
+                         else part.value.to_bytes(8, "little"))
+        e.value = state.intdigest() >> 1
+
+
+def _mains(page: Page) -> list[Element]:
     """The outermost article and main elements that aren't dropped."""
-    return [m for e in element.elements() if not e.dropped for m in ([e] if e.tag in MAIN else _mains(e))]
+    return [e for e in page.shown() if e.tag in MAIN and not e.parent.inside]
 
 
-def subtrees(page: str | None) -> tuple[int, set[int]]:
+def subtrees(html_text: str | None) -> tuple[int, set[int]]:
     """A hash of the page's article without its title or surroundings, and the hashes of the subtrees that could be template."""
-    root = parse(page or "")
-    hashed(root)
-    out: set[int] = set()
-
-    def walk(element: Element) -> None:
-        for e in element.elements():
-            if not e.dropped:
-                if e.tag in CONTAINERS or not e.inside and e.tag in BLOCKS and e.tag not in WHOLE:
-                    out.add(e.value)
-                walk(e)
-
-    walk(root)
-    return root.article.value, out
-
-
-def _blocks(element: Element, template: frozenset[int], out: list[list[str]]) -> None:
-    for part in element.parts:
+    page = parse(html_text or "")
+    set_hashes(page)
+    return page.article.value, {e.value for e in page.shown()
+                                if e.tag in CONTAINERS or not e.inside and e.tag in BLOCKS and e.tag not in WHOLE}
+
+
+def _blocks(top: Element, template: frozenset[int]) -> list[list[str]]:
+    """The pieces of text of each block, in page order."""
+    out: list[list[str]] = [[]]
+    # What is still to be read, the next part last.
+    rest = top.parts[::-1]
+    while rest:
+        part = rest.pop()
         if isinstance(part, str):
             out[-1].append(part)
         elif part is None:
             out.append([])
         elif not part.dropped and part.value not in template:
-            ends = part.tag in BLOCKS
-            if ends:
-                out.append([])
-            _blocks(part, template, out)
-            if ends:
+            if part.tag in BLOCKS:
                 out.append([])
+                rest.append(None)
+            rest.extend(reversed(part.parts))
+    return out
 
 
-def main_text(page: str | None, template: frozenset[int] = frozenset()) -> str:
+def main_text(html_text: str | None, template: frozenset[int] = frozenset()) -> str:
     """The main text: blocks in page order with an empty line between, white space in each as one space."""
-    root = parse(page or "")
+    page = parse(html_text or "")
     if template:
-        hashed(root)
-    out: list[list[str]] = []
-    for top in _mains(root) or [root]:
-        out.append([])
-        _blocks(top, template, out)
-    texts = (" ".join(html.unescape("".join(b)).split()) for b in out if b)
+        set_hashes(page)
+    blocks = (b for top in _mains(page) or page.elements[:1] for b in _blocks(top, template) if b)
+    texts = (" ".join(html.unescape("".join(b)).split()) for b in blocks)
     return "\n\n".join(t for t in texts if t)
 
 
