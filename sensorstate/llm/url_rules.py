@@ -52,26 +52,49 @@ def ruled(host_column: str, path_column: str, rules: list[HostRule]) -> Column:
     return found if found is not None else F.lit(None).cast("struct<rule:string,verdict:string>")
 
 
-def mine(labelled: DataFrame, url: str, unwanted: str, least_rows: int = 25, least_confidence: float = 0.6) -> DataFrame:
+def _token_groups(urls: DataFrame, least_rows: int) -> DataFrame:
+    """``(name, group)``: tokens in ``least_rows`` unwanted URLs or more; those that always occur together are one group."""
+    each = urls.select("bad", F.xxhash64("items").alias("url"), F.explode("items").alias("token"))
+    found = each.groupBy("token").agg(F.sum("bad").alias("rows"), F.count("*").alias("urls"), F.bit_xor("url").alias("which"))
+    return (found.where(F.col("rows") >= least_rows).groupBy("rows", "urls", "which")
+            .agg(F.min("token").alias("name"), F.sort_array(F.collect_set("token")).alias("group")).select("name", "group"))
+
+
+def mine(labelled: DataFrame, url: str, unwanted: str, least_rows: int = 25, least_confidence: float = 0.6, span: int = 8) -> DataFrame:
     """``(rule_tokens, confidence, rarest)``: token sets that make a page unwanted.
 
     ``labelled`` holds URLs and a boolean.  A rule rests on ``least_rows`` unwanted pages, however
     many URLs there are; its confidence is the share of unwanted ones among all URLs with its tokens.
+
+    Tokens that always occur together count as one.  A rule combines such groups only if they stand
+    within ``span`` frequent ones in a row, so a URL's rules grow with its length and not exponentially.
     """
-    items = saved_table(labelled.select(tokens(url).alias("items"), F.col(unwanted).alias("unwanted")))
-    bad = items.where("unwanted").select("items")
+    # Equal URLs are counted before anything else happens to them.
+    urls = saved_table(labelled.select(tokens(url).alias("items"), F.coalesce(unwanted, F.lit(False)).cast("long").alias("bad"))
+                       .groupBy("items").agg(F.count("*").alias("n"), F.sum("bad").alias("bad")))
+    bad = urls.where("bad > 0")
+    groups = saved_table(_token_groups(urls, least_rows))
+    named = joined_by_size(bad.select("items", "bad", F.posexplode("items").alias("at", "name")), groups.select("name"), "name")
+    lists = named.groupBy("items", "bad").agg(F.sort_array(F.collect_list(F.struct("at", "name")))["name"].alias("names"))
+    parts = F.transform(F.sequence(F.lit(1), F.greatest(F.size("names") - span + 1, F.lit(1))), lambda i: F.slice("names", i, span))
+    # A URL seen least_rows times makes all its sets frequent already; more repeats would change nothing.
+    baskets = saved_table(lists.select(F.explode(parts).alias("items"), F.least("bad", F.lit(least_rows)).cast("int").alias("times"))
+                          .select("items", F.explode(F.sequence(F.lit(1), F.col("times")))).select("items"))
     # Half a row less, so that rounding never asks for one more.
-    support = min(1.0, (least_rows - 0.5) / max(bad.count(), 1))
-    sets = saved_table(FPGrowth(itemsCol="items", minSupport=support).fit(bad).freqItemsets
-                       .where(F.col("freq") >= least_rows).select(F.sort_array("items").alias("rule_tokens"), "freq"))
-    each = items.select("items", F.explode("items").alias("token"))
-    single = each.groupBy("token").agg(F.count("*").alias("n"))
-    index = saved_table(sets.withColumn("token", F.explode("rule_tokens")).join(single, "token")
-                        .groupBy("rule_tokens", "freq").agg(F.min_by("token", F.struct("n", "token")).alias("token")))
+    support = min(1.0, (least_rows - 0.5) / max(baskets.count(), 1))
+    sets = FPGrowth(itemsCol="items", minSupport=support).fit(baskets).freqItemsets.select(F.sort_array("items").alias("names"))
+    whole = (sets.select("names", F.explode("names").alias("name")).join(groups, "name").groupBy("names")
+             .agg(F.sort_array(F.flatten(F.collect_list("group"))).alias("rule_tokens")).select("rule_tokens"))
+
+    each = urls.select("items", "n", "bad", F.explode("items").alias("token"))
+    single = each.groupBy("token").agg(F.sum("n").alias("n"))
+    index = saved_table(whole.withColumn("token", F.explode("rule_tokens")).join(single, "token")
+                        .groupBy("rule_tokens").agg(F.min_by("token", F.struct("n", "token")).alias("token")))
     held = (joined_by_size(each, index, "token").where(F.size(F.array_except("rule_tokens", "items")) == 0)
-            .groupBy("rule_tokens", "freq", F.col("token").alias("rarest")).agg(F.count("*").alias("n")))
-    return (held.withColumn("confidence", F.col("freq") / F.col("n")).where(F.col("confidence") >= least_confidence)
-            .select("rule_tokens", "confidence", "rarest"))
+            .groupBy("rule_tokens", F.col("token").alias("rarest")).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")))
+    # Overlapping parts of a URL can count a set twice, so its rows are checked here.
+    return (held.where(F.col("bad") >= least_rows).withColumn("confidence", F.col("bad") / F.col("n"))
+            .where(F.col("confidence") >= least_confidence).select("rule_tokens", "confidence", "rarest"))
 
 
 def verdicts(urls: DataFrame, rules: list[HostRule], mined: DataFrame, url: str = "url", key: str = "page_id") -> DataFrame:
