@@ -269,49 +269,67 @@ def _mixed(seeds: np.ndarray) -> np.ndarray:
     return (_uniform(seeds) * 2.0**52).astype(np.uint64) * MIX
 
 
+class Decoder:
+    """Gives back the text of piece ids."""
+
+    def __init__(self, vocab: Vocabulary):
+        raw = {int(i): bytes([b]) for b, i in enumerate(vocab.byte_ids)}
+        self.pieces = pa.array([raw.get(i, p.replace(SPACE, " ").encode("utf-8")) for i, p in enumerate(vocab.pieces)], pa.binary())
+
+    def texts(self, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """UTF-8 texts of the ids between each two of ``ends``, without the space that encoding puts first."""
+        if not len(ids):
+            return [b""] * (len(ends) - 1)
+        _, offsets, data = self.pieces.take(pa.array(ids)).buffers()
+        at, data = np.frombuffer(offsets, np.int32)[ends].tolist(), memoryview(data)
+        return [bytes(data[a + 1:b]) for a, b in zip(at, at[1:], strict=False)]
+
+
 def segmentations(texts: DataFrame, vocab: Vocabulary, samples: int = 2, seed: int = 42,
                   text: str = "text", key: str = "doc_id") -> DataFrame:
-    """``(key, sample, ids, log_probability, log_inclusion)``: up to ``samples`` rows for each text.
+    """``(key, sample, ids, log_probability, log_inclusion, restored)``: up to ``samples`` rows for each text.
 
     ``sample`` counts from 0 by falling noisy value.  ``log_inclusion`` is the logarithm of the
-    chance that a draw like this one includes the segmentation, for weighting samples.
+    chance that a draw like this one includes the segmentation, for weighting samples.  ``restored``
+    says whether the ids, decoded, are the text again; it is null for a null text.
     """
-    sent = texts.sparkSession.sparkContext.broadcast(Segmenter(vocab, samples, seed))
+    sent = texts.sparkSession.sparkContext.broadcast((Segmenter(vocab, samples, seed), Decoder(vocab)))
     kind = texts.select(key).schema[0].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segmenter, decoder = sent.value
         for batch in batches:
             sizes = pc.fill_null(pc.utf8_length(batch.column(2)), 0).to_pylist()
             for a, b in slices(sizes, SLICE):
                 keys, hashes, values = (c.slice(a, b - a) for c in batch.columns)
                 hashes, values = hashes.to_numpy(), values.to_pylist()
                 full = [i for i, v in enumerate(values) if v]
-                rows = [(full[i], *rest) for i, *rest in sent.value.rows(hashes[full], [values[i] for i in full])] if full else []
+                rows = [(full[i], *rest) for i, *rest in segmenter.rows(hashes[full], [values[i] for i in full])] if full else []
                 rows += [(i, 0, None if v is None else np.zeros(0, np.int32), 0.0, 0.0) for i, v in enumerate(values) if not v]
                 at, sample, ids, log, inclusion = zip(*rows, strict=True)
                 ends = np.cumsum([0, *(0 if x is None else len(x) for x in ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(ends), pa.array(np.concatenate([x for x in ids if x is not None] or [np.zeros(0, np.int32)])),
-                    mask=pa.array([x is None for x in ids]))
+                flat = np.concatenate([x for x in ids if x is not None] or [np.zeros(0, np.int32)])
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat), mask=pa.array([x is None for x in ids]))
+                restored = [None if values[i] is None else values[i].encode("utf-8") == back
+                            for i, back in zip(at, decoder.texts(flat, ends), strict=True)]
                 yield pa.RecordBatch.from_arrays([keys.take(pa.array(at)), pa.array(sample, pa.int32()), lists, pa.array(log),
-                                                  pa.array(inclusion)], ["key", "sample", "ids", "log_probability", "log_inclusion"])
+                                                  pa.array(inclusion), pa.array(restored, pa.bool_())],
+                                                 ["key", "sample", "ids", "log_probability", "log_inclusion", "restored"])
             pa.default_memory_pool().release_unused()
 
     return (texts_in_small_batches(texts).select(F.col(key).alias("key"), F.xxhash64(key).alias("hash"), F.col(text).alias("text"))
-            .mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_probability double, log_inclusion double")
+            .mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_probability double, log_inclusion double, restored boolean")
             .withColumnRenamed("key", key))
 
 
 def decoded(ids: str | Column, vocab: Vocabulary, session) -> Column:
     """The text of each array of piece ids; null for null."""
-    sent = session.sparkContext.broadcast(
-        ([p.replace(SPACE, " ").encode("utf-8") for p in vocab.pieces], {int(i): bytes([b]) for b, i in enumerate(vocab.byte_ids)}))
+    sent = session.sparkContext.broadcast(Decoder(vocab))
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        pieces, raw = sent.value
-        table = [raw.get(i, p) for i, p in enumerate(pieces)]
-        return pd.Series([None if r is None else b"".join([table[i] for i in r.tolist()])[1:].decode("utf-8", "surrogatepass")
-                          for r in rows], dtype=object)
+        full = [r for r in rows if r is not None]
+        back = iter(sent.value.texts(np.concatenate([np.zeros(0, np.int32), *full]).astype(np.int32), np.cumsum([0, *map(len, full)])))
+        return pd.Series([None if r is None else next(back).decode("utf-8", "replace") for r in rows], dtype=object)
 
     return decode(ids)
