@@ -5,9 +5,10 @@ All steps are DataFrame expressions.
 1. Five-word shingles of the documents are looked up among those of the benchmark.  Where one
    occurs, it says where the item would start: a window of the item's length there is a
    candidate.  A window that shares no shingle with an item has similarity 0 to it.
-2. Each window and each item gets a 64-bit SimHash.  Windows meet all items of their length and
-   the distance is checked.  Blocks that two fingerprints within so wide a radius must share
-   have three bits, and would let each pair meet more than once.
+2. Each window and each item gets a 64-bit SimHash, cut into blocks.  Two fingerprints within the
+   radius have a block that differs in few bits.  Items are indexed under all values near
+   their blocks' and windows look up those near theirs, so the two meet half-way in such a block;
+   then the distance is checked.
 3. The exact weighted Jaccard similarity of the two shingle collections decides, a shingle
    weighing as much as the times it occurs.
 
@@ -17,6 +18,8 @@ items of under five words match nothing.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,12 @@ from sensorstate.llm.shared import joined_by_size, saved_table
 
 SHINGLE = 5
 LEAST_SIMILARITY = 0.8
-# Similarity 0.8 puts about 9 of 64 bits apart, and over 20 in fewer than one case of a thousand.
-RADIUS = 20
+# Similarity 0.8 puts about 9 of 64 bits apart, and over 19 in fewer than one case of a thousand.
+RADIUS = 19
+# First bit and width of each block.  Of RADIUS differing bits, at most a fifth can fall into every block.
+BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+# Bits by which items and windows move from their own blocks; together RADIUS // len(BLOCKS).
+ITEM_BITS, WINDOW_BITS = 2, 1
 
 
 def word_hashes(text: str) -> Column:
@@ -57,6 +64,24 @@ def similarity(x: str, y: str) -> Column:
     return common / (F.size(x) + F.size(y) - common)
 
 
+def block_keys(fingerprint: str, bits: int) -> Column:
+    """A key for every value within ``bits`` bits of each block of a fingerprint."""
+    def near(number: int, first: int, width: int) -> Column:
+        flips = F.array(*(F.lit(sum(1 << b for b in some)) for n in range(bits + 1) for some in combinations(range(width), n)))
+        own = F.shiftrightunsigned(fingerprint, first).bitwiseAND(F.lit((1 << width) - 1)).cast("int")
+        return F.transform(flips, lambda flip: own.bitwiseXOR(flip) + F.lit(number << 13))
+    return F.concat(*(near(i, *block) for i, block in enumerate(BLOCKS)))
+
+
+def within_radius(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """``(n_words, fingerprint, item_fingerprint)``: all pairs of one length that differ in RADIUS bits or fewer."""
+    index = saved_table(items.select("n_words", F.col("fingerprint").alias("item_fingerprint")).distinct()
+                        .select("*", F.explode(block_keys("item_fingerprint", ITEM_BITS)).alias("block")))
+    asked = windows.select("n_words", "fingerprint").distinct().select("*", F.explode(block_keys("fingerprint", WINDOW_BITS)).alias("block"))
+    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
+    return joined_by_size(asked, index, ["n_words", "block"]).where(near).select("n_words", "fingerprint", "item_fingerprint").distinct()
+
+
 def _fingerprinted(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", simhash("shingles"))
 
@@ -82,10 +107,10 @@ def leaks(texts: DataFrame, benchmark: DataFrame, text: str = "text", key: str =
                w["first_word"].alias("first_word"), w["n_words"].alias("n_words"),
                F.slice("all_words", w["first_word"] + 1, w["n_words"]).alias("words")))).alias("w"))
            .select("key", "w.*").select("key", "first_word", "n_words", shingles("words").alias("shingles")))
-    printed = _fingerprinted(cut.where(F.size("shingles") > 0))
+    printed = saved_table(_fingerprinted(cut.where(F.size("shingles") > 0)))
     named = items.withColumnsRenamed({"shingles": "item_shingles", "fingerprint": "item_fingerprint"})
-    near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= RADIUS
-    found = (joined_by_size(printed, named, "n_words").where(near)
+    pairs = saved_table(within_radius(printed, items))
+    found = (joined_by_size(printed, pairs, ["n_words", "fingerprint"]).join(named, ["n_words", "item_fingerprint"])
              .withColumn("similarity", similarity("shingles", "item_shingles"))
              .where(F.col("similarity") >= LEAST_SIMILARITY))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("at"), "n_words")).alias("best")

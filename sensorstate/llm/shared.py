@@ -60,7 +60,7 @@ def saved_table(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def joined_by_size(rows: DataFrame, saved_side: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def joined_by_size(rows: DataFrame, saved_side: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join a wide table with a stored narrow one: a broadcast if that one is small, else a shuffle."""
     small = saved_side.count() <= BROADCAST_ROWS
     return rows.join(F.broadcast(saved_side) if small else saved_side, on, how)
