@@ -17,6 +17,7 @@ Null and short texts have no paragraphs.  Repeats within one document are left a
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -35,14 +36,27 @@ PARAGRAPH = 20
 LEAST_SIMILARITY = 0.8
 # A shingle is an anchor if none of so many on either side has a smaller hash.
 REACH = 5
-# Of 16 shingles in a paragraph, at most one can differ at similarity 0.8: two sets that share
-# 15 of 17.  Two bands of two rows find 95 % of such pairs, and equal paragraphs always.
-BANDS, ROWS = 2, 2
+# A band holds so many MinHash values.  There are as many bands as it takes to find this share of
+# the least similar pairs; equal paragraphs always meet.
+ROWS, RECALL = 2, 0.95
 # Bytes on either side of matched paragraphs that are compared with the keeper's text.  Wherever
 # thirty words in a row are the same there is another match, so this bridges many changed words.
 CONTEXT = 1024
 # Up to three changed, added or missing words are bridged if as many words as a shingle has follow alike.
 EDITS = sorted(((x, y) for x in range(4) for y in range(4) if x or y), key=sum)
+
+
+def bands_needed(similarity: float, rows: int, recall: float) -> int:
+    """The fewest bands of ``rows`` MinHash values in which ``recall`` of all pairs this similar meet."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows))
+
+
+def least_found(size: int, similarity: float) -> float:
+    """The lowest similarity from ``similarity`` on that two sets of ``size`` can have."""
+    return min(k / (2 * size - k) for k in range(size + 1) if k >= similarity * (2 * size - k))
+
+
+BANDS = bands_needed(least_found(PARAGRAPH - SHINGLE + 1, LEAST_SIMILARITY), ROWS, RECALL)
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -118,8 +132,8 @@ def paragraphs(texts: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
 
 def _shingle_sets(texts: DataFrame, found: DataFrame, wanted: DataFrame, text: str, key: str) -> DataFrame:
     """``(content, shingles)`` of each wanted content."""
-    place = (found.join(wanted, "content").groupBy("content").agg(F.min(F.struct("key", "first", "last")).alias("at"))
-             .select("content", "at.*"))
+    # One row for each content before the join: a single content can hold half of all paragraphs.
+    place = found.groupBy("content").agg(F.min(F.struct("key", "first", "last")).alias("at")).join(wanted, "content").select("content", "at.*")
     places = saved_table(place.groupBy("key").agg(F.collect_list(F.struct("content", "first", "last")).alias("at")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
