@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorstate.llm.lattice import SPACE, UNKNOWN, Vocabulary, cut, lattices
-from sensorstate.llm.shared import slices, texts_in_small_batches
+from sensorstate.llm.shared import slices, texts_in_small_batches, tidy
 
 UNDETERMINED = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
 # Words whose scores a Python process keeps; later ones are scored again in each batch.
 KEPT_WORDS = 150_000
 # Words whose lattices are built at a time, and characters of text that are scored at a time.
-AT_ONCE = 20_000
+AT_ONCE = 5_000
 SLICE = 1 << 20
 
 
@@ -100,7 +100,7 @@ def train(labelled: DataFrame, vocab: Vocabulary, text: str = "text", lang: str
                     piece = np.flatnonzero(n)
                     yield pd.DataFrame({"lang": name, "piece": piece, "n": n[piece]})
 
-    rows = (sample.mapInPandas(count, "lang string, piece int, n double")
+    rows = (sample.mapInPandas(tidy(count), "lang string, piece int, n double")
             .groupBy("lang", "piece").agg(F.sum("n").alias("n")).collect())
     names = tuple(sorted({r.lang for r in rows}))
     weights = np.full((vocab.size + 1, len(names)), smoothing)
@@ -185,4 +185,4 @@ def identify(texts: DataFrame, model: LanguageModel, text: str = "text", keep: t
                 score[known] = 1 / np.exp(logs[known] - logs[known].max(1, keepdims=True)).sum(1)
             yield got.assign(lang_pred=names[best], score=score)
 
-    return texts_in_small_batches(texts).select(*columns, F.col(text).alias("__text")).mapInPandas(run, schema)
+    return texts_in_small_batches(texts).select(*columns, F.col(text).alias("__text")).mapInPandas(tidy(run), schema)

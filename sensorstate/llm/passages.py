@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorstate.llm.components import components
-from sensorstate.llm.shared import joined_by_size, saved_table
+from sensorstate.llm.shared import joined_by_size, saved_table, texts_in_small_batches, tidy
 from sensorstate.llm.words import encoded, shingle_hashes, word_spans
 
 SHINGLE = 5
@@ -126,8 +126,8 @@ def paragraphs(texts: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
                     ["key", "first", "last", "content", "bands"])
 
     kind = texts.select(key).schema[0].dataType.simpleString()
-    return (texts.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInArrow(run, f"key {kind}, first long, last long, content long, bands array<long>"))
+    return (texts_in_small_batches(texts).where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"))
+            .mapInArrow(tidy(run), f"key {kind}, first long, last long, content long, bands array<long>"))
 
 
 def _shingle_sets(texts: DataFrame, found: DataFrame, wanted: DataFrame, text: str, key: str) -> DataFrame:
@@ -144,7 +144,7 @@ def _shingle_sets(texts: DataFrame, found: DataFrame, wanted: DataFrame, text: s
 
     own = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
     return saved_table(joined_by_size(own, places, "key").select("text", "at")
-                       .mapInPandas(run, "content long, shingles array<long>").dropDuplicates(["content"]))
+                       .mapInPandas(tidy(run), "content long, shingles array<long>").dropDuplicates(["content"]))
 
 
 def _linked(texts: DataFrame, found: DataFrame, text: str, key: str) -> DataFrame:
@@ -266,7 +266,7 @@ def _extended(texts: DataFrame, spans: DataFrame, text: str, key: str) -> DataFr
     kind = spans.schema["key"].dataType.simpleString()
     own = texts.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     contexts = saved_table(joined_by_size(own, places, "doc").select("doc", "text", "ats")
-                           .mapInPandas(run, f"doc {kind}, at long, forward boolean, context binary"))
+                           .mapInPandas(tidy(run), f"doc {kind}, at long, forward boolean, context binary"))
     rows = (asked.join(contexts, ["doc", "at", "forward"]).groupBy(*spans.columns)
             .agg(*(F.max(F.when(F.col("role") == role, F.col("context"))).alias(role) for role, *_ in ends)))
     return rows.select("key", (F.col("first") - alike("own_before", "kept_before", F.lit(False))).alias("first"),

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorstate.llm.lattice import MAX_UNIT, SPACE, Vocabulary, cut, lattices
-from sensorstate.llm.shared import slices, texts_in_small_batches
+from sensorstate.llm.shared import slices, texts_in_small_batches, tidy
 
 UNITS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # Lattice nodes that a Python process keeps from batch to batch.
@@ -318,7 +318,7 @@ def segmentations(texts: DataFrame, vocab: Vocabulary, samples: int = 2, seed: i
             pa.default_memory_pool().release_unused()
 
     return (texts_in_small_batches(texts).select(F.col(key).alias("key"), F.xxhash64(key).alias("hash"), F.col(text).alias("text"))
-            .mapInArrow(run, f"key {kind}, sample int, ids array<int>, log_probability double, log_inclusion double, restored boolean")
+            .mapInArrow(tidy(run), f"key {kind}, sample int, ids array<int>, log_probability double, log_inclusion double, restored boolean")
             .withColumnRenamed("key", key))
 
 

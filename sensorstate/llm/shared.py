@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,21 @@ def texts_in_small_batches(texts: DataFrame) -> DataFrame:
     return texts
 
 
+def tidy(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``run`` for ``mapInPandas`` or ``mapInArrow``; at a task's end, freed memory goes back to the system.
+
+    Spark hands a Python worker from stage to stage.  What earlier tasks have freed but the
+    process still holds would count against the executor's memory in all later ones.
+    """
+    def tidied(batches: Iterator) -> Iterator:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc alone has it
+            trim(0)
+
+    return tidied
+
+
 def slices(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
     """Consecutive ``(start, stop)`` ranges whose sizes add up to about ``most`` at a time."""
     start, total, stop = 0, 0, 0

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorstate.llm.components import components
-from sensorstate.llm.shared import saved, texts_in_small_batches
+from sensorstate.llm.shared import saved, texts_in_small_batches, tidy
 from sensorstate.llm.words import encoded, shingle_hashes
 
 MOST_BITS = 3
@@ -58,7 +58,7 @@ def fingerprints(texts: DataFrame, shingle: int, text: str = "text", key: str =
 
     kind = texts.select(key).schema[0].dataType.simpleString()
     return (texts_in_small_batches(texts).select(F.col(key).alias("key"), F.col(text).alias("text"))
-            .mapInPandas(run, f"key {kind}, fingerprint long"))
+            .mapInPandas(tidy(run), f"key {kind}, fingerprint long"))
 
 
 class GolayKeys:
@@ -120,7 +120,7 @@ def _keyed(prints: DataFrame, nearest: bool) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(value[at]), pa.array(label[at])],
                                                  ["key", "fingerprint", "label"])
 
-    return prints.select("fingerprint", "label").mapInArrow(run, "key long, fingerprint long, label long")
+    return prints.select("fingerprint", "label").mapInArrow(tidy(run), "key long, fingerprint long, label long")
 
 
 def _near(x: str, y: str, most_bits: int) -> F.Column:
