@@ -66,8 +66,8 @@ def slices(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
         yield start, stop
 
 
-# Rows of a table that may be sent to every executor; a few dozen MB for the narrow tables here.
-BROADCAST_ROWS = 500_000
+# Stored bytes of a table that may be sent to every executor; unpacked it takes a few times as much.
+BROADCAST_BYTES = 32 << 20
 
 
 def saved_table(df: DataFrame) -> DataFrame:
@@ -78,6 +78,7 @@ def saved_table(df: DataFrame) -> DataFrame:
 
 
 def joined_by_size(rows: DataFrame, saved_side: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join a wide table with a stored narrow one: a broadcast if that one is small, else a shuffle."""
-    small = saved_side.count() <= BROADCAST_ROWS
-    return rows.join(F.broadcast(saved_side) if small else saved_side, on, how)
+    """Join a wide table with a stored narrow one: a broadcast if few bytes are stored, else a shuffle."""
+    # For stored files, Spark's estimate before running a plan is the size of the files.
+    stored = int(str(saved_side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.join(F.broadcast(saved_side) if stored <= BROADCAST_BYTES else saved_side, on, how)
