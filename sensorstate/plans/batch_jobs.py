@@ -22,6 +22,7 @@ from sensorstate.operators.logs import (
     trimmed_log,
     write_log,
 )
+from sensorstate.operators.nearest import nearest
 from sensorstate.operators.timeline import changed_since, daily_changes, latest_as_of, latest_at_requests, state_history
 from sensorstate.plans.commands import active_types, answer_lookups, plan_type_commands
 from sensorstate.plans.fleet import (
@@ -168,6 +169,15 @@ def cold_chain_excursions(spark: SparkSession, data_dir: str, limit: float = 8.0
     return found.select("SENSORID", "started_at", "ended_at", "readings", "peak_temp_c", "known.door_open", "known.pos")
 
 
+def nearest_drone_per_container(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The drone nearest to each container, by the last position of both, and how far away it is."""
+    containers = latest_by_offset(read_table(spark, data_dir, "cold_chain"), "sensorID", LOG_PLACE, payload=["pos"])
+    drones = latest_by_offset(_drones(spark, data_dir), "sensorID", LOG_PLACE, payload=["latitude", "longitude"])
+    found = nearest(containers.select(F.col("SENSORID").alias("id"), F.col("pos.lat").alias("latitude"), F.col("pos.lon").alias("longitude")),
+                    drones.withColumnRenamed("sensorID", "id"))
+    return found.withColumnsRenamed({"id": "SENSORID", "target": "drone_id"})
+
+
 def air_quality_by_site_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and day: sensors, readings and mean values; a reading without a site counts at its sensor's last one."""
     valid = decode_air_quality_records(spark, data_dir).dropDuplicates(["partition", "offset"])

@@ -33,6 +33,7 @@ CASES = [
     (batch_jobs.drone_state_history, "drone_states"),
     (batch_jobs.trim_cold_chain_log, "cold_chain_needed_records"),
     (batch_jobs.cold_chain_excursions, "cold_chain_warm_runs"),
+    (batch_jobs.nearest_drone_per_container, "nearest_drones"),
 ]
 
 STREAM_CASES = [
