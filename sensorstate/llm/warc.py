@@ -48,8 +48,11 @@ def _record(key: str, url: str | None, payload: bytes, refers_to: str | None, di
 
 def _dictionary(payloads: DataFrame) -> bytes:
     """A dictionary trained on a bounded sample of payloads; empty if there are too few to learn from."""
-    sample = payloads.select(F.substring("payload", 1, SAMPLE_CHARS).alias("p"), "key").where("length(p) > 0")
-    rows = sample.orderBy(F.xxhash64("key"), "key").limit(SAMPLE).collect()
+    sample = payloads.where("payload != ''").withColumn("h", F.xxhash64("key"))
+    # Numbers alone settle who is in the sample, so that partitions don't each send their own.
+    last = sample.select("h").orderBy("h").limit(SAMPLE).agg(F.max("h")).first()[0]
+    rows = (sample.where(F.col("h") <= last).select("h", "key", F.substring("payload", 1, SAMPLE_CHARS).alias("p"))
+            .orderBy("h", "key", "p").limit(SAMPLE).collect())
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [r.p.encode() for r in rows]).as_bytes()
     except (zstandard.ZstdError, ValueError):
