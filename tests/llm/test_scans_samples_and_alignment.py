@@ -41,7 +41,7 @@ def fixed_forms(text: str) -> list[tuple[int, int, int]]:
     found = []
     for m in re.finditer(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", text):
         if len(m[2]) >= 6:
-            found.append((m.start(2), 0, m.end(2)))
+            found.append((m.start(), 0, m.end()))
     for kind, form, least in ((1, "AKIA[A-Z0-9]+", 20), (2, "[0-9a-f]+", 24)):
         found += [(m.start(), kind, m.end()) for m in re.finditer(form, text) if len(m[0]) >= least]
     return sorted(found)
@@ -72,6 +72,15 @@ def test_secret_scan_finds_fixed_forms_and_values_that_are_hard_to_guess(spark,
     assert credentials.scanned(docs(spark, []), words).count() == 0
 
 
+def test_an_assignment_is_placed_from_its_name_to_the_end_of_its_value(spark, words):
+    # Made-up credentials.
+    text = 'é my "Token" : "0123456789abcdef01234567" secret=short'
+    (row,) = credentials.scanned(docs(spark, [(1, text)]), words).collect()
+    assert row.spans == "assign:6:40,hex:16:40"
+    assert (row.n_assign, row.n_hex, row.n_guess) == (1, 1, 0)
+    assert row.base_sha256 == sha256(row.spans.encode()).hexdigest()
+
+
 def test_guess_cost_is_the_least_over_all_segmentations(words):
     def cheapest(value: str) -> float:
         """Every way to cut the value, each part at its own least cost."""
