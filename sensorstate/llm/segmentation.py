@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, filterfalse
 
 import numpy as np
 import pandas as pd
@@ -49,10 +49,17 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def _uniform(seed: np.ndarray) -> np.ndarray:
     """Numbers in (0, 1) from 64-bit seeds."""
-    x = (seed + MIX).astype(np.uint64)
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)).astype(float) * 2.0**-52 + 2.0**-54
+    x = seed + MIX  # a new array, changed in place from here on
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    x >>= np.uint64(12)
+    drawn = x.astype(float)
+    drawn *= 2.0**-52
+    drawn += 2.0**-54
+    return drawn
 
 
 class _Noise:
@@ -146,9 +153,9 @@ class Segmenter:
                 edge[short] += 1
                 short = short[self.up_to[edge[short]] <= drawn[short]]
             steps.append((at, edge))
-            count[at] += 1
+            count[at] = len(steps)
             nodes = self.to[edge]
-            on = nodes >= 0
+            on = np.flatnonzero(nodes >= 0)
             at, nodes, seeds = at[on], nodes[on], seeds[on]
         first = np.cumsum(count) - count
         out = np.empty(int(count.sum()), np.int64)
@@ -229,7 +236,7 @@ class Segmenter:
         words = [_units(t) for t in texts]
         count = np.fromiter(map(len, words), np.int64, len(words))
         units = list(chain.from_iterable(words))
-        new = [u for u in dict.fromkeys(units) if u not in self.start]
+        new = list(dict.fromkeys(filterfalse(self.start.__contains__, units)))
         if new:
             self.start = self.start.copy()
         for i in range(0, len(new), AT_ONCE):
@@ -259,7 +266,11 @@ class Segmenter:
 
 def _units(text: str) -> list[str]:
     """The parts of a text that no piece crosses."""
-    units = UNITS.findall(SPACE + text.replace(" ", SPACE))
+    marked = SPACE + text.replace(" ", SPACE)
+    if SPACE * 2 in marked or "\0" in marked:
+        units = UNITS.findall(marked)
+    else:  # the same units, found faster
+        units = list(filter(None, marked.replace(SPACE, "\0" + SPACE).replace("\n", "\0\n\0").split("\0")))
     if max(map(len, units)) > MAX_UNIT:
         units = [part for unit in units for part in cut(unit)]
     return units
