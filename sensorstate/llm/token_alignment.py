@@ -1,10 +1,8 @@
 """Which tokens of two tokenizers cover the same text, and how common each such pair of ids is.
 
-Each text is tokenised whole by a byte-level BPE and by a SentencePiece model.  Where a token of
-both starts with a space at the same byte, the ends before it are shared, and the two id sequences
-are cut into windows there.  Equal windows have equal alignments, so the bytes are
-checked and the tokens aligned once for each pair of id tuples.  Inside a window, every byte at which tokens of both end closes a group; the tokens
-of a group are linked with each other.
+Each text is tokenised whole by a byte-level BPE and by a SentencePiece model.  Every byte at which
+tokens of both end closes a group; the tokens of a group are linked with each other.  Many texts are
+aligned at a time, as arrays of all their tokens.
 
 A pair's count is the number of texts that link it.  The counts of the most common pairs are sent
 to all tasks.  Their number is bounded by ``MOST_SENT``, and as pairs of equal rank are in one side or
@@ -19,10 +17,9 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +34,11 @@ from sensorstate.llm.shared import saved_table, slices, texts_in_small_batches
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Parts of a text that no piece crosses: spaces and what follows up to the next space.
 UNITS = re.compile(" *[^ ]+| +")
-# Alignments and tokenised words that a Python process keeps, in two generations of this size; and the longest kept.
+# Tokenised words that a Python process keeps, in two generations of this size; and the longest kept.
 KEPT = 300_000
 LONGEST_KEPT = 40
+# Tokens of one side in a group whose pairs are listed one by one; those of longer groups repeat, and are counted first.
+LONGEST_LISTED = 8
 # Characters of text that are tokenised at a time.
 TEXT_AT_ONCE = 1 << 19
 # Pair counts that are sent to all tasks: a few dozen MB.
@@ -86,16 +85,11 @@ def byte_level_tokens(tokenizer_json: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in t): i for t, i in entries.items()}
 
 
-# A window's groups as text, their number and links, and its linked id pairs with how often each is linked.
-# Numbers are packed, which takes less memory and joins faster.
-Window = tuple[str, int, int, bytes, bytes]
-
-
 class Aligner:
     """Tokenises texts both ways and aligns the tokens.
 
     Tasks get it as a broadcast.  A Python process sets it up when it first needs it and keeps
-    what it has aligned for its later tasks.
+    the words it has tokenised for its later tasks.
     """
 
     def __init__(self, tokens_a: dict[bytes, int], model_b: bytes):
@@ -125,10 +119,11 @@ class Aligner:
         if any(SPACE in p.lstrip(SPACE) for p in pieces):
             raise ValueError("pieces that cross a space are not supported")
         self.size = len(pieces)
-        self.length_a, self.length_b = (list(map(len, t)) for t in (self.bytes_a, self.bytes_b))
-        self.size_a, self.size_b = np.array(self.length_a), np.array(self.length_b)
-        self.marked_a, self.marked_b = (np.array([x[:1] == b" " for x in t]) for t in (self.bytes_a, self.bytes_b))
-        self.units, self.windows = Kept(), Kept()
+        self.size_a, self.size_b = (np.array(list(map(len, t))) for t in (self.bytes_a, self.bytes_b))
+        # Each id as text with what follows it: a comma, or the end of its side of a group.
+        self.written = np.array([b"%d%c" % (i, end) for ids, ends in ((len(self.bytes_a), b",|"), (self.size, b",;"))
+                                 for i in range(ids) for end in ends], object)
+        self.units = Kept()
 
     def _pieces(self, texts: list[str]) -> list[np.ndarray]:
         """The piece ids of each text; distinct units are tokenised once."""
@@ -142,39 +137,6 @@ class Aligner:
                 self.units.keep(unit, own[unit])
         return [np.frombuffer(b"".join([own[u] for u in us]), np.int32) for us in units]
 
-    def _window(self, a: list[int], b: list[int]) -> Window | None:
-        """The alignment of two id lists; None if their bytes differ."""
-        if b"".join([self.bytes_a[i] for i in a]) != b"".join([self.bytes_b[i] for i in b]):
-            return None
-        groups, pairs, links = [], {}, 0
-        i = k = j = m = 0
-        while j < len(a):
-            # Take tokens of the side that lags behind until both end at the same byte.
-            ahead = self.length_a[a[j]] - self.length_b[b[m]]
-            j, m = j + 1, m + 1
-            while ahead:
-                if ahead < 0:
-                    ahead, j = ahead + self.length_a[a[j]], j + 1
-                else:
-                    ahead, m = ahead - self.length_b[b[m]], m + 1
-            if j - i == m - k == 1:
-                links += 1
-                groups.append(f"{a[i]}|{b[k]}")
-                pair = a[i] * self.size + b[k]
-                pairs[pair] = pairs.get(pair, 0) + 1
-            else:
-                x, y = a[i:j], b[k:m]
-                links += len(x) * len(y)
-                groups.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                # Long groups repeat ids, so these are counted before they are paired.
-                many = len(x) > LONGEST_KEPT or len(y) > LONGEST_KEPT
-                for p, n in Counter(x).items() if many else zip(x, repeat(1)):
-                    for q, o in Counter(y).items() if many else zip(y, repeat(1)):
-                        pair = p * self.size + q
-                        pairs[pair] = pairs.get(pair, 0) + n * o
-            i, k = j, m
-        return ";".join(groups), len(groups), links, array("q", pairs).tobytes(), array("q", pairs.values()).tobytes()
-
     def aligned(self, texts: list[str | None]) -> list[tuple | None]:
         """For each text: counts, the hash of the groups, and the distinct linked pairs with their times.
 
@@ -183,40 +145,62 @@ class Aligner:
         out: list[tuple | None] = [None] * len(texts)
         full = [i for i, t in enumerate(texts) if t]
         whole = [" " + texts[i] for i in full]
+        kept, ids_a, ids_b = [], [], []
         for i, text, b in zip(full, whole, self._pieces(whole), strict=True):
-            a = self.a.encode_to_numpy(text).astype(np.int32)
-            ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
-            if ends_a[-1] == ends_b[-1] and (found := self._windows(a, b, ends_a - self.size_a[a], ends_b - self.size_b[b])):
-                groups, n_groups, n_links, pairs, times = zip(*found, strict=True)
-                pairs, times = (np.frombuffer(b"".join(x), np.int64) for x in (pairs, times))
-                order = np.argsort(pairs)
-                pairs, times = pairs[order], times[order]
-                first = np.flatnonzero(np.diff(pairs, prepend=-1))
-                out[i] = (len(a), len(b), sum(n_groups), sum(n_links), sha256(";".join(groups).encode()).hexdigest(),
-                          pairs[first], np.add.reduceat(times, first))
+            a, raw = self.a.encode_to_numpy(text), text.encode()
+            if all(b"".join(map(t.__getitem__, ids.tolist())) == raw for t, ids in ((self.bytes_a, a), (self.bytes_b, b))):
+                kept.append(i)
+                ids_a.append(a)
+                ids_b.append(b)
+        if kept:
+            for i, found in zip(kept, self._linked(ids_a, ids_b), strict=True):
+                out[i] = found
         return out
 
-    def _windows(self, a: np.ndarray, b: np.ndarray, starts_a: np.ndarray, starts_b: np.ndarray) -> list[Window]:
-        """The alignment of each window of a text; none at all if the bytes of one differ."""
-        shared = np.intersect1d(starts_a[self.marked_a[a]], starts_b[self.marked_b[b]], assume_unique=True)
-        cut_a, cut_b = (np.append(np.searchsorted(s, shared), len(t)) for s, t in ((starts_a, a), (starts_b, b)))
-        # Both id tuples of a window lie side by side, the second as negative numbers, so one slice is its key.
-        ids = np.empty(len(a) + len(b), np.int32)
-        ids[np.arange(len(a)) + np.repeat(cut_b[:-1], np.diff(cut_a))] = a
-        ids[np.arange(len(b)) + np.repeat(cut_a[1:], np.diff(cut_b))] = -1 - b
-        raw, bounds = ids.tobytes(), (4 * (cut_a + cut_b)).tolist()
-        keys = [raw[x:y] for x, y in pairwise(bounds)]
-        found = [self.windows[k] for k in keys]
-        for w, window in enumerate(found):
-            if window is None:
-                # An earlier window of this text may have been the same.
-                window = self.windows[keys[w]] or self._window(a[cut_a[w]:cut_a[w + 1]].tolist(), b[cut_b[w]:cut_b[w + 1]].tolist())
-                if window is None:
-                    return []
-                if len(keys[w]) <= 4 * LONGEST_KEPT:
-                    self.windows.keep(keys[w], window)
-                found[w] = window
-        return found
+    def _linked(self, ids_a: list[np.ndarray], ids_b: list[np.ndarray]) -> Iterator[tuple]:
+        """What ``aligned`` gives for texts whose tokens have the same bytes on both sides."""
+        n_a, n_b = (np.array(list(map(len, ids))) for ids in (ids_a, ids_b))
+        a, b = (np.concatenate(ids).astype(np.int64) for ids in (ids_a, ids_b))
+        # Both sides of a text are equally long, so ends can be counted through all texts.
+        ends_a, ends_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        ended_a, ended_b = np.zeros((2, ends_a[-1] + 1), bool)
+        ended_a[ends_a] = ended_b[ends_b] = True
+        closes_a, closes_b = ended_b[ends_a], ended_a[ends_b]
+        # Each group's first token and the one after its last.
+        stop_a, stop_b = (np.flatnonzero(c) + 1 for c in (closes_a, closes_b))
+        start_a, start_b = (np.append(0, s[:-1]) for s in (stop_a, stop_b))
+        in_a, in_b = stop_a - start_a, stop_b - start_b
+        first_group = np.searchsorted(start_a, np.cumsum(n_a) - n_a)
+        n_groups, n_links = np.diff(first_group, append=len(in_a)), np.add.reduceat(in_a * in_b, first_group)
+
+        # The tokens of a group side by side, first those of a.
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.repeat(start_b, in_a)] = 2 * a + closes_a
+        written[np.arange(len(b)) + np.repeat(stop_a, in_b)] = 2 * (len(self.bytes_a) + b) + closes_b
+        written = self.written[written].tolist()
+
+        text, span = np.repeat(np.arange(len(n_a)), n_groups), len(self.bytes_a) * self.size
+        # Each token of a meets all of b in its group.
+        long = (in_a > LONGEST_LISTED) | (in_b > LONGEST_LISTED)
+        meets = np.repeat(np.where(long, 0, in_b), in_a)
+        other = np.arange(meets.sum()) + np.repeat(np.repeat(start_b, in_a) - np.cumsum(meets) + meets, meets)
+        pairs = [np.repeat(np.repeat(text * span, in_a) + a * self.size, meets) + b[other]]
+        times = [np.ones(len(other), np.int64)]
+        for g in np.flatnonzero(long):
+            (x, n), (y, o) = (np.unique(ids, return_counts=True) for ids in (a[start_a[g]:stop_a[g]], b[start_b[g]:stop_b[g]]))
+            pairs.append((text[g] * span + np.add.outer(x * self.size, y)).ravel())
+            times.append(np.outer(n, o).ravel())
+        pairs, times = np.concatenate(pairs), np.concatenate(times)
+        order = np.argsort(pairs)
+        pairs, times = pairs[order], times[order]
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs, times = pairs[first], np.add.reduceat(times, first)
+
+        ends, cuts = np.cumsum(n_a + n_b).tolist(), np.searchsorted(pairs, np.arange(len(n_a) + 1) * span).tolist()
+        for i, (start, end) in enumerate(pairwise([0, *ends])):
+            mine = slice(cuts[i], cuts[i + 1])
+            yield (int(n_a[i]), int(n_b[i]), int(n_groups[i]), int(n_links[i]), sha256(b"".join(written[start:end])[:-1]).hexdigest(),
+                   pairs[mine] - i * span, times[mine])
 
 
 def linked(texts: DataFrame, tokens_a: dict[bytes, int], model_b: bytes, text: str, key: str) -> DataFrame:

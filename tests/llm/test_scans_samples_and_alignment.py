@@ -5,6 +5,7 @@ All texts and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import cProfile
 import math
 import os
 import random
@@ -13,6 +14,7 @@ import zlib
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -202,3 +204,28 @@ def test_alignment_matches_brute_force(spark, monkeypatch, most_sent):
         assert token_alignment.aligned(docs(spark, []), tokens, model).count() == 0
         long = token_alignment.aligned(docs(spark, [(1, "ab" * 100_000)]), tokens, model).select(F.col("n_a") > 0).first()
         assert long[0]
+
+
+def aligner():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(f"{folder}/piece_bpe_32k.model", "rb") as file:
+        return token_alignment.Aligner(token_alignment.byte_level_tokens(f"{folder}/byte_bpe_50k.json"), file.read())
+
+
+def test_alignment_takes_no_step_for_each_token():
+    own = random.Random(5)
+    text = " ".join("".join(own.choices("abcdefghij", k=300)) for _ in range(100))
+    found = aligner()
+    found.aligned(["set up"])
+    with cProfile.Profile() as profile:
+        ((n_a, n_b, n_groups, *_),) = found.aligned([text])
+    assert n_groups > 3_000
+    assert sum(call.callcount for call in profile.getstats()) < n_groups
+
+
+def test_groups_of_any_length_are_linked_alike(monkeypatch):
+    texts = [prose(40, 1), "日本語 text 漢字", "aaaa" * 40 + " " * 30 + "=" * 70, None, "emoji 🙂🙃 end", "same same"]
+    listed = aligner().aligned(texts)
+    monkeypatch.setattr(token_alignment, "LONGEST_LISTED", 0)
+    for one, other in zip(listed, aligner().aligned(texts), strict=True):
+        assert (one and [np.array(x).tolist() for x in one]) == (other and [np.array(x).tolist() for x in other])
